@@ -16,7 +16,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastats import schemas
+
 from areastats.operators.cells import CELL_COLUMNS, latest_fetch
+from areastats.session import shared_folder
 
 LANDED_PARTITIONS = ("survey", "year", "geo_level")
 # Order of rows inside landed files: a scan for one table's variables reads
@@ -51,8 +54,9 @@ def write_landed(cells: DataFrame, path: str) -> None:
 
 def merge_batch(spark: SparkSession, fetches: DataFrame, target: str) -> None:
     """Merge one batch of raw fetches into the landed table at ``target``."""
+    shared_folder(spark)  # checkpoint() below writes to the shared folder
     incoming = latest_fetch(fetches).checkpoint()
-    existing = read_if_exists(spark, target)
+    existing = read_if_exists(spark, target, schemas.ESTIMATES)
     if existing is None:
         write_landed(incoming, target)
         return

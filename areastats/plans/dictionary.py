@@ -24,7 +24,7 @@ def land_dictionary(spark: SparkSession, root: str, output: str | None = None) -
     df = parsed_dictionary(tables.dictionary(spark, root))
     if output is not None:
         df.write.mode("overwrite").partitionBy("survey", "year").parquet(output)
-        df = spark.read.parquet(output).select(*df.columns)
+        df = spark.read.schema(df.schema).parquet(output).select(*df.columns)
     return df
 
 

@@ -13,7 +13,8 @@ from areastats.functions.labels import label_path
 from areastats.functions.uncertainty import standard_error
 from areastats.functions.values import clean_value, is_annotated
 from areastats.operators.cells import CELL_COLUMNS, current_cells, latest_fetch
-from areastats.operators.merge import LANDED_PARTITIONS, merge_batches, write_landed
+from areastats.operators.merge import merge_batches, write_landed
+from areastats.schemas import ESTIMATES
 from areastats.session import new_work_folder
 from areastats.sources import tables
 
@@ -29,11 +30,11 @@ def land_estimates(spark: SparkSession, root: str, output: str | None = None) ->
     if output is None:
         return landed
     write_landed(landed, output)
-    return spark.read.parquet(output).select(*CELL_COLUMNS)
+    return spark.read.schema(ESTIMATES).parquet(output).select(*CELL_COLUMNS)
 
 
 def merge_estimate_fetches(spark: SparkSession, root: str, output: str | None = None,
-                           batch_days: int = 30) -> DataFrame:
+                           batch_days: int = 90) -> DataFrame:
     """Merge the fetches into a landed table in successive ``fetched_at``
     windows of ``batch_days`` days, oldest first, and return the final table.
 
@@ -42,7 +43,7 @@ def merge_estimate_fetches(spark: SparkSession, root: str, output: str | None =
     raw = tables.estimates(spark, root)
     target = output or new_work_folder(spark, "landed-estimates")
     merge_batches(spark, raw, target, batch_days=batch_days)
-    return spark.read.parquet(target).select(*CELL_COLUMNS)
+    return spark.read.schema(ESTIMATES).parquet(target).select(*CELL_COLUMNS)
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
