@@ -112,10 +112,14 @@ def merge_batches(spark: SparkSession, raw: DataFrame, target: str,
 
 
 def read_watermark(spark: SparkSession, folder: str) -> dt.datetime | None:
+    """Latest saved watermark as an aware UTC datetime (None if none saved)."""
     marks = read_if_exists(spark, folder)
     if marks is None:
         return None
-    return marks.agg(F.max("watermark")).first()[0]
+    micros = marks.agg(F.max(F.unix_micros("watermark"))).first()[0]
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def save_watermark(spark: SparkSession, folder: str, changed: DataFrame) -> None:
