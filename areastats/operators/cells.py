@@ -88,7 +88,8 @@ def parse_dictionary(dictionary: DataFrame) -> DataFrame:
 def labelled_current_cells(raw: DataFrame, dictionary: DataFrame, *,
                            survey: str, year: int | None = None,
                            label_year: int | None = None,
-                           cell_filter=None, **filters) -> DataFrame:
+                           cell_filter=None, derive: dict | None = None,
+                           **filters) -> DataFrame:
     """Current cells joined to their labels.
 
     ``label_year`` labels every year with one year's dictionary (by variable
@@ -100,6 +101,11 @@ def labelled_current_cells(raw: DataFrame, dictionary: DataFrame, *,
     survey and year; it is joined without a hint, so Spark broadcasts it when
     its size statistic is under the broadcast threshold and shuffles
     otherwise.
+
+    ``derive`` maps new column names to expressions over the parsed
+    dictionary (path, depth, label, concept, ...).  They are computed once
+    per variable on the dictionary rather than once per cell, and may be
+    used in ``cell_filter``.
     """
     years = None if year is None else [year]
     labels = parse_dictionary(dictionary).where(F.col("survey") == survey)
@@ -111,6 +117,8 @@ def labelled_current_cells(raw: DataFrame, dictionary: DataFrame, *,
             labels = labels.where(F.col("year") == year)
         labels = labels.drop("survey")
         keys = ["year", "variable"]
+    if derive:
+        labels = labels.withColumns(derive)
     if cell_filter is not None:
         labels = labels.where(cell_filter)
     labels = labels.drop("table_id")

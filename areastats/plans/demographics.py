@@ -141,15 +141,14 @@ def age_interval_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def age_sex_pyramid(spark: SparkSession, root: str) -> DataFrame:
     """Population by sex in thirteen age bands for every geography."""
+    start, end = age_bounds(path_segment("path", 3))
     cells = labelled_current_cells(
         tables.estimates(spark, root), tables.dictionary(spark, root),
         survey="acs5", year=2019, table_ids=["B01001"],
-        cell_filter=(F.col("depth") == 4) & path_segment("path", 2).isin(list(SEXES)))
-    start, end = age_bounds(path_segment("path", 3))
-    banded = cells.select("geoid", path_segment("path", 2).alias("sex"),
-                          age_band(start, end).alias("age_group"), "estimate")
-    return (banded.where(F.col("age_group").isNotNull())
-            .groupBy("geoid", "sex", "age_group")
+        derive={"sex": path_segment("path", 2), "age_group": age_band(start, end)},
+        cell_filter=(F.col("depth") == 4) & F.col("sex").isin(list(SEXES))
+        & F.col("age_group").isNotNull())
+    return (cells.groupBy("geoid", "sex", "age_group")
             .agg(strict_sum("estimate").alias("estimate")))
 
 
@@ -172,10 +171,10 @@ def with_root_share(cells: DataFrame) -> DataFrame:
             .withColumn("pct", percent("estimate", "root_estimate")))
 
 
-def _table_cells_2019(spark, root, table_id, cell_filter, levels=None):
+def _table_cells_2019(spark, root, table_id, cell_filter, levels=None, derive=None):
     return labelled_current_cells(
         tables.estimates(spark, root), tables.dictionary(spark, root),
-        survey="acs5", year=2019, table_ids=[table_id], geo_levels=levels,
+        survey="acs5", year=2019, table_ids=[table_id], geo_levels=levels, derive=derive,
         cell_filter=cell_filter & F.col("variable").startswith(f"{table_id}_"))
 
 
@@ -214,10 +213,11 @@ def foreign_born_top_origins(spark: SparkSession, root: str, top: int = 5) -> Da
     ``row_number`` with a rank filter is planned with a partial per-task
     top-k before the shuffle, so no county's full list is ever moved.
     """
-    cells = _table_cells_2019(spark, root, "B05006", F.col("depth") == 5, ["county"])
+    cells = _table_cells_2019(spark, root, "B05006", F.col("depth") == 5, ["county"],
+                              derive={"country": F.element_at("path", -1),
+                                      "continent": path_segment("path", 2)})
     countries = cells.where(F.col("estimate").isNotNull()).select(
-        "geoid", "variable", F.element_at("path", -1).alias("country"),
-        path_segment("path", 2).alias("continent"), "estimate")
+        "geoid", "variable", "country", "continent", "estimate")
     order = Window.partitionBy("geoid").orderBy(F.desc("estimate"), F.asc("country"),
                                                 F.asc("variable"))
     return (countries.withColumn("rank", F.row_number().over(order))

@@ -156,21 +156,25 @@ RACE_EDUCATION_TABLES = tuple(f"C15002{s}" for s in "ABCDEFGHI")
 ALL = "All"
 
 
+def education_labels() -> dict[str, Column]:
+    """Race, sex and degree of a C15002A-I variable, derived on the dictionary."""
+    degree = F.regexp_replace(path_segment("path", 3),
+                              r"^High school graduate \(includes equivalency\)$",
+                              "High school graduate")
+    return {"race": group_in_concept("concept"), "sex": path_segment("path", 2),
+            "degree": degree}
+
+
 def education_shares(cells: DataFrame) -> DataFrame:
     """Attainment percents by race and sex with 'All' margins.
 
-    Cells are labelled C15002A-I cells.  Numerators and denominators for the
+    Cells are labelled C15002A-I cells carrying the columns of
+    :func:`education_labels`.  Numerators and denominators for the
     four groupings (race x sex, race, sex, overall) come from two grouping-set
     aggregations - one over leaves, one over totals - which are partially
     aggregated before their shuffles and joined on the small results.
     """
-    race = group_in_concept("concept")
-    sex = path_segment("path", 2)
-    degree = F.regexp_replace(path_segment("path", 3),
-                              r"^High school graduate \(includes equivalency\)$",
-                              "High school graduate")
-    tagged = cells.select("geoid", race.alias("race"), sex.alias("sex"),
-                          degree.alias("degree"), "depth", "estimate")
+    tagged = cells.select("geoid", "race", "sex", "degree", "depth", "estimate")
     leaves = tagged.where(F.col("depth") == 4)
     totals = tagged.where(F.col("depth").isin(2, 3))
 
@@ -214,7 +218,7 @@ def education_by_race_sex(spark: SparkSession, root: str) -> DataFrame:
     cells = labelled_current_cells(
         tables.estimates(spark, root), tables.dictionary(spark, root),
         survey="acs5", year=2019, geo_levels=["county"],
-        table_ids=list(RACE_EDUCATION_TABLES),
+        table_ids=list(RACE_EDUCATION_TABLES), derive=education_labels(),
         cell_filter=F.col("depth").between(2, 4)
         & F.col("table_id").isin(list(RACE_EDUCATION_TABLES)))
     return education_shares(cells)

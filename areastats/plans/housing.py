@@ -27,12 +27,19 @@ def rent_bin_floor(bin_label: Column) -> Column:
                   F.regexp_extract(bin_label, r"^([0-9.]+)", 1).try_cast("double")))
 
 
+def rent_bins() -> dict[str, Column]:
+    """Bin label and lower bound, derived once per variable on the dictionary."""
+    last = F.element_at("path", -1)
+    return {"bin_label": last, "bin_floor": rent_bin_floor(last)}
+
+
 def rent_burden(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Burden classes per geography from labelled B25070 cells and the
+    """Burden classes per geography from labelled B25070 cells (with
+    ``bin_label`` and ``bin_floor`` from :func:`rent_bins`) and the
     B19051_001 household count; all shares are fractions from 0 to 1."""
     in_rent = F.col("table_id") == RENT_TABLE
-    last = F.element_at("path", -1)
-    floor = rent_bin_floor(last)
+    last = F.col("bin_label")
+    floor = F.col("bin_floor")
     is_root = in_rent & (F.col("depth") == 2)
     agg = cells.groupBy(*keys).agg(
         pick("estimate", is_root).alias("total_renting"),
@@ -57,6 +64,7 @@ def _rent_cells(spark: SparkSession, root: str, level: str) -> DataFrame:
     return labelled_current_cells(
         tables.estimates(spark, root), tables.dictionary(spark, root),
         survey="acs5", year=2019, geo_levels=[level], table_ids=[RENT_TABLE, "B19051"],
+        derive=rent_bins(),
         cell_filter=F.col("variable").startswith(f"{RENT_TABLE}_")
         | (F.col("variable") == HOUSEHOLDS))
 

@@ -33,10 +33,10 @@ def income_by_race(raw: DataFrame, dictionary: DataFrame, years, label_year: int
     cells = labelled_current_cells(
         raw, dictionary, survey="acs5", label_year=label_year, geo_levels=["county"],
         table_ids=list(INCOME_TABLES), year_range=(min(years), max(years)),
+        derive={"race": householder_race("concept")},
         cell_filter=F.col("variable").isin(list(INCOME_VARIABLES)))
     cells = cells.where(F.col("year").isin(list(years)))
-    return cells.select("geoid", "year", householder_race("concept").alias("race"),
-                        "estimate", "moe")
+    return cells.select("geoid", "year", "race", "estimate", "moe")
 
 
 def income_vs_threshold(spark: SparkSession, root: str,

@@ -40,17 +40,22 @@ def build_session(master: str | None = None, app_name: str = "areastats",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or, when
+    that is unset, the folder given to ``SparkContext.setCheckpointDir``).
 
     The session's Spark context is given the same folder for
     ``DataFrame.checkpoint()``.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return path.rstrip("/")
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
             "executor can reach (for example an object-store prefix)")
-    spark.sparkContext.setCheckpointDir(path)
+    # getCheckpointDir returns a per-application sub-folder of the one set
     return path.rstrip("/")
 
 
