@@ -159,15 +159,17 @@ def _is_root(path: str = "path") -> Column:
 
 
 def with_root_share(cells: DataFrame) -> DataFrame:
-    """Adds ``pct``: each cell as a percent of its geography's published root
-    cell (never a sum of parts).
+    """Adds ``pct``: each non-root cell as a percent of its geography's
+    published root cell (never a sum of parts).
 
-    The root is looked up with a join on geoid rather than a window, so a
-    geography holding a large share of the cells is split by adaptive skew
-    handling instead of landing in one task.
+    The root is spread with a window over (survey, year, table, geography).
+    Cells are current cells, so a window holds at most one row per variable
+    of one table: its size is bounded by the table's width whatever the data
+    volume, and the plan scans and deduplicates the fetches once.
     """
-    roots = cells.where(_is_root()).select("geoid", F.col("estimate").alias("root_estimate"))
-    return (cells.where(~_is_root()).join(roots, "geoid", "left")
+    table_geo = Window.partitionBy("survey", "year", "table_id", "geoid")
+    root = F.max(F.when(_is_root(), F.col("estimate"))).over(table_geo)
+    return (cells.withColumn("root_estimate", root).where(~_is_root())
             .withColumn("pct", percent("estimate", "root_estimate")))
 
 

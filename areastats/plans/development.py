@@ -51,39 +51,52 @@ def _index_cells(spark: SparkSession, root: str, levels) -> DataFrame:
                          variables=[*INDEX_INPUTS.values(), *ENROLL_VARIABLES])
 
 
-def tract_index(spark: SparkSession, root: str, goalposts: Goalposts = Goalposts()) -> DataFrame:
-    inputs = index_inputs(_index_cells(spark, root, ["tract"]), ["geoid"])
-    life = clean_tract_life(tables.tract_life_raw(spark, root)).select(
-        "geoid", F.col("life_expectancy").alias("life_exp"))
-    return score(inputs.join(life, "geoid", "left"), ["geoid"], goalposts)
+def life_by_fips(spark: SparkSession, root: str, levels) -> DataFrame:
+    """Life expectancy keyed by fips: tracts by their 11-digit code, counties,
+    states and the nation by five-digit codes (with the health table's county
+    name); the two code widths never collide."""
+    parts = []
+    if "tract" in levels:
+        parts.append(clean_tract_life(tables.tract_life_raw(spark, root)).select(
+            F.col("geoid").alias("fips"), F.lit(None).cast("string").alias("county"),
+            F.col("life_expectancy").alias("life_exp")))
+    if any(level in REGIONAL_LEVELS for level in levels):
+        parts.append(area_life_long(tables.county_health_raw(spark, root),
+                                    tables.national_health_raw(spark, root))
+                     .where(F.col("demographic") == "total")
+                     .select("fips", "county", F.col("number").alias("life_exp")))
+    life = parts[0]
+    for part in parts[1:]:
+        life = life.unionByName(part)
+    return life
+
+
+def index_for_levels(spark: SparkSession, root: str, levels,
+                     goalposts: Goalposts = Goalposts()) -> DataFrame:
+    """Index rows keyed by fips (a tract's own code; ``SS000`` / ``00000``
+    for states and the nation): one scan, one aggregation, one join."""
+    cells = _index_cells(spark, root, levels).withColumn(
+        "fips", five_digit_fips("geo_level", "geoid"))
+    inputs = index_inputs(cells, ["fips", "geo_level"])
+    joined = inputs.join(life_by_fips(spark, root, levels), "fips", "left")
+    return score(joined, ["fips", "geo_level", "county"], goalposts)
 
 
 def tract_development_index(spark: SparkSession, root: str) -> DataFrame:
     """Index and sub-scores per tract; a tract without a life table row has a
     NULL health score and index but keeps its education and income scores."""
-    return tract_index(spark, root)
-
-
-def regional_index(spark: SparkSession, root: str, goalposts: Goalposts = Goalposts()) -> DataFrame:
-    cells = _index_cells(spark, root, REGIONAL_LEVELS).withColumn(
-        "fips", five_digit_fips("geo_level", "geoid"))
-    inputs = index_inputs(cells, ["fips", "geo_level"])
-    life = (area_life_long(tables.county_health_raw(spark, root),
-                           tables.national_health_raw(spark, root))
-            .where(F.col("demographic") == "total")
-            .select("fips", "county", F.col("number").alias("life_exp")))
-    return score(inputs.join(life, "fips", "left"), ["fips", "geo_level", "county"], goalposts)
+    return index_for_levels(spark, root, ["tract"]).select(
+        F.col("fips").alias("geoid"), *INDEX_COLUMNS)
 
 
 def regional_development_index(spark: SparkSession, root: str) -> DataFrame:
     """Index and sub-scores for counties, states (``SS000``) and the nation
     (``00000``), with the county name of the health table."""
-    return regional_index(spark, root)
+    return index_for_levels(spark, root, REGIONAL_LEVELS).select(
+        "fips", "geo_level", "county", *INDEX_COLUMNS)
 
 
 def development_index_all_levels(spark: SparkSession, root: str) -> DataFrame:
     """Tracts, counties, states and the nation in one result keyed by fips."""
-    tracts = tract_index(spark, root).select(
-        F.col("geoid").alias("fips"), F.lit("tract").alias("geo_level"), *INDEX_COLUMNS)
-    regions = regional_index(spark, root).select("fips", "geo_level", *INDEX_COLUMNS)
-    return tracts.unionByName(regions)
+    return index_for_levels(spark, root, ["tract", *REGIONAL_LEVELS]).select(
+        "fips", "geo_level", *INDEX_COLUMNS)

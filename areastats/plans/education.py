@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.aggregates import pick, skip_null_sum, strict_sum
@@ -169,43 +169,38 @@ def education_shares(cells: DataFrame) -> DataFrame:
     """Attainment percents by race and sex with 'All' margins.
 
     Cells are labelled C15002A-I cells carrying the columns of
-    :func:`education_labels`.  Numerators and denominators for the
-    four groupings (race x sex, race, sex, overall) come from two grouping-set
-    aggregations - one over leaves, one over totals - which are partially
-    aggregated before their shuffles and joined on the small results.
+    :func:`education_labels`.  One grouping-sets aggregation over leaves and
+    totals yields, for each of the four groupings, numerator rows (a degree)
+    and a denominator row (no degree: the sex subtotal(s), or the root(s) for
+    the sex margin).  A window over (geography, race, sex, grouping) - at
+    most five rows - puts the denominator beside its numerators, so the
+    fetches are scanned once and every aggregate is partial before its
+    shuffle.
     """
-    tagged = cells.select("geoid", "race", "sex", "degree", "depth", "estimate")
-    leaves = tagged.where(F.col("depth") == 4)
-    totals = tagged.where(F.col("depth").isin(2, 3))
-
-    num = (leaves.groupingSets(
+    depth = F.col("depth")
+    leaf, root, sub = depth == 4, depth == 2, depth == 3
+    agg = (cells.groupingSets(
         [["geoid", "race", "sex", "degree"], ["geoid", "race", "degree"],
          ["geoid", "sex", "degree"], ["geoid", "degree"]],
         "geoid", "race", "sex", "degree")
         .agg(F.grouping("race").alias("race_margin"), F.grouping("sex").alias("sex_margin"),
-             strict_sum("estimate").alias("strict"), skip_null_sum("estimate").alias("skip"))
-        .select("geoid", "degree",
-                F.when(F.col("race_margin") == 1, F.lit(ALL)).otherwise(F.col("race")).alias("race"),
-                F.when(F.col("sex_margin") == 1, F.lit(ALL)).otherwise(F.col("sex")).alias("sex"),
-                F.when(F.col("race_margin") == 1, F.col("skip"))
-                .otherwise(F.col("strict")).alias("numerator")))
-
-    is_root, is_sub = F.col("depth") == 2, F.col("depth") == 3
-    den = (totals.groupingSets(
-        [["geoid", "race", "sex"], ["geoid", "race"], ["geoid", "sex"], ["geoid"]],
-        "geoid", "race", "sex")
-        .agg(F.grouping("race").alias("race_margin"), F.grouping("sex").alias("sex_margin"),
-             strict_sum("estimate", is_root).alias("root"),
-             strict_sum("estimate", is_sub).alias("sub"))
-        .select("geoid",
-                F.when(F.col("race_margin") == 1, F.lit(ALL)).otherwise(F.col("race")).alias("race"),
-                F.when(F.col("sex_margin") == 1, F.lit(ALL)).otherwise(F.col("sex")).alias("sex"),
-                F.when(F.col("sex_margin") == 1, F.col("root"))
-                .otherwise(F.col("sub")).alias("denominator")))
-
-    return (num.join(den, ["geoid", "race", "sex"], "left")
-            .select("geoid", "race", "sex", "degree",
-                    percent("numerator", "denominator").alias("percent")))
+             strict_sum("estimate", leaf).alias("leaf_strict"),
+             skip_null_sum("estimate", leaf).alias("leaf_skip"),
+             strict_sum("estimate", root).alias("root_total"),
+             strict_sum("estimate", sub).alias("sub_total")))
+    race_out = F.when(F.col("race_margin") == 1, F.lit(ALL)).otherwise(F.col("race"))
+    sex_out = F.when(F.col("sex_margin") == 1, F.lit(ALL)).otherwise(F.col("sex"))
+    numerator = F.when(F.col("race_margin") == 1, F.col("leaf_skip")).otherwise(F.col("leaf_strict"))
+    denominator = F.when(F.col("sex_margin") == 1, F.col("root_total")).otherwise(F.col("sub_total"))
+    group = Window.partitionBy("geoid", "race_out", "sex_out", "race_margin", "sex_margin")
+    labelled = agg.select("geoid", "degree", "race_margin", "sex_margin",
+                          race_out.alias("race_out"), sex_out.alias("sex_out"),
+                          numerator.alias("numerator"), denominator.alias("own_denominator"))
+    spread = F.max(F.when(F.col("degree").isNull(), F.col("own_denominator"))).over(group)
+    return (labelled.withColumn("denominator", spread)
+            .where(F.col("degree").isNotNull())
+            .select("geoid", F.col("race_out").alias("race"), F.col("sex_out").alias("sex"),
+                    "degree", percent("numerator", "denominator").alias("percent")))
 
 
 def education_by_race_sex(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.functions.aggregates import strict_sum
+from areastats.functions.aggregates import count_where, pick, strict_sum
 from areastats.functions.uncertainty import moe_of_sum
 from areastats.operators.cells import current_cells
 from areastats.operators.geography import REGIONAL_LEVELS, county_of, five_digit_fips, state_of
@@ -64,20 +64,26 @@ def sum_with_moe(cells: DataFrame, keys: list[str], count_name: str) -> DataFram
 def county_from_tracts(spark: SparkSession, root: str,
                        table_ids=("B25070", "B19051", "B15002"), survey: str = "acs5",
                        year: int = 2019) -> DataFrame:
-    """Tract counts summed to their county beside the county's published cell."""
+    """Tract counts summed to their county beside the county's published cell.
+
+    A county's own cell has the same five-digit prefix as its tracts, so one
+    conditional aggregation keyed by (county, variable) yields both the tract
+    sum and the published value: one scan, no join, and every measure is
+    partially aggregated before the shuffle.
+    """
     cells = current_cells(tables.estimates(spark, root), survey=survey, years=[year],
                           geo_levels=["tract", "county"], table_ids=list(table_ids))
-    tracts = cells.where(F.col("geo_level") == "tract").withColumn(
-        "county_geoid", county_of("geoid"))
-    sums = sum_with_moe(tracts, ["county_geoid", "variable"], "n_tracts")
-    published = cells.where(F.col("geo_level") == "county").select(
-        F.col("geoid").alias("county_geoid"), "variable",
-        F.col("estimate").alias("published"), F.col("moe").alias("published_moe"))
-    return (sums.join(published, ["county_geoid", "variable"], "left")
-            .select("county_geoid", "variable", "n_tracts",
-                    F.col("estimate").alias("tract_sum"), F.col("moe").alias("tract_moe"),
-                    "published", "published_moe",
-                    (F.col("estimate") - F.col("published")).alias("difference")))
+    tract, county = F.col("geo_level") == "tract", F.col("geo_level") == "county"
+    sums = (cells.groupBy(county_of("geoid").alias("county_geoid"), "variable")
+            .agg(count_where(tract).alias("n_tracts"),
+                 strict_sum("estimate", tract).alias("tract_sum"),
+                 moe_of_sum("estimate", "moe", tract).alias("tract_moe"),
+                 pick("estimate", county).alias("published"),
+                 pick("moe", county).alias("published_moe"))
+            .where(F.col("n_tracts") > 0))
+    return sums.select("county_geoid", "variable", "n_tracts", "tract_sum", "tract_moe",
+                       "published", "published_moe",
+                       (F.col("tract_sum") - F.col("published")).alias("difference"))
 
 
 def state_rollup_of_counties(spark: SparkSession, root: str,
