@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from areastats.functions.labels import group_in_concept
 from areastats.operators.cells import parse_dictionary
+from areastats.session import new_work_folder
 from areastats.sources import tables
 
 
@@ -19,13 +20,13 @@ def parsed_dictionary(dictionary: DataFrame) -> DataFrame:
 
 
 def land_dictionary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Parsed dictionary; when ``output`` is given it is written as Parquet
-    partitioned by survey and year, so a job reads just the slice it joins."""
+    """Parsed dictionary written as Parquet partitioned by survey and year to
+    ``output`` (default: a new folder under the shared folder), so a job reads
+    and broadcasts just the slice it joins; returned as written."""
     df = parsed_dictionary(tables.dictionary(spark, root))
-    if output is not None:
-        df.write.mode("overwrite").partitionBy("survey", "year").parquet(output)
-        df = spark.read.schema(df.schema).parquet(output).select(*df.columns)
-    return df
+    output = output or new_work_folder(spark, "dictionary")
+    df.write.mode("overwrite").partitionBy("survey", "year").parquet(output)
+    return spark.read.schema(df.schema).parquet(output).select(*df.columns)
 
 
 def race_iterations(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from areastats.functions.aggregates import has_rows, pick
 from areastats.functions.headers import normalize_header
 from areastats.functions.values import pad_code, percent
 from areastats.operators.reshape import unpivot_long
+from areastats.session import new_work_folder
 from areastats.sources import tables
 
 HARDSHIP_LEVELS = ("poverty_household", "alice_household", "above_alice_household")
@@ -29,12 +30,12 @@ def clean_hardship(raw: DataFrame) -> DataFrame:
 
 
 def land_hardship(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Cleaned hardship table, optionally written as Parquet to ``output``."""
+    """Cleaned hardship table written as Parquet to ``output`` (default: a new
+    folder under the shared folder) and returned as written."""
     df = clean_hardship(tables.alice_households(spark, root))
-    if output is not None:
-        df.write.mode("overwrite").parquet(output)
-        df = spark.read.parquet(output)
-    return df
+    output = output or new_work_folder(spark, "hardship")
+    df.write.mode("overwrite").parquet(output)
+    return spark.read.schema(df.schema).parquet(output)
 
 
 def household_hardship(spark: SparkSession, root: str) -> DataFrame:

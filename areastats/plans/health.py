@@ -13,6 +13,7 @@ from areastats.functions.values import pad_code, to_number
 from areastats.operators.geography import county_of, level_of_fips
 from areastats.operators.reshape import unpivot_long
 from areastats.schemas import LIFE_GROUPS
+from areastats.session import new_work_folder
 from areastats.sources import tables
 
 TRACT_LIFE_COLUMNS = ("geoid", "state_fips", "county_fips", "tract_fips", "fips",
@@ -42,13 +43,13 @@ def clean_tract_life(raw: DataFrame, counties: Sequence[str] | None = None) -> D
 def tract_life_expectancy(spark: SparkSession, root: str,
                           counties: Sequence[str] | None = None,
                           output: str | None = None) -> DataFrame:
-    """Cleaned tract life table; optionally scoped to a list of county codes
-    and written as Parquet to ``output``."""
+    """Cleaned tract life table, optionally scoped to a list of county codes,
+    written as Parquet to ``output`` (default: a new folder under the shared
+    folder) and returned as written."""
     df = clean_tract_life(tables.tract_life_raw(spark, root), counties)
-    if output is not None:
-        df.write.mode("overwrite").parquet(output)
-        df = spark.read.parquet(output)
-    return df
+    output = output or new_work_folder(spark, "tract-life")
+    df.write.mode("overwrite").parquet(output)
+    return spark.read.schema(df.schema).parquet(output)
 
 
 def _group_columns(prefix: str, groups: dict[str, str]) -> dict[str, str]:

@@ -20,15 +20,15 @@ from areastats.sources import tables
 
 
 def land_estimates(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """One current cell per survey, year, geography and variable.
+    """One current cell per survey, year, geography and variable, written to
+    ``output`` (default: a new folder under the shared folder) partitioned by
+    survey, year and level, and returned as written.
 
-    When ``output`` is given the result is written there partitioned by
-    survey, year and level, replacing only the partitions present in this
-    input, and the written table is returned.
+    Writing to an existing ``output`` replaces only the partitions present in
+    this input, so rerunning on the same fetches is idempotent.
     """
     landed = latest_fetch(tables.estimates(spark, root))
-    if output is None:
-        return landed
+    output = output or new_work_folder(spark, "landed-estimates")
     write_landed(landed, output)
     return spark.read.schema(ESTIMATES).parquet(output).select(*CELL_COLUMNS)
 
