@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from areastats.functions.aggregates import has_rows, pick, strict_sum
 from areastats.functions.labels import age_bounds, path_segment
-from areastats.functions.uncertainty import moe_of_difference
+from areastats.functions.uncertainty import moe_of_difference, moe_of_proportion
 from areastats.functions.values import not_in, percent
 from areastats.operators.cells import (current_cells, labelled_current_cells,
                                        latest_fetch, select_fetches)
@@ -152,6 +152,30 @@ def age_sex_pyramid(spark: SparkSession, root: str) -> DataFrame:
             .agg(strict_sum("estimate").alias("estimate")))
 
 
+def age_pyramid_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Population by sex and age band as a percent of the published total
+    population (B01001 root cell) of each geography."""
+    start, end = age_bounds(path_segment("path", 3))
+    cells = labelled_current_cells(
+        tables.estimates(spark, root), tables.dictionary(spark, root),
+        survey="acs5", year=2019, table_ids=["B01001"],
+        derive={"sex": path_segment("path", 2), "age_group": age_band(start, end)},
+        cell_filter=(F.col("depth") == 2)
+        | ((F.col("depth") == 4) & F.col("sex").isin(list(SEXES))
+           & F.col("age_group").isNotNull()))
+    is_root = F.col("depth") == 2
+    # The root cell forms its own group (no sex, no band); a window over the
+    # geography's groups (at most 27) puts its value beside every band.
+    bands = (cells.groupBy("geoid", "sex", "age_group")
+             .agg(strict_sum("estimate", ~is_root).alias("estimate"),
+                  pick("estimate", is_root).alias("total")))
+    per_geo = Window.partitionBy("geoid")
+    return (bands.withColumn("total", F.max("total").over(per_geo))
+            .where(F.col("sex").isNotNull())
+            .select("geoid", "sex", "age_group", "estimate",
+                    percent("estimate", "total").alias("pct")))
+
+
 # --- shares of a published total -------------------------------------------------
 
 def _is_root(path: str = "path") -> Column:
@@ -180,6 +204,19 @@ def _table_cells_2019(spark, root, table_id, cell_filter, levels=None, derive=No
         cell_filter=cell_filter & F.col("variable").startswith(f"{table_id}_"))
 
 
+def nativity_share_with_moe(spark: SparkSession, root: str) -> DataFrame:
+    """Native and foreign-born shares per geography with the margin of error
+    of each share (the subset-proportion formula)."""
+    cells = _table_cells_2019(spark, root, "B05012", F.col("depth") <= 3)
+    table_geo = Window.partitionBy("survey", "year", "table_id", "geoid")
+    root_moe = F.max(F.when(_is_root(), F.col("moe"))).over(table_geo)
+    shares = with_root_share(cells.withColumn("root_moe", root_moe))
+    pct_moe = moe_of_proportion("estimate", "root_estimate", "moe", "root_moe") * F.lit(100.0)
+    return (shares.where(F.col("depth") == 3)
+            .select("geoid", path_segment("path", 2).alias("nativity"), "estimate", "moe",
+                    "pct", pct_moe.alias("pct_moe")))
+
+
 def nativity_share(spark: SparkSession, root: str) -> DataFrame:
     """Percent of the population native or foreign born per geography."""
     cells = _table_cells_2019(spark, root, "B05012", F.col("depth") <= 3)

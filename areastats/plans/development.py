@@ -3,7 +3,7 @@ counties, states and the nation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.aggregates import pick
@@ -100,3 +100,21 @@ def development_index_all_levels(spark: SparkSession, root: str) -> DataFrame:
     """Tracts, counties, states and the nation in one result keyed by fips."""
     return index_for_levels(spark, root, ["tract", *REGIONAL_LEVELS]).select(
         "fips", "geo_level", *INDEX_COLUMNS)
+
+
+def county_index_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Counties ranked by development index within their state (1 = highest;
+    ties by fips), beside the state's own index.  Counties without an index
+    are not ranked."""
+    index = index_for_levels(spark, root, ["county", "state"]).select(
+        "fips", "geo_level", "county", "ahdi")
+    state_code = F.substring("fips", 1, 2)
+    states = index.where(F.col("geo_level") == "state").select(
+        state_code.alias("state_code"), F.col("ahdi").alias("state_ahdi"))
+    counties = index.where((F.col("geo_level") == "county") & F.col("ahdi").isNotNull())
+    order = Window.partitionBy("state_code").orderBy(F.desc("ahdi"), F.asc("fips"))
+    ranked = (counties.withColumn("state_code", state_code)
+              .withColumn("rank", F.row_number().over(order)))
+    return (ranked.join(states, "state_code", "left")
+            .select("state_code", "fips", "county", "ahdi", "rank", "state_ahdi",
+                    (F.col("ahdi") > F.col("state_ahdi")).alias("above_state")))
