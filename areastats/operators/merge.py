@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from areastats import schemas
 
 from areastats.operators.cells import CELL_COLUMNS, latest_fetch
-from areastats.session import shared_folder
+from areastats.session import new_work_folder
 
 LANDED_PARTITIONS = ("survey", "year", "geo_level")
 # Order of rows inside landed files: a scan for one table's variables reads
@@ -53,24 +53,30 @@ def write_landed(cells: DataFrame, path: str) -> None:
 
 
 def merge_batch(spark: SparkSession, fetches: DataFrame, target: str) -> None:
-    """Merge one batch of raw fetches into the landed table at ``target``."""
-    shared_folder(spark)  # checkpoint() below writes to the shared folder
-    incoming = latest_fetch(fetches).checkpoint()
+    """Merge one batch of raw fetches into the landed table at ``target``.
+
+    Only the partitions the batch touches are read: their landed rows and the
+    batch's fetches are reduced to the latest fetch per key in one
+    aggregation, staged as Parquet under the shared folder (cutting the
+    lineage to the files about to be replaced) and written back with dynamic
+    partition overwrite.
+    """
+    staging = new_work_folder(spark, "merge-staging")
     existing = read_if_exists(spark, target, schemas.ESTIMATES)
     if existing is None:
-        write_landed(incoming, target)
-        return
-    touched = [tuple(r) for r in incoming.select(*LANDED_PARTITIONS).distinct().collect()]
-    if not touched:
-        return
-    in_touched = F.lit(False)
-    for survey, year, level in touched:
-        in_touched = in_touched | ((F.col("survey") == survey) & (F.col("year") == year)
-                                   & (F.col("geo_level") == level))
-    current = existing.where(in_touched).select(*CELL_COLUMNS)
-    merged = latest_fetch(current.unionByName(incoming.select(*CELL_COLUMNS)))
-    # Cut the lineage to the files about to be replaced before overwriting them.
-    write_landed(merged.checkpoint(), target)
+        latest_fetch(fetches).write.parquet(staging)
+    else:
+        touched = [tuple(r) for r in fetches.select(*LANDED_PARTITIONS).distinct().collect()]
+        if not touched:
+            return
+        in_touched = F.lit(False)
+        for survey, year, level in touched:
+            in_touched = in_touched | ((F.col("survey") == survey) & (F.col("year") == year)
+                                       & (F.col("geo_level") == level))
+        current = existing.where(in_touched).select(*CELL_COLUMNS)
+        latest_fetch(current.unionByName(fetches.select(*CELL_COLUMNS))).write.parquet(staging)
+    write_landed(spark.read.schema(schemas.ESTIMATES).parquet(staging).select(*CELL_COLUMNS),
+                 target)
 
 
 def _log_path(target: str) -> str:
