@@ -118,3 +118,18 @@ def county_index_rank(spark: SparkSession, root: str) -> DataFrame:
     return (ranked.join(states, "state_code", "left")
             .select("state_code", "fips", "county", "ahdi", "rank", "state_ahdi",
                     (F.col("ahdi") > F.col("state_ahdi")).alias("above_state")))
+
+
+def tract_index_vs_county(spark: SparkSession, root: str) -> DataFrame:
+    """Each tract's development index beside its county's index and the gap.
+
+    County rows are one per county, so the join is broadcast when their size
+    allows and the tract side is never shuffled for it.
+    """
+    tracts = index_for_levels(spark, root, ["tract"]).select(
+        F.col("fips").alias("geoid"), F.substring("fips", 1, 5).alias("county_geoid"), "ahdi")
+    counties = index_for_levels(spark, root, ["county"]).select(
+        F.col("fips").alias("county_geoid"), F.col("ahdi").alias("county_ahdi"))
+    return (tracts.join(counties, "county_geoid", "left")
+            .select("geoid", "county_geoid", "ahdi", "county_ahdi",
+                    (F.col("ahdi") - F.col("county_ahdi")).alias("gap")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from areastats.functions.aggregates import has_rows, pick
 from areastats.functions.headers import normalize_header
 from areastats.functions.values import pad_code, percent
-from areastats.operators.reshape import unpivot_long
+from areastats.operators.reshape import pivot_strict, unpivot_long
 from areastats.session import new_work_folder
 from areastats.sources import tables
 
@@ -63,3 +63,13 @@ def hardship_change(spark: SparkSession, root: str, year_a: int = 2010,
             .where("has_a AND has_b"))
     return pair.select("geoid", "below_a", "below_b",
                        (F.col("below_b") - F.col("below_a")).alias("change"))
+
+
+HARDSHIP_YEARS = (2010, 2012, 2014, 2016, 2017, 2018)
+
+
+def hardship_trend(spark: SparkSession, root: str, years=HARDSHIP_YEARS) -> DataFrame:
+    """Percent of households in each hardship class per county, one column
+    per year (``y<year>``), NULL where a year is absent."""
+    long = household_hardship(spark, root)
+    return pivot_strict(long, ["geoid", "level"], "year", list(years), "pct", prefix="y")

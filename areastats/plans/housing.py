@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.functions.aggregates import has_rows, pick, strict_sum
+from areastats.functions.uncertainty import moe_of_difference, moe_of_proportion, moe_of_sum
 from areastats.functions.values import ratio
 from areastats.operators.cells import labelled_current_cells
 from areastats.sources import tables
@@ -78,3 +79,34 @@ def tract_rent_burden(spark: SparkSession, root: str) -> DataFrame:
 def county_rent_burden(spark: SparkSession, root: str) -> DataFrame:
     """Rent-burden shares and renter share per county."""
     return rent_burden(_rent_cells(spark, root, "county"), ["geoid"])
+
+
+def rent_burden_with_moe(spark: SparkSession, root: str, level: str = "tract") -> DataFrame:
+    """Rent-burden shares per geography with the margin of error of each
+    share: class sums use the MOE of a sum, the denominator (total minus not
+    computed) the MOE of a difference, and shares the proportion formula."""
+    cells = _rent_cells(spark, root, level)
+    in_rent = F.col("table_id") == RENT_TABLE
+    floor = F.col("bin_floor")
+    classes = {
+        "not_burdened": in_rent & (floor < BURDEN_FROM),
+        "burdened": in_rent & (floor >= BURDEN_FROM) & (floor < SEVERE_FROM),
+        "severely_burdened": in_rent & (floor >= SEVERE_FROM),
+    }
+    is_root = in_rent & (F.col("depth") == 2)
+    not_computed = in_rent & (F.col("bin_label") == "Not computed")
+    aggs = [pick("estimate", is_root).alias("total"), pick("moe", is_root).alias("total_moe"),
+            pick("estimate", not_computed).alias("nc"), pick("moe", not_computed).alias("nc_moe"),
+            has_rows(in_rent).alias("has_rent")]
+    for name, cond in classes.items():
+        aggs += [strict_sum("estimate", cond).alias(f"{name}_n"),
+                 moe_of_sum("estimate", "moe", cond).alias(f"{name}_n_moe")]
+    agg = (cells.groupBy("geoid").agg(*aggs).where("has_rent")
+           .withColumn("denom", F.col("total") - F.col("nc"))
+           .withColumn("denom_moe", moe_of_difference("total_moe", "nc_moe")))
+    shares = []
+    for name in classes:
+        shares += [ratio(f"{name}_n", "denom").alias(name),
+                   moe_of_proportion(f"{name}_n", "denom", f"{name}_n_moe", "denom_moe")
+                   .alias(f"{name}_moe")]
+    return agg.select("geoid", "denom", "denom_moe", *shares)
