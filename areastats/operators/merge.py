@@ -45,13 +45,27 @@ def landed_layout(cells: DataFrame) -> DataFrame:
     return cells.repartitionByRange(*LANDED_ORDER).sortWithinPartitions(*LANDED_ORDER)
 
 
-def write_landed(cells: DataFrame, path: str) -> None:
-    """Write current cells, replacing only the partitions present in ``cells``."""
-    (landed_layout(cells).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+def write_landed(cells: DataFrame, path: str, laid_out: bool = False) -> None:
+    """Write current cells, replacing only the partitions present in ``cells``.
+
+    ``laid_out`` means ``cells`` already come range-partitioned and sorted in
+    landed order (see :func:`land_fetches`)."""
+    df = cells if laid_out else landed_layout(cells)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*LANDED_PARTITIONS).parquet(path))
 
 
+def land_fetches(fetches: DataFrame) -> DataFrame:
+    """Latest fetch per key, already in landed layout, with a single shuffle.
+
+    The fetches are range-partitioned on the landed order; that partitioning
+    also clusters every cell key, so the latest-fetch aggregation runs
+    without a second exchange and only a local sort follows.
+    """
+    return (latest_fetch(fetches.repartitionByRange(*LANDED_ORDER))
+            .sortWithinPartitions(*LANDED_ORDER))
+
+
 def merge_batch(spark: SparkSession, fetches: DataFrame, target: str) -> None:
     """Merge one batch of raw fetches into the landed table at ``target``.
 

@@ -13,7 +13,7 @@ from areastats.functions.labels import label_path
 from areastats.functions.uncertainty import standard_error
 from areastats.functions.values import clean_value, is_annotated
 from areastats.operators.cells import CELL_COLUMNS, current_cells, latest_fetch
-from areastats.operators.merge import merge_batches, write_landed
+from areastats.operators.merge import land_fetches, merge_batches, write_landed
 from areastats.schemas import ESTIMATES
 from areastats.session import new_work_folder
 from areastats.sources import tables
@@ -27,9 +27,9 @@ def land_estimates(spark: SparkSession, root: str, output: str | None = None) ->
     Writing to an existing ``output`` replaces only the partitions present in
     this input, so rerunning on the same fetches is idempotent.
     """
-    landed = latest_fetch(tables.estimates(spark, root))
+    landed = land_fetches(tables.estimates(spark, root))
     output = output or new_work_folder(spark, "landed-estimates")
-    write_landed(landed, output)
+    write_landed(landed, output, laid_out=True)
     return spark.read.schema(ESTIMATES).parquet(output).select(*CELL_COLUMNS)
 
 

@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.operators.cells import current_cells
 from areastats.operators.geography import county_of, state_bucket
-from areastats.operators.merge import write_landed
+from areastats.operators.merge import land_fetches, write_landed
 from areastats.plans import (demographics, development, education, hardship, health,
                              housing, income)
 from areastats.session import shared_folder, new_work_folder
@@ -59,8 +58,8 @@ SIDE_TABLES = ("acs_dictionary", "geo_areas", "tract_life_raw", "county_health_r
 def stage_inputs(spark: SparkSession, root: str, folder: str, table_ids) -> str:
     """Snapshot of the inputs in ``folder``: current cells of ``table_ids``
     plus copies of the side tables.  Returns ``folder``, a valid input root."""
-    cells = current_cells(tables.estimates(spark, root), table_ids=list(table_ids))
-    write_landed(cells, tables.table_path(folder, "acs_estimates"))
+    fetches = tables.estimates(spark, root).where(F.col("table_id").isin(list(table_ids)))
+    write_landed(land_fetches(fetches), tables.table_path(folder, "acs_estimates"), laid_out=True)
     for name in SIDE_TABLES:
         tables.read_table(spark, root, name).write.mode("overwrite").parquet(
             tables.table_path(folder, name))
