@@ -97,8 +97,8 @@ def demographic_trend(spark: SparkSession, root: str, survey: str = "acs5") -> D
 
 # --- age pyramid ---------------------------------------------------------------
 
-# Thirteen bands: (name, lowest start, highest end); the first band is matched
-# on end < 6 because 'Under 5 years' ends at 5.
+# Thirteen bands: (name, lowest start, highest end); an open side is None.
+# 'Under 5 years' ends at 5, so the first band holds intervals ending by 5.
 AGE_BANDS = (
     ("Under 5 years", None, 5), ("5 to 9 years", 5, 9), ("10 to 14 years", 10, 14),
     ("15 to 19 years", 15, 19), ("20 to 24 years", 20, 24), ("25 to 34 years", 25, 34),
@@ -110,17 +110,20 @@ SEXES = ("Male", "Female")
 
 
 def age_band(start: Column, end: Column) -> Column:
-    """Band containing the interval [start, end]; NULL when it straddles two."""
-    band = None
-    for name, lo, hi in AGE_BANDS:
-        if lo is None:
-            cond = end < hi + 1
-        elif hi is None:
-            cond = start >= lo
-        else:
-            cond = (start >= lo) & (end <= hi)
-        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
-    return band
+    """Band containing the interval [start, end]; NULL when it straddles two.
+
+    The bands are a literal array searched with one lambda, so ``start`` and
+    ``end`` appear once each in the expression; a chain of thirteen CASE
+    branches would repeat their label parsing in every branch, and once a
+    filter on the band is pushed into the dictionary scan the generated code
+    outgrows the JVM method limit.
+    """
+    bands = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(lo).cast("int").alias("lo"),
+                               F.lit(hi).cast("int").alias("hi"))
+                      for name, lo, hi in AGE_BANDS])
+    hits = F.filter(bands, lambda b: (b["lo"].isNull() | (start >= b["lo"]))
+                    & (b["hi"].isNull() | (end <= b["hi"])))
+    return F.get(hits, 0)["name"]
 
 
 def sex_age_labels(dictionary: DataFrame) -> DataFrame:
