@@ -60,10 +60,12 @@ def latest_fetch(fetches: DataFrame) -> DataFrame:
     ``geo_level`` follows from ``geoid`` and ``table_id`` from ``variable``,
     so they ride along as grouping columns.  Unused outputs (for example
     ``name``) are pruned by the optimizer, which keeps the aggregate a hash
-    aggregate with map-side partial aggregation.
+    aggregate with map-side partial aggregation.  When ``name`` is kept the
+    text buffer makes it a sort aggregate; the keys are listed in landed
+    order so that sort also serves the landed table's layout.
     """
     return (fetches
-            .groupBy("survey", "year", "geo_level", "geoid", "table_id", "variable")
+            .groupBy("survey", "year", "geo_level", "table_id", "variable", "geoid")
             .agg(F.max_by("name", "fetched_at").alias("name"),
                  F.max_by(clean_value("estimate"), "fetched_at").alias("estimate"),
                  F.max_by(clean_value("moe"), "fetched_at").alias("moe"),
