@@ -207,17 +207,33 @@ def _table_cells_2019(spark, root, table_id, cell_filter, levels=None, derive=No
         cell_filter=cell_filter & F.col("variable").startswith(f"{table_id}_"))
 
 
-def nativity_share_with_moe(spark: SparkSession, root: str) -> DataFrame:
-    """Native and foreign-born shares per geography with the margin of error
-    of each share (the subset-proportion formula)."""
-    cells = _table_cells_2019(spark, root, "B05012", F.col("depth") <= 3)
+def with_root_share_moe(cells: DataFrame) -> DataFrame:
+    """``with_root_share`` plus ``pct_moe``: the margin of error of each share
+    of the published root (the subset-proportion formula, in percent).  The
+    root's margin is spread with the same bounded window as its estimate."""
     table_geo = Window.partitionBy("survey", "year", "table_id", "geoid")
     root_moe = F.max(F.when(_is_root(), F.col("moe"))).over(table_geo)
     shares = with_root_share(cells.withColumn("root_moe", root_moe))
     pct_moe = moe_of_proportion("estimate", "root_estimate", "moe", "root_moe") * F.lit(100.0)
-    return (shares.where(F.col("depth") == 3)
+    return shares.withColumn("pct_moe", pct_moe)
+
+
+def nativity_share_with_moe(spark: SparkSession, root: str) -> DataFrame:
+    """Native and foreign-born shares per geography with the margin of error
+    of each share (the subset-proportion formula)."""
+    cells = _table_cells_2019(spark, root, "B05012", F.col("depth") <= 3)
+    return (with_root_share_moe(cells).where(F.col("depth") == 3)
             .select("geoid", path_segment("path", 2).alias("nativity"), "estimate", "moe",
-                    "pct", pct_moe.alias("pct_moe")))
+                    "pct", "pct_moe"))
+
+
+def citizenship_share_with_moe(spark: SparkSession, root: str) -> DataFrame:
+    """Population per citizenship status per geography as a percent of the
+    published total, with the margins of error of the count and the share."""
+    cells = _table_cells_2019(spark, root, "B05001", F.col("depth") <= 3)
+    return (with_root_share_moe(cells).where(F.col("depth") == 3)
+            .select("geoid", F.element_at("path", -1).alias("citizenship"), "estimate", "moe",
+                    "pct", "pct_moe"))
 
 
 def nativity_share(spark: SparkSession, root: str) -> DataFrame:

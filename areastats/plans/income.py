@@ -7,11 +7,11 @@ compared or ranked, but never summed or averaged across geographies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.aggregates import count_where, has_rows, pick
-from areastats.functions.labels import householder_race
+from areastats.functions.labels import householder_race, path_segment
 from areastats.functions.uncertainty import is_significant, z_of_difference
 from areastats.operators.cells import current_cells, labelled_current_cells
 from areastats.operators.geography import REGIONAL_LEVELS, state_of
@@ -27,6 +27,38 @@ BOTTOM_CODE, TOP_CODE = 2499.0, 250001.0
 CODED_MEDIANS = ("S2001_C01_002", "S2001_C01_012", TRACT_MEDIAN_INCOME)
 
 
+def county_income_distribution(spark: SparkSession, root: str, survey: str = "acs5",
+                                years: tuple[int, int] = (2010, 2019)) -> DataFrame:
+    """Households per income bracket per county and year.
+
+    The income table (S1901) publishes each bracket as a percent of all
+    households, with a margin in percentage points, beside the household
+    total.  The job keeps the published percent and margin and derives the
+    household count of the bracket (percent of the total) and its margin
+    (the percent's margin applied to the total, which is controlled to the
+    population estimates and published without a sampling margin).
+    Brackets are labelled by each year's own dictionary; the total is spread
+    with a window over one county and year (at most eleven cells).
+    """
+    households = ((path_segment("path", 1) == "Households")
+                  & (path_segment("path", 2) == "Total") & F.col("depth").isin(3, 4))
+    cells = labelled_current_cells(
+        tables.estimates(spark, root), tables.dictionary(spark, root), survey=survey,
+        geo_levels=["county"], table_ids=["S1901"], year_range=years, cell_filter=households)
+    county_year = Window.partitionBy("year", "geoid")
+    total = F.max(F.when(F.col("depth") == 3, F.col("estimate"))).over(county_year)
+    share = F.col("estimate") / F.lit(100.0)
+    return (cells.withColumn("households_total", total)
+            .where(F.col("depth") == 4)
+            .select("geoid", "year", "variable",
+                    F.element_at("path", -1).alias("bracket"),
+                    F.col("estimate").alias("pct"), F.col("moe").alias("pct_moe"),
+                    "households_total",
+                    (share * F.col("households_total")).alias("households"),
+                    (F.col("moe") / F.lit(100.0) * F.col("households_total"))
+                    .alias("households_moe")))
+
+
 def income_by_race(raw: DataFrame, dictionary: DataFrame, years, label_year: int = 2019) -> DataFrame:
     """County median household income per year and householder race; every
     year is labelled with ``label_year``'s concept of its table."""
