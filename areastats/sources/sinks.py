@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,25 +28,32 @@ def run_folder(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/runs/{run_id}"
 
 
-def write_dataset(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Parquet, one folder per value of ``partition_by``.
+def _clustered(df: DataFrame, partition_by: str | None, spread_by: Sequence[str]) -> DataFrame:
+    """Rows range-partitioned on the partition column and then on
+    ``spread_by``: each task writes one or two partition folders, and a
+    partition value holding a large share of the rows is split over several
+    tasks at a ``spread_by`` boundary instead of landing in one task."""
+    if not partition_by:
+        return df
+    return df.repartitionByRange(partition_by, *spread_by)
 
-    Rows are clustered on the partition column first, so each value is
-    written by one task as one file instead of one file per task.
-    """
-    writer_df = df.repartition(partition_by) if partition_by else df
-    writer = writer_df.write.mode("overwrite")
+
+def write_dataset(df: DataFrame, path: str, partition_by: str | None = None,
+                  spread_by: Sequence[str] = ()) -> None:
+    """Parquet, one folder per value of ``partition_by`` (see ``_clustered``)."""
+    writer = _clustered(df, partition_by, spread_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None,
+              spread_by: Sequence[str] = ()) -> None:
     """Headered CSV with NULL written as ``NA``; codes are text so leading
     zeros survive; fields with commas or quotes are quoted."""
-    writer_df = df.repartition(partition_by) if partition_by else df
-    writer = (writer_df.write.mode("overwrite").option("header", True)
-              .option("nullValue", "NA").option("emptyValue", "").option("escape", '"'))
+    writer = (_clustered(df, partition_by, spread_by).write.mode("overwrite")
+              .option("header", True).option("nullValue", "NA").option("emptyValue", "")
+              .option("escape", '"'))
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -62,17 +70,21 @@ def publish(spark: SparkSession, indicators: dict[str, DataFrame], root: str,
     """Write every indicator as Parquet and CSV under a new run folder and
     commit the run with its manifest.
 
-    Each DataFrame must carry ``partition_column``.  The manifest counts rows
-    per indicator and partition value from the written Parquet, so it
-    describes what is on storage; it is returned as read back from storage.
+    Each DataFrame must carry ``partition_column``.  Rows are spread within
+    a partition value by the geography code (``geoid`` or ``fips``) when the
+    indicator has one, so a county or state with many rows is written by
+    several tasks.  The manifest counts rows per indicator and partition
+    value from the written Parquet, so it describes what is on storage; it
+    is returned as read back from storage.
     """
     run_id = new_run_id(label)
     folder = run_folder(root, run_id)
     counts = []
     for name, df in indicators.items():
-        write_dataset(df, f"{folder}/{name}", partition_column)
+        spread = [c for c in ("geoid", "fips") if c in df.columns][:1]
+        write_dataset(df, f"{folder}/{name}", partition_column, spread)
         written = spark.read.schema(df.schema).parquet(f"{folder}/{name}").select(*df.columns)
-        write_csv(written, f"{folder}/csv/{name}", partition_column)
+        write_csv(written, f"{folder}/csv/{name}", partition_column, spread)
         counts.append(written.groupBy(partition_column).agg(F.count("*").alias("rows"))
                       .select(F.lit(name).alias("indicator"), partition_column, "rows"))
     manifest = counts[0]
