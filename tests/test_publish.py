@@ -1,12 +1,13 @@
 """Publishing runs: manifests agree with the indicators and reruns switch
 atomically to the newest committed run."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from areastats.plans import health, publish
-from areastats.sources.sinks import latest_run, read_published
+from areastats.sources.sinks import latest_run, read_published, write_dataset
 
 
 def test_regional_publication(spark, root_tiny):
@@ -40,3 +41,25 @@ def test_locality_manifest_matches_indicators(spark, root_tiny):
         for r in df.groupBy(F.substring(code, 1, 5).alias("c")).count().collect():
             assert got.pop((name, r.c)) == r["count"], name
     assert not got
+
+
+def test_hot_partition_value_is_written_by_several_tasks(spark):
+    """A county holding most rows is split at geography-code boundaries, so
+    several tasks write its folder; every row is written once."""
+    hot = [("51003", f"51003{i:06d}", float(i)) for i in range(4000)]
+    cold = [(c, f"{c}000100", 1.0) for c in ("51029", "51065", "51079")]
+    df = spark.createDataFrame(hot + cold, "county_geoid string, geoid string, estimate double")
+    out = tempfile.mkdtemp(prefix="pub-") + "/hot"
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    # Without coalescing, the 8 test shuffle partitions behave like the many
+    # advisory-sized partitions a large input gets.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_dataset(df, out, "county_geoid", ["geoid"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    files = [f for f in os.listdir(f"{out}/county_geoid=51003") if f.endswith(".parquet")]
+    assert len(files) > 1
+    back = spark.read.parquet(out)
+    assert back.count() == len(hot) + len(cold)
+    assert back.select("geoid").distinct().count() == len(hot) + len(cold)
