@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from areastats.functions.aggregates import count_where, has_rows, pick
 from areastats.functions.labels import householder_race, path_segment
-from areastats.functions.uncertainty import is_significant, z_of_difference
+from areastats.functions.uncertainty import (is_significant, moe_of_difference,
+                                             z_of_difference)
+from areastats.functions.values import percent
 from areastats.operators.cells import current_cells, labelled_current_cells
 from areastats.operators.geography import REGIONAL_LEVELS, state_of
 from areastats.operators.reshape import pivot_strict
@@ -137,6 +139,36 @@ def gini_change_significance(spark: SparkSession, root: str, year_a: int = 2010,
                        z.alias("z"), is_significant(z).alias("significant"))
 
 
+def median_income_change(spark: SparkSession, root: str, year_a: int = 2010,
+                         year_b: int = 2019, price_ratio: float = 1.0) -> DataFrame:
+    """Change in each county's median household income between two five-year
+    estimates, with the margin of error of the change and its significance.
+
+    ``price_ratio`` converts ``year_a`` dollars to ``year_b`` dollars (a price
+    index of ``year_b`` over ``year_a``); the earlier median and its margin are
+    both scaled by it, and the default 1.0 compares nominal dollars.  The two
+    five-year periods should not overlap (``year_b - year_a >= 5``): the test
+    treats the estimates as independent.
+    """
+    cells = current_cells(tables.estimates(spark, root), survey="acs5",
+                          years=[year_a, year_b], geo_levels=["county"],
+                          table_ids=["B19013"], variables=["B19013_001"])
+    is_a, is_b = F.col("year") == year_a, F.col("year") == year_b
+    ratio = F.lit(float(price_ratio))
+    pair = (cells.groupBy("geoid")
+            .agg((pick("estimate", is_a) * ratio).alias("income_a"),
+                 pick("estimate", is_b).alias("income_b"),
+                 (pick("moe", is_a) * ratio).alias("moe_a"), pick("moe", is_b).alias("moe_b"),
+                 has_rows(is_a).alias("has_a"), has_rows(is_b).alias("has_b"))
+            .where("has_a AND has_b"))
+    change = F.col("income_b") - F.col("income_a")
+    z = z_of_difference("income_a", "income_b", "moe_a", "moe_b")
+    return pair.select("geoid", "income_a", "income_b", change.alias("change"),
+                       moe_of_difference("moe_a", "moe_b").alias("change_moe"),
+                       percent(change, "income_a").alias("pct_change"),
+                       z.alias("z"), is_significant(z).alias("significant"))
+
+
 def survey_product_comparison(spark: SparkSession, root: str) -> DataFrame:
     """One-year against five-year median household income where a county has both."""
     cells = current_cells(tables.estimates(spark, root), survey=["acs1", "acs5"],

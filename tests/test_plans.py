@@ -66,3 +66,15 @@ def test_geographies_together_equal_each_alone(spark, root_small, name):
 def test_income_gaps_keep_geography_keys(spark, root_small):
     df = income.income_vs_threshold(spark, root_small)
     assert df.groupBy("geoid", "year", "race").count().where("count > 1").count() == 0
+
+
+def test_price_ratio_scales_the_earlier_median(spark, root_small):
+    nominal = {r.geoid: r for r in income.median_income_change(spark, root_small).collect()}
+    real = {r.geoid: r for r in
+            income.median_income_change(spark, root_small, price_ratio=1.25).collect()}
+    assert nominal and set(real) == set(nominal)
+    for geoid, r in real.items():
+        n = nominal[geoid]
+        assert r.income_b == n.income_b
+        if n.income_a is not None:
+            assert r.income_a == pytest.approx(n.income_a * 1.25)
