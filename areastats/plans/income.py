@@ -29,9 +29,10 @@ BOTTOM_CODE, TOP_CODE = 2499.0, 250001.0
 CODED_MEDIANS = ("S2001_C01_002", "S2001_C01_012", TRACT_MEDIAN_INCOME)
 
 
-def county_income_distribution(spark: SparkSession, root: str, survey: str = "acs5",
-                                years: tuple[int, int] = (2010, 2019)) -> DataFrame:
-    """Households per income bracket per county and year.
+def income_distribution(spark: SparkSession, root: str, geo_levels=("county",),
+                        survey: str = "acs5",
+                        years: tuple[int, int] = (2010, 2019)) -> DataFrame:
+    """Households per income bracket per geography and year.
 
     The income table (S1901) publishes each bracket as a percent of all
     households, with a margin in percentage points, beside the household
@@ -40,15 +41,16 @@ def county_income_distribution(spark: SparkSession, root: str, survey: str = "ac
     (the percent's margin applied to the total, which is controlled to the
     population estimates and published without a sampling margin).
     Brackets are labelled by each year's own dictionary; the total is spread
-    with a window over one county and year (at most eleven cells).
+    with a window over one geography and year (at most eleven cells).
     """
     households = ((path_segment("path", 1) == "Households")
                   & (path_segment("path", 2) == "Total") & F.col("depth").isin(3, 4))
     cells = labelled_current_cells(
         tables.estimates(spark, root), tables.dictionary(spark, root), survey=survey,
-        geo_levels=["county"], table_ids=["S1901"], year_range=years, cell_filter=households)
-    county_year = Window.partitionBy("year", "geoid")
-    total = F.max(F.when(F.col("depth") == 3, F.col("estimate"))).over(county_year)
+        geo_levels=list(geo_levels), table_ids=["S1901"], year_range=years,
+        cell_filter=households)
+    geo_year = Window.partitionBy("year", "geoid")
+    total = F.max(F.when(F.col("depth") == 3, F.col("estimate"))).over(geo_year)
     share = F.col("estimate") / F.lit(100.0)
     return (cells.withColumn("households_total", total)
             .where(F.col("depth") == 4)
@@ -61,6 +63,17 @@ def county_income_distribution(spark: SparkSession, root: str, survey: str = "ac
                     .alias("households_moe")))
 
 
+def county_income_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Households per income bracket per county and year, 2010-2019."""
+    return income_distribution(spark, root, ["county"])
+
+
+def tract_income_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Households per income bracket per tract and year, 2010-2019, to show
+    the income mix inside each county."""
+    return income_distribution(spark, root, ["tract"])
+
+
 def income_by_race(raw: DataFrame, dictionary: DataFrame, years, label_year: int = 2019) -> DataFrame:
     """County median household income per year and householder race; every
     year is labelled with ``label_year``'s concept of its table."""
