@@ -12,6 +12,7 @@ from areastats.functions.uncertainty import moe_of_sum
 from areastats.operators.cells import CELL_COLUMNS, latest_fetch
 from areastats.operators.merge import merge_batch
 from areastats.operators.reshape import pivot_strict, unpivot_long
+from areastats.plans.demographics import AGE_BANDS, age_band
 
 T0 = dt.datetime(2021, 1, 1)
 CODES = (-666666666.0, -222222222.0, -555555555.0)
@@ -105,3 +106,27 @@ def test_unpivot_then_pivot_is_identity(spark, rows):
     long = unpivot_long(wide, ["k"], {"a": "a", "b": "b"}, "name", "v")
     back = pivot_strict(long, ["k"], "name", ["a", "b"], "v").select("k", "a", "b")
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def band_of(start, end):
+    """The age band rule written out plainly: the first band whose bounds hold
+    the interval; None when no band does or a bound is missing."""
+    for name, lo, hi in AGE_BANDS:
+        if lo is not None and (start is None or start < lo):
+            continue
+        if hi is not None and (end is None or end > hi):
+            continue
+        return name
+    return None
+
+
+bounds = st.one_of(st.none(), st.integers(min_value=0, max_value=120), st.just(500))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(bounds, bounds), min_size=1, max_size=40))
+def test_age_band_matches_first_band_rule(spark, intervals):
+    df = spark.createDataFrame(intervals, "start int, end int")
+    got = [(r.start, r.end, r.band) for r in
+           df.select("start", "end", age_band(F.col("start"), F.col("end")).alias("band")).collect()]
+    assert sorted(got, key=repr) == sorted(((s, e, band_of(s, e)) for s, e in intervals), key=repr)
