@@ -53,7 +53,8 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     total = np.zeros(len(owner), np.uint64)
     for i in range(SHINGLE):
         total = mix(total + np.where(start + i < end, padded[start + i], np.uint64(i)))
-    keys = np.unique((owner.astype(np.uint64) << np.uint64(52)) | (total >> np.uint64(12)))
+    keys = np.sort((owner.astype(np.uint64) << np.uint64(52)) | (total >> np.uint64(12)))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
     bounds = np.searchsorted(keys, np.arange(len(sizes) + 1).astype(np.uint64) << np.uint64(52))
     return keys & np.uint64((1 << 52) - 1), bounds
 
@@ -76,14 +77,16 @@ def chosen_blocks(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, ba
     number = (place % blocks[owner].astype(np.uint64)).astype(np.int64)
     starts = np.cumsum(blocks) - blocks
     slot = starts[owner] + number
-    order = np.argsort(slot, kind="stable")
+    order = np.argsort(slot)
     slot, code = slot[order], mix(place[order] + np.uint64(5))
     first = np.flatnonzero(np.append(True, slot[1:] != slot[:-1])) if len(slot) else np.zeros(0, int)
     content = np.bitwise_xor.reduceat(code, first) if len(first) else code
     bits = np.diff(np.append(first, len(slot)))
     used, document = slot[first], owner[order][first]
     name = mix(content + mix((used - starts[document] + (band[document] << 40)).astype(np.uint64)))
-    rank = np.lexsort((name, -bits, document))
+    rank = np.argsort((document.astype(np.uint64) << np.uint64(52))
+                      | ((63 - np.minimum(bits, 63)).astype(np.uint64) << np.uint64(46))
+                      | (name >> np.uint64(18)))
     document, name = document[rank], name[rank]
     position = np.arange(len(document)) - np.searchsorted(document, document)
     enough = sizes // 3 + 1
@@ -153,11 +156,31 @@ def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = pa.Array.from_buffers(pa.large_binary(), len(part), [
                 None, pa.py_buffer(bounds.astype(np.int64) * 8), data])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(at, len(part)), sets.cast(pa.binary())],
-                ["doc_id", "shingles"])
+                [batch.column("doc_id").slice(at, len(part)), sets.cast(pa.binary()),
+                 parity_bits(shingles, bounds)], ["doc_id", "shingles", "bits"])
             at += len(part)
 
 
+def parity_bits(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Whole parity sketches, of two to four bits a shingle."""
+    sizes = np.diff(bounds)
+    widths = np.int64(2) << np.maximum(np.frexp(sizes)[1].astype(np.int64), 5)
+    ends = np.append(0, np.cumsum(widths))
+    place = (mix(shingles + np.uint64(9)) & np.repeat(widths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    bits = np.bincount(place + np.repeat(ends[:-1], sizes), minlength=ends[-1]) & 1
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [
+        None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(np.packbits(bits.astype(bool)).tobytes())])
+
+
+def distances(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Hamming distance of sketches; the wider one is folded to fit."""
+    out = []
+    for a, b in zip(left, right):
+        a, b = sorted((np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), key=len)
+        out.append(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)))).sum())
+    return pa.array(out, pa.int64())
+
+
 def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
     """Size of the intersection of each two sorted sets."""
     return pa.array([len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64),
@@ -166,11 +189,18 @@ def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a, b`` and their sizes) that are similar."""
-    both = (pairs.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "left"}), "a")
-            .join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "right"}), "b"))
+    """The ``pairs`` (``a, b`` and their sizes) that are similar.  Sketches
+    rule out most of the others before whole sets are moved."""
+    def with_both(rows: DataFrame, column: str) -> DataFrame:
+        part = sets.select("doc_id", column)
+        return (rows.join(part.withColumnsRenamed({"doc_id": "a", column: "left"}), "a")
+                .join(part.withColumnsRenamed({"doc_id": "b", column: "right"}), "b"))
+
+    distance = F.arrow_udf(distances, "long")(F.col("left"), F.col("right"))
     common = F.arrow_udf(shared_shingles, "long")(F.col("left"), F.col("right"))
-    return (both.select("a", "b", "size", "other_size", common.alias("common"))
+    close = (with_both(pairs, "bits").withColumn("distance", distance)
+             .where("7 * distance <= size + other_size").select("a", "b", "size", "other_size"))
+    return (with_both(close, "shingles").withColumn("common", common)
             .where("100 * common >= 75 * (size + other_size - common)").select("a", "b"))
 
 
@@ -193,7 +223,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
      .write.parquet(f"{folder}/buckets"))
     buckets = spark.read.parquet(f"{folder}/buckets")
     (docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
-     .mapInArrow(set_rows, "doc_id long, shingles binary").write.parquet(f"{folder}/sets"))
+     .mapInArrow(set_rows, "doc_id long, shingles binary, bits binary").write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
 
     equal = (sketches.where("size > 0 AND doc_id IS NOT NULL")
