@@ -35,7 +35,9 @@ from areastats.session import new_work_folder
 SHINGLE = 5
 # Texts of one slice; leaves 52 bits of a sorted key for the shingle.
 SLICE_TEXTS = 4096
-SKETCH = "doc_id long, size long, same_set binary, blocks array<long>"
+# A document's blocks, and one row for the document itself: there ``block``
+# and ``twin`` are two digests of its whole set.
+BLOCKS = "doc_id long, size long, block long, twin long"
 SIMILAR_SIZES = "4 * least(size, other_size) >= 3 * greatest(size, other_size)"
 
 
@@ -65,14 +67,15 @@ def short_slices(texts: pa.Array) -> Iterator[pa.Array]:
             yield part.slice(at, SLICE_TEXTS - 1)
 
 
-def chosen_blocks(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, band: np.ndarray):
+def chosen_blocks(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, band: np.ndarray,
+                  enough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Blocks that documents put into ``band`` are found by: the document's
     number and a hash of band, block number and block content.
 
     A block's content is the exclusive or of a code per bit, which is equal
     for equal bits.  Empty blocks come last in the order; the few documents
     with too few others use them as well."""
-    blocks = np.int64(1) << (band - 1)
+    blocks = np.int64(1) << (2 * band - 1)
     place = mix(shingles + np.uint64(77))
     number = (place % blocks[owner].astype(np.uint64)).astype(np.int64)
     starts = np.cumsum(blocks) - blocks
@@ -89,7 +92,6 @@ def chosen_blocks(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, ba
                       | (name >> np.uint64(18)))
     document, name = document[rank], name[rank]
     position = np.arange(len(document)) - np.searchsorted(document, document)
-    enough = sizes // 3 + 1
     taken = position < enough[document]
     documents, hashes = [document[taken]], [name[taken]]
     count = np.bincount(document, minlength=len(sizes))
@@ -102,62 +104,63 @@ def chosen_blocks(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, ba
     return np.concatenate(documents), np.concatenate(hashes)
 
 
-def sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, a digest of the set, and blocks of each text.  Of equal sets in
-    one task only the first has blocks; the digest links the others to it."""
-    seen: set[bytes] = set()
+def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of BLOCKS.  Of equal sets in one task only the first has blocks;
+    the digests link the others to it.  Null ids have no blocks."""
+    seen: set[int] = set()
     for batch in batches:
         at = 0
         for part in short_slices(batch.column("text")):
+            ids = batch.column("doc_id").slice(at, len(part))
+            at += len(part)
             shingles, bounds = shingle_sets(part)
             sizes = np.diff(bounds)
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            digests = np.zeros((len(sizes), 2), np.uint64)
-            full = np.flatnonzero(sizes)
+            digests = mix(np.arange(at, at + 2 * len(sizes)).astype(np.uint64).reshape(2, -1))
+            full = np.flatnonzero(sizes * np.asarray(ids.is_valid()))
             if len(full):
                 for i in (0, 1):
-                    digests[full, i] = np.add.reduceat(mix(shingles + np.uint64(i + 1)), bounds[full])
-            same = [d.tobytes() for d in digests]
+                    sums = np.add.reduceat(mix(shingles + np.uint64(i + 1)), bounds[np.flatnonzero(sizes)])
+                    digests[i, full] = sums[np.isin(np.flatnonzero(sizes), full)]
             fresh = np.zeros(len(sizes), bool)
-            for i in full:
-                if same[i] not in seen:
-                    seen.add(same[i])
+            for i, digest in zip(full.tolist(), digests[0, full].tolist()):
+                if digest not in seen:
+                    seen.add(digest)
                     fresh[i] = True
-            found = [block_rows(shingles, owner, sizes, fresh, up) for up in (0, 1)]
-            document = np.concatenate([d for d, _ in found])
-            order = np.argsort(document, kind="stable")
-            names = np.concatenate([n for _, n in found])[order].view(np.int64)
-            offsets = np.searchsorted(document[order], np.arange(len(sizes) + 1)).astype(np.int32)
+            found = [in_band(shingles, owner, sizes, fresh, up) for up in (False, True)]
+            document = np.concatenate([np.arange(len(sizes)), *(d for d, _ in found)])
+            block = np.concatenate([digests[0], *(n for _, n in found)]).view(np.int64)
+            twin = np.zeros(len(document), np.int64)
+            twin[:len(sizes)] = digests[1].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(at, len(part)), pa.array(sizes),
-                 pa.array(same, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(names))],
-                ["doc_id", "size", "same_set", "blocks"])
-            at += len(part)
+                [ids.take(pa.array(document)), pa.array(sizes[document]), pa.array(block),
+                 pa.array(twin, mask=np.arange(len(document)) >= len(sizes))],
+                ["doc_id", "size", "block", "twin"])
 
 
-def block_rows(shingles, owner, sizes, fresh, up: int) -> tuple[np.ndarray, np.ndarray]:
+def in_band(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, fresh: np.ndarray,
+            up: bool) -> tuple[np.ndarray, np.ndarray]:
     """Blocks in a document's own band, or (``up``) in the next one for those
-    that a document of the next band can be similar to."""
-    band = np.frexp(np.maximum(sizes, 1))[1].astype(np.int64)
-    wanted = fresh & (4 * sizes >= 3 * (np.int64(1) << band)) if up else fresh
-    take = wanted[owner]
-    number = np.cumsum(wanted) - 1
+    that a document of the next band can be similar to.  Band b holds sizes
+    from 4^(b-1) to below 4^b."""
+    band = (np.frexp(np.maximum(sizes, 1))[1].astype(np.int64) + 1) // 2
+    top = np.int64(1) << (2 * band)
+    wanted = fresh & (4 * sizes >= 3 * top) if up else fresh
+    apart = sizes // 3 if up else np.minimum(sizes // 3, (sizes + top - 1) // 7)
+    take, number = wanted[owner], np.cumsum(wanted) - 1
     document, name = chosen_blocks(shingles[take], number[owner[take]], sizes[wanted],
-                                      band[wanted] + up)
+                                   band[wanted] + up, apart[wanted] + 1)
     return np.flatnonzero(wanted)[document], name
 
 
-def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with their whole parity sketches."""
     for batch in batches:
         at = 0
         for part in short_slices(batch.column("text")):
-            shingles, bounds = shingle_sets(part)
-            data = pa.py_buffer(shingles.tobytes())
-            sets = pa.Array.from_buffers(pa.large_binary(), len(part), [
-                None, pa.py_buffer(bounds.astype(np.int64) * 8), data])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(at, len(part)), sets.cast(pa.binary()),
-                 parity_bits(shingles, bounds)], ["doc_id", "shingles", "bits"])
+                [batch.column("doc_id").slice(at, len(part)), part, parity_bits(*shingle_sets(part))],
+                ["doc_id", "text", "bits"])
             at += len(part)
 
 
@@ -182,17 +185,24 @@ def distances(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Size of the intersection of each two sorted sets."""
-    return pa.array([len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64),
-                                        np.frombuffer(b.as_buffer(), np.uint64), assume_unique=True))
-                     for a, b in zip(left, right)], pa.int64())
-
-
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Number of shingles that each two texts have in common."""
+    out, at = [np.zeros(0, np.int64)], 0
+    for part in short_slices(left):
+        sets = [shingle_sets(x) for x in (part, right.slice(at, len(part)))]
+        keyed = [s | np.repeat(np.arange(len(part)).astype(np.uint64) << np.uint64(52), np.diff(b))
+                 for s, b in sets]
+        both = np.sort(np.concatenate(keyed))
+        common = both[1:][both[1:] == both[:-1]]
+        out.append(np.bincount((common >> np.uint64(52)).astype(np.int64), minlength=len(part)))
+        at += len(part)
+    return pa.array(np.concatenate(out), pa.int64())
+
+
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (``a, b`` and their sizes) that are similar.  Sketches
-    rule out most of the others before whole sets are moved."""
+    rule out most of the others before whole texts are moved."""
     def with_both(rows: DataFrame, column: str) -> DataFrame:
-        part = sets.select("doc_id", column)
+        part = texts.select("doc_id", column)
         return (rows.join(part.withColumnsRenamed({"doc_id": "a", column: "left"}), "a")
                 .join(part.withColumnsRenamed({"doc_id": "b", column: "right"}), "b"))
 
@@ -200,7 +210,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     common = F.arrow_udf(shared_shingles, "long")(F.col("left"), F.col("right"))
     close = (with_both(pairs, "bits").withColumn("distance", distance)
              .where("7 * distance <= size + other_size").select("a", "b", "size", "other_size"))
-    return (with_both(close, "shingles").withColumn("common", common)
+    return (with_both(close, "text").withColumn("common", common)
             .where("100 * common >= 75 * (size + other_size - common)").select("a", "b"))
 
 
@@ -213,27 +223,24 @@ def near_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_folder(spark, "near")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs.mapInArrow(sketch_rows, SKETCH).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
     bucket = Window.partitionBy("block")
-    (sketches.where("doc_id IS NOT NULL")
-     .select("doc_id", "size", F.explode("blocks").alias("block"))
+    (docs.mapInArrow(block_rows, BLOCKS)
      .withColumn("head", F.min(F.struct("doc_id", "size")).over(bucket))
-     .withColumn("last", F.max("doc_id").over(bucket)).where("last != head.doc_id").drop("last")
-     .write.parquet(f"{folder}/buckets"))
-    buckets = spark.read.parquet(f"{folder}/buckets")
+     .withColumn("last", F.max("doc_id").over(bucket))
+     .where("last != head.doc_id OR twin IS NOT NULL").write.parquet(f"{folder}/blocks"))
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    buckets = blocks.where("twin IS NULL").drop("twin", "last")
     (docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
-     .mapInArrow(set_rows, "doc_id long, shingles binary, bits binary").write.parquet(f"{folder}/sets"))
-    sets = spark.read.parquet(f"{folder}/sets")
+     .mapInArrow(bit_rows, "doc_id long, text string, bits binary").write.parquet(f"{folder}/texts"))
+    texts = spark.read.parquet(f"{folder}/texts")
 
-    equal = (sketches.where("size > 0 AND doc_id IS NOT NULL")
-             .groupBy("same_set").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1"))
-    equal = (sketches.where("doc_id IS NOT NULL").select("same_set", F.col("doc_id").alias("a"))
-             .join(equal, "same_set").select("a", "b"))
+    whole = blocks.where("twin IS NOT NULL AND size > 0 AND last != head.doc_id")
+    first = whole.groupBy("block", "twin").agg(F.min("doc_id").alias("b"))
+    equal = whole.select("block", "twin", F.col("doc_id").alias("a")).join(first, ["block", "twin"])
     stars = (buckets.where("doc_id != head.doc_id")
              .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"), "size",
                      F.col("head.size").alias("other_size")).where(SIMILAR_SIZES).distinct())
-    verified(stars, sets).unionByName(equal).write.parquet(f"{folder}/links")
+    verified(stars, texts).unionByName(equal.select("a", "b")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     grouped = connected_components(links)
 
@@ -249,10 +256,10 @@ def near_groups(docs: DataFrame) -> DataFrame:
             .select("a", "b", "size", "other_size").distinct()
             .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
             .join(stars.select("a", "b"), ["a", "b"], "left_anti"))
-    verified(rest, sets).write.parquet(f"{folder}/more")
+    verified(rest, texts).write.parquet(f"{folder}/more")
     more = spark.read.parquet(f"{folder}/more")
     final = connected_components(links.unionByName(more)) if more.limit(1).count() else grouped
-    return (sketches.select("doc_id", F.col("size").alias("n_shingles"))
+    return (blocks.where("twin IS NOT NULL").select("doc_id", F.col("size").alias("n_shingles"))
             .join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
