@@ -31,7 +31,7 @@ from areastats.session import new_work_folder
 
 LENGTH = 200
 HALF = LENGTH // 2
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15
 ANCHORS = "doc_id long, version long, first int, last int, anchor long, stretch long"
 CUT = "struct<n_removed:long, n_spans:long, kept_sha256:string, kept:binary>"

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 # Texts are worked on in slices of about this many bytes, so a batch of very
 # long documents needs no more memory than a batch of short ones.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 4_000_000
 
 
 @dataclass
