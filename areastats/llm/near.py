@@ -13,7 +13,13 @@ document's shingles, plus one, of blocks are enough to share one, if all
 documents choose them in the same order.  Blocks with more bits set go first,
 because they say more.
 
-Candidates are verified on the whole sets.  In each bucket of equal blocks
+Common lines and passages make some blocks frequent.  A document enters with
+a twelfth of its size in blocks more than it needs; similar documents then
+share that many more, less a quarter for their difference in size.  So one
+with no more frequent blocks than a sixteenth of its size leaves them all out,
+and still shares a rare one with every similar document.
+
+Candidates are verified on the whole texts.  In each bucket of equal blocks
 all documents are first compared with one of them; only where that leaves
 several groups are members of different groups compared.
 """
@@ -38,6 +44,8 @@ SLICE_TEXTS = 4096
 # A document's blocks, and one row for the document itself: there ``block``
 # and ``twin`` are two digests of its whole set.
 BLOCKS = "doc_id long, size long, block long, twin long"
+# Blocks of more documents are frequent.
+FREQUENT = 8
 SIMILAR_SIZES = "4 * least(size, other_size) >= 3 * greatest(size, other_size)"
 
 
@@ -75,7 +83,7 @@ def chosen_blocks(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, ba
     A block's content is the exclusive or of a code per bit, which is equal
     for equal bits.  Empty blocks come last in the order; the few documents
     with too few others use them as well."""
-    blocks = np.int64(1) << (2 * band - 1)
+    blocks = np.int64(1) << (2 * band)
     place = mix(shingles + np.uint64(77))
     number = (place % blocks[owner].astype(np.uint64)).astype(np.int64)
     starts = np.cumsum(blocks) - blocks
@@ -149,7 +157,7 @@ def in_band(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, fresh: n
     apart = sizes // 3 if up else np.minimum(sizes // 3, (sizes + top - 1) // 7)
     take, number = wanted[owner], np.cumsum(wanted) - 1
     document, name = chosen_blocks(shingles[take], number[owner[take]], sizes[wanted],
-                                   band[wanted] + up, apart[wanted] + 1)
+                                   band[wanted] + up, (apart + 1 + sizes // 12)[wanted])
     return np.flatnonzero(wanted)[document], name
 
 
@@ -198,7 +206,7 @@ def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out), pa.int64())
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """The ``pairs`` (``a, b`` and their sizes) that are similar.  Sketches
     rule out most of the others before whole texts are moved."""
     def with_both(rows: DataFrame, column: str) -> DataFrame:
@@ -208,8 +216,10 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     distance = F.arrow_udf(distances, "long")(F.col("left"), F.col("right"))
     common = F.arrow_udf(shared_shingles, "long")(F.col("left"), F.col("right"))
-    close = (with_both(pairs, "bits").withColumn("distance", distance)
-             .where("7 * distance <= size + other_size").select("a", "b", "size", "other_size"))
+    (with_both(pairs, "bits").withColumn("distance", distance)
+     .where("7 * distance <= size + other_size").select("a", "b", "size", "other_size")
+     .write.parquet(folder))
+    close = pairs.sparkSession.read.parquet(folder)
     return (with_both(close, "text").withColumn("common", common)
             .where("100 * common >= 75 * (size + other_size - common)").select("a", "b"))
 
@@ -226,10 +236,14 @@ def near_groups(docs: DataFrame) -> DataFrame:
     bucket = Window.partitionBy("block")
     (docs.mapInArrow(block_rows, BLOCKS)
      .withColumn("head", F.min(F.struct("doc_id", "size")).over(bucket))
-     .withColumn("last", F.max("doc_id").over(bucket))
+     .withColumn("last", F.max("doc_id").over(bucket)).withColumn("n", F.count("*").over(bucket))
      .where("last != head.doc_id OR twin IS NOT NULL").write.parquet(f"{folder}/blocks"))
     blocks = spark.read.parquet(f"{folder}/blocks")
-    buckets = blocks.where("twin IS NULL").drop("twin", "last")
+    (blocks.where("twin IS NULL").drop("twin", "last")
+     .withColumn("frequent", F.count_if(F.col("n") > FREQUENT).over(Window.partitionBy("doc_id")))
+     .where((F.col("n") <= FREQUENT) | F.expr("16 * frequent > size")).drop("n", "frequent")
+     .write.parquet(f"{folder}/buckets"))
+    buckets = spark.read.parquet(f"{folder}/buckets")
     (docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
      .mapInArrow(bit_rows, "doc_id long, text string, bits binary").write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
@@ -240,7 +254,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     stars = (buckets.where("doc_id != head.doc_id")
              .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"), "size",
                      F.col("head.size").alias("other_size")).where(SIMILAR_SIZES).distinct())
-    verified(stars, texts).unionByName(equal.select("a", "b")).write.parquet(f"{folder}/links")
+    verified(stars, texts, f"{folder}/close").unionByName(equal.select("a", "b")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     grouped = connected_components(links)
 
@@ -256,7 +270,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
             .select("a", "b", "size", "other_size").distinct()
             .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
             .join(stars.select("a", "b"), ["a", "b"], "left_anti"))
-    verified(rest, texts).write.parquet(f"{folder}/more")
+    verified(rest, texts, f"{folder}/more-close").write.parquet(f"{folder}/more")
     more = spark.read.parquet(f"{folder}/more")
     final = connected_components(links.unionByName(more)) if more.limit(1).count() else grouped
     return (blocks.where("twin IS NOT NULL").select("doc_id", F.col("size").alias("n_shingles"))
