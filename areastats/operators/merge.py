@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from areastats import schemas
 
 from areastats.operators.cells import CELL_COLUMNS, latest_fetch
-from areastats.session import new_work_folder
+from areastats.session import new_work_folder, remove_work_folder
 
 LANDED_PARTITIONS = ("survey", "year", "geo_level")
 # Order of rows inside landed files: a scan for one table's variables reads
 # few row groups.
 LANDED_ORDER = (*LANDED_PARTITIONS, "table_id", "variable", "geoid")
-MERGE_LOG = "_merged_batches"
+JOURNAL = "staged string"
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -66,15 +66,39 @@ def land_fetches(fetches: DataFrame) -> DataFrame:
             .sortWithinPartitions(*LANDED_ORDER))
 
 
+def _journal(target: str) -> str:
+    return f"{target.rstrip('/')}-journal"
+
+
+def _note(spark: SparkSession, target: str, staged: str | None) -> None:
+    """Remember the staged copy that is being written to ``target``, if any."""
+    (spark.createDataFrame([(staged,)], JOURNAL).coalesce(1)
+     .write.mode("overwrite").parquet(_journal(target)))
+
+
+def finish_open_merge(spark: SparkSession, target: str) -> None:
+    """Write the staged copy of a merge that stopped half way once more.
+
+    It holds every row of the partitions that the merge replaces, so nothing
+    is lost whether these were still there, gone or written already."""
+    journal = read_if_exists(spark, _journal(target), JOURNAL)
+    for row in [] if journal is None else journal.where("staged IS NOT NULL").collect():
+        write_landed(spark.read.schema(schemas.ESTIMATES).parquet(row.staged).select(*CELL_COLUMNS),
+                     target)
+        _note(spark, target, None)
+
+
 def merge_batch(spark: SparkSession, fetches: DataFrame, target: str) -> None:
     """Merge one batch of raw fetches into the landed table at ``target``.
 
     Only the partitions the batch touches are read: their landed rows and the
     batch's fetches are reduced to the latest fetch per key in one
-    aggregation, staged as Parquet under the shared folder (cutting the
-    lineage to the files about to be replaced) and written back with dynamic
-    partition overwrite.
+    aggregation, staged as Parquet under the shared folder and written back
+    with dynamic partition overwrite.  The staged copy is noted before the
+    overwrite begins, so the next merge can finish one that was stopped, and
+    is removed when it is no longer needed.
     """
+    finish_open_merge(spark, target)
     staging = new_work_folder(spark, "merge-staging")
     existing = read_if_exists(spark, target, schemas.ESTIMATES)
     if existing is None:
@@ -89,46 +113,11 @@ def merge_batch(spark: SparkSession, fetches: DataFrame, target: str) -> None:
                                        & (F.col("geo_level") == level))
         current = existing.where(in_touched).select(*CELL_COLUMNS)
         latest_fetch(current.unionByName(fetches.select(*CELL_COLUMNS))).write.parquet(staging)
+    _note(spark, target, staging)
     write_landed(spark.read.schema(schemas.ESTIMATES).parquet(staging).select(*CELL_COLUMNS),
                  target)
-
-
-def _log_path(target: str) -> str:
-    return f"{target.rstrip('/')}/{MERGE_LOG}"
-
-
-def applied_batches(spark: SparkSession, target: str) -> set[str]:
-    log = read_if_exists(spark, _log_path(target))
-    return set() if log is None else {r.batch for r in log.select("batch").collect()}
-
-
-def record_batch(spark: SparkSession, target: str, batch: str) -> None:
-    spark.createDataFrame([(batch, dt.datetime.now(dt.timezone.utc))],
-                          "batch string, merged_at timestamp") \
-        .coalesce(1).write.mode("append").parquet(_log_path(target))
-
-
-def merge_batches(spark: SparkSession, raw: DataFrame, target: str,
-                  batch_days: int = 30) -> list[str]:
-    """Split ``raw`` into consecutive ``fetched_at`` windows of ``batch_days``
-    and merge them oldest first, skipping windows already recorded in the
-    table's merge log (so a restarted run resumes after the last merged one)."""
-    seconds = F.unix_seconds("fetched_at")
-    bounds = raw.agg(F.min(seconds).alias("lo"), F.max(seconds).alias("hi")).first()
-    if bounds is None or bounds.lo is None:
-        return []
-    step = batch_days * 86400
-    window = F.floor((seconds - F.lit(bounds.lo)) / F.lit(step))
-    done = applied_batches(spark, target)
-    merged = []
-    for k in range((bounds.hi - bounds.lo) // step + 1):
-        name = f"{bounds.lo + k * step}+{step}"
-        if name in done:
-            continue
-        merge_batch(spark, raw.where(window == k), target)
-        record_batch(spark, target, name)
-        merged.append(name)
-    return merged
+    _note(spark, target, None)
+    remove_work_folder(spark, staging)
 
 
 def read_watermark(spark: SparkSession, folder: str) -> dt.datetime | None:

@@ -9,7 +9,7 @@ WITH cells AS (
                row_number() OVER (PARTITION BY survey, year, geoid, variable
                                   ORDER BY fetched_at DESC) AS rn
         FROM acs_estimates
-        WHERE survey = 'acs5' AND year BETWEEN 2010 AND 2019 AND geo_level = 'county'
+        WHERE survey = 'acs5' AND geo_level = 'county'
           AND table_id = 'S1901'
     ) WHERE rn = 1
 ),
@@ -26,11 +26,12 @@ lc AS (
     WHERE l.path[2] = 'Households' AND l.path[3] = 'Total' AND l.depth IN (3, 4)
 ),
 totals AS (
-    SELECT year, geoid, max(estimate) AS households_total FROM lc WHERE depth = 3 GROUP BY year, geoid
+    SELECT year, geoid, max(estimate) AS households_total, max(moe) AS total_moe FROM lc WHERE depth = 3 GROUP BY year, geoid
 )
 SELECT lc.geoid, lc.year, lc.variable, lc.path[-1] AS bracket,
        lc.estimate AS pct, lc.moe AS pct_moe, t.households_total,
        lc.estimate / 100.0 * t.households_total AS households,
-       lc.moe / 100.0 * t.households_total AS households_moe
+       sqrt(pow(t.households_total * lc.moe / 100.0, 2)
+            + pow(lc.estimate / 100.0 * t.total_moe, 2)) AS households_moe
 FROM lc LEFT JOIN totals t ON lc.year = t.year AND lc.geoid = t.geoid
 WHERE lc.depth = 4

@@ -65,11 +65,11 @@ def hardship_change(spark: SparkSession, root: str, year_a: int = 2010,
                        (F.col("below_b") - F.col("below_a")).alias("change"))
 
 
-HARDSHIP_YEARS = (2010, 2012, 2014, 2016, 2017, 2018)
-
-
-def hardship_trend(spark: SparkSession, root: str, years=HARDSHIP_YEARS) -> DataFrame:
+def hardship_trend(spark: SparkSession, root: str, years=None) -> DataFrame:
     """Percent of households in each hardship class per county, one column
-    per year (``y<year>``), NULL where a year is absent."""
+    per year (``y<year>``), NULL where a year is absent.  ``years`` defaults
+    to every year in the table."""
     long = household_hardship(spark, root)
+    if years is None:
+        years = [r.year for r in long.select("year").distinct().orderBy("year").collect()]
     return pivot_strict(long, ["geoid", "level"], "year", list(years), "pct", prefix="y")

@@ -31,15 +31,15 @@ CODED_MEDIANS = ("S2001_C01_002", "S2001_C01_012", TRACT_MEDIAN_INCOME)
 
 def income_distribution(spark: SparkSession, root: str, geo_levels=("county",),
                         survey: str = "acs5",
-                        years: tuple[int, int] = (2010, 2019)) -> DataFrame:
-    """Households per income bracket per geography and year.
+                        years: tuple[int, int] | None = None) -> DataFrame:
+    """Households per income bracket per geography and year, by default every
+    year in the table.
 
     The income table (S1901) publishes each bracket as a percent of all
     households, with a margin in percentage points, beside the household
     total.  The job keeps the published percent and margin and derives the
-    household count of the bracket (percent of the total) and its margin
-    (the percent's margin applied to the total, which is controlled to the
-    population estimates and published without a sampling margin).
+    household count of the bracket (percent of the total) and the margin of
+    that product, from the margins of percent and total.
     Brackets are labelled by each year's own dictionary; the total is spread
     with a window over one geography and year (at most eleven cells).
     """
@@ -51,25 +51,26 @@ def income_distribution(spark: SparkSession, root: str, geo_levels=("county",),
         cell_filter=households)
     geo_year = Window.partitionBy("year", "geoid")
     total = F.max(F.when(F.col("depth") == 3, F.col("estimate"))).over(geo_year)
-    share = F.col("estimate") / F.lit(100.0)
-    return (cells.withColumn("households_total", total)
+    total_moe = F.max(F.when(F.col("depth") == 3, F.col("moe"))).over(geo_year)
+    share, share_moe = F.col("estimate") / F.lit(100.0), F.col("moe") / F.lit(100.0)
+    return (cells.withColumns({"households_total": total, "total_moe": total_moe})
             .where(F.col("depth") == 4)
             .select("geoid", "year", "variable",
                     F.element_at("path", -1).alias("bracket"),
                     F.col("estimate").alias("pct"), F.col("moe").alias("pct_moe"),
                     "households_total",
                     (share * F.col("households_total")).alias("households"),
-                    (F.col("moe") / F.lit(100.0) * F.col("households_total"))
-                    .alias("households_moe")))
+                    F.sqrt(F.pow(F.col("households_total") * share_moe, 2)
+                           + F.pow(share * F.col("total_moe"), 2)).alias("households_moe")))
 
 
 def county_income_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Households per income bracket per county and year, 2010-2019."""
+    """Households per income bracket per county and year."""
     return income_distribution(spark, root, ["county"])
 
 
 def tract_income_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Households per income bracket per tract and year, 2010-2019, to show
+    """Households per income bracket per tract and year, to show
     the income mix inside each county."""
     return income_distribution(spark, root, ["tract"])
 

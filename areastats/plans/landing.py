@@ -13,7 +13,7 @@ from areastats.functions.labels import label_path
 from areastats.functions.uncertainty import standard_error
 from areastats.functions.values import clean_value, is_annotated
 from areastats.operators.cells import CELL_COLUMNS, current_cells, latest_fetch
-from areastats.operators.merge import land_fetches, merge_batches, write_landed
+from areastats.operators.merge import land_fetches, merge_batch, write_landed
 from areastats.schemas import ESTIMATES
 from areastats.session import new_work_folder
 from areastats.sources import tables
@@ -34,15 +34,20 @@ def land_estimates(spark: SparkSession, root: str, output: str | None = None) ->
 
 
 def merge_estimate_fetches(spark: SparkSession, root: str, output: str | None = None,
-                           batch_days: int = 90) -> DataFrame:
-    """Merge the fetches into a landed table in successive ``fetched_at``
-    windows of ``batch_days`` days, oldest first, and return the final table.
-
-    ``output`` defaults to a new folder under the session's shared folder.
+                           since: dt.datetime | None = None) -> DataFrame:
+    """Merge the fetches into a landed table, each of them read once, and
+    return the final table.
+
+    The merge changes nothing when it is repeated, so no fetch is ever skipped
+    for having been seen.  ``since`` limits the scan to fetches from that time
+    on, for callers who know that older ones have been merged.  ``output``
+    defaults to a new folder under the session's shared folder.
     """
     raw = tables.estimates(spark, root)
+    if since is not None:
+        raw = raw.where(F.col("fetched_at") >= F.lit(since))
     target = output or new_work_folder(spark, "landed-estimates")
-    merge_batches(spark, raw, target, batch_days=batch_days)
+    merge_batch(spark, raw, target)
     return spark.read.schema(ESTIMATES).parquet(target).select(*CELL_COLUMNS)
 
 

@@ -59,6 +59,20 @@ def shared_folder(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.add(folder)
+    return folder
+
+
+def remove_work_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`new_work_folder` gave out in this process."""
+    if folder not in _made:
+        raise ValueError(f"{folder} was not made by this process")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _made.remove(folder)

@@ -13,10 +13,11 @@ def read_headered_csv(spark: SparkSession, path: str, normalize: bool = False,
 
     Header texts are kept as column names; with ``normalize`` they are
     lower-cased with spaces, colons and hyphens turned into '_' (and ``drop``
-    fragments removed), failing if two headers collide.
+    fragments removed), failing if two headers collide.  Files whose columns
+    differ in name or order from the first one's fail the job.
     """
     df = (spark.read.option("header", True).option("nullValue", "NA")
-          .option("inferSchema", False).option("escape", '"').option("multiLine", False)
+          .option("inferSchema", False).option("enforceSchema", False).option("escape", '"').option("multiLine", False)
           .csv(path))
     if normalize:
         df = df.toDF(*normalized_names(df.columns, drop))

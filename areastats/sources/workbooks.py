@@ -66,7 +66,7 @@ def workbook_cells(content: bytes, sheet: int | str) -> Iterator[tuple[str, int,
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         found = _sheet_part(book, sheet)
         if found is None:
-            return
+            raise ValueError(f"no sheet {sheet!r}")
         name, part = found
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():
@@ -102,8 +102,11 @@ def read_workbook_cells(spark: SparkSession, folder: str, sheet: int | str = 1,
         for batch in batches:
             rows = []
             for path, content in zip(batch["path"], batch["content"]):
-                for name, r, c, value in workbook_cells(bytes(content), sheet):
-                    rows.append((path, name, r, c, value))
+                try:
+                    cells = list(workbook_cells(bytes(content), sheet))
+                except ValueError as err:
+                    raise ValueError(f"{path}: {err}") from err
+                rows += [(path, *cell) for cell in cells]
             yield pd.DataFrame(rows, columns=["path", "sheet", "row", "col", "value"])
 
     return files.select("path", "content").mapInPandas(parse, CELL_SCHEMA)
@@ -122,6 +125,9 @@ def cells_to_table(spark: SparkSession, cells: DataFrame, skip_rows: int = 0) ->
     located = cells.join(first, "path")
     headers = located.where(F.col("row") == F.col("header_row")).select(
         "path", "col", F.col("value").alias("header"))
+    repeated = headers.groupBy("path", "header").count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"{repeated.path}: several columns are headed {repeated.header!r}")
     names = [r.header for r in headers.select("header").distinct().orderBy("header").collect()]
     records = (located.where(F.col("row") > F.col("header_row"))
                .join(headers, ["path", "col"])

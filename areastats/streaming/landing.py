@@ -6,10 +6,9 @@ rows arriving late (older than the fetch already held) change nothing.
 
 State lives in the landed table itself rather than in a streaming state
 store, so it does not grow in executor memory with the number of keys.
-Progress is tracked by the stream's checkpoint; a micro-batch replayed after
-a failure is recognised by its batch id in the table's merge log and
-skipped, and re-applying a batch would be harmless anyway because the merge
-is idempotent.
+Progress is tracked by the stream's checkpoint alone; a micro-batch replayed
+after a failure, or all of them under a new checkpoint, changes nothing
+because the merge is idempotent.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areastats import schemas
 from areastats.operators.cells import CELL_COLUMNS
-from areastats.operators.merge import applied_batches, merge_batch, record_batch
+from areastats.operators.merge import merge_batch
 from areastats.session import new_work_folder
 from areastats.sources import tables
 
@@ -49,11 +48,7 @@ def start_landing(spark: SparkSession, source: str, target: str, checkpoint: str
     fetches = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        name = f"stream-{batch_id}"
-        if name in applied_batches(spark, target):
-            return
         merge_batch(spark, batch, target)
-        record_batch(spark, target, name)
 
     writer = (fetches.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

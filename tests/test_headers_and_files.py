@@ -50,6 +50,15 @@ def test_csv_reads_text_and_na(spark):
         "5_digit_fips_code", "name", "life_expectancy_raw_value"]
 
 
+def test_csv_files_with_other_column_order_fail(spark):
+    folder = tempfile.mkdtemp(prefix="csv-order-")
+    for name, text in (("a", "fips,value\n01,7\n"), ("b", "value,fips\n7,01\n")):
+        with open(os.path.join(folder, f"{name}.csv"), "w") as f:
+            f.write(text)
+    with pytest.raises(Exception, match="header"):
+        read_headered_csv(spark, folder).collect()
+
+
 def _xlsx(path, sheets, shared=()):
     """Write a tiny hand-made workbook (made up for the test)."""
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

@@ -3,11 +3,13 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from areastats import schemas
 from areastats.operators.cells import CELL_COLUMNS, latest_fetch
-from areastats.operators.merge import merge_batch, merge_batches
+from areastats.operators import merge
+from areastats.operators.merge import merge_batch
 from areastats.plans import landing
 from areastats.streaming.landing import start_landing, stream_estimate_landing
 from tests.conftest import data_root
@@ -75,16 +77,53 @@ def test_land_estimates_writes_partitioned_and_idempotent(spark, root_tiny):
 def test_merge_any_split_equals_land(spark):
     raw = made_up_fetches(spark)
     expected = rows_of(latest_fetch(raw))
-    for days in (1, 25, 400):
+    for days in (5, 25):
         target = tempfile.mkdtemp(prefix="merge-") + "/t"
-        merge_batches(spark, raw, target, batch_days=days)
+        cut = T0 + dt.timedelta(days=days)
+        merge_batch(spark, raw.where(F.col("fetched_at") < cut), target)
+        merge_batch(spark, raw.where(F.col("fetched_at") >= cut), target)
         got = spark.read.schema(schemas.ESTIMATES).parquet(target)
         assert rows_of(got) == expected, days
         # replaying a batch is a no-op
         merge_batch(spark, raw, target)
         assert rows_of(spark.read.schema(schemas.ESTIMATES).parquet(target)) == expected
-        # a restarted run skips every recorded batch
-        assert merge_batches(spark, raw, target, batch_days=days) == []
+
+
+def test_second_merge_takes_new_fetches_of_an_old_time(spark):
+    raw = made_up_fetches(spark)
+    target = tempfile.mkdtemp(prefix="merge-again-") + "/t"
+    half = raw.where(F.pmod(F.xxhash64("geoid", "variable", "fetched_at"), F.lit(2)) == 0)
+    merge_batch(spark, half, target)
+    merge_batch(spark, raw, target)
+    assert rows_of(spark.read.schema(schemas.ESTIMATES).parquet(target)) == rows_of(latest_fetch(raw))
+
+
+def test_stopped_merge_is_finished_by_the_next_one(spark, monkeypatch):
+    raw = made_up_fetches(spark)
+    target = tempfile.mkdtemp(prefix="merge-stop-") + "/t"
+    old = raw.where(F.col("fetched_at") < T0 + dt.timedelta(days=5))
+    merge_batch(spark, old, target)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the overwrite")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "write_landed", stop)
+        with pytest.raises(RuntimeError):
+            merge_batch(spark, raw, target)
+    merge_batch(spark, old, target)
+    assert rows_of(spark.read.schema(schemas.ESTIMATES).parquet(target)) == rows_of(latest_fetch(raw))
+
+
+def test_stream_with_new_checkpoint_loses_nothing(spark):
+    raw = made_up_fetches(spark)
+    base = tempfile.mkdtemp(prefix="stream-new-")
+    cut = T0 + dt.timedelta(days=5)
+    for name, part in (("a", F.col("fetched_at") < cut), ("b", F.col("fetched_at") >= cut)):
+        raw.where(part).write.parquet(f"{base}/{name}")
+        start_landing(spark, f"{base}/{name}", f"{base}/t", f"{base}/checkpoint-{name}").awaitTermination()
+    got = spark.read.schema(schemas.ESTIMATES).parquet(f"{base}/t")
+    assert rows_of(got) == rows_of(latest_fetch(raw))
 
 
 def test_merge_newest_first_order_still_keeps_latest(spark):
