@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.llm.labels import fold
-from areastats.llm.words import letters_only, slices, split_words, string_bytes, trigrams
+from areastats.llm.words import letters_only, send_small_batches, slices, split_words, string_bytes, trigrams
 
 BINS = 1 << 15
 # Log odds that a change of language costs.
@@ -181,7 +181,9 @@ def language_scores(docs: DataFrame, held_out: Column,
 def identify_language(text: Column, scores: Scores) -> Column:
     """``lang`` (``und`` for a text that is null or has no letters), its
     ``share`` of the letters, and ``spans`` of words in one language."""
-    shared = SparkSession.active().sparkContext.broadcast(scores)
+    spark = SparkSession.active()
+    send_small_batches(spark)
+    shared = spark.sparkContext.broadcast(scores)
 
     @F.arrow_udf(RESULT)
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.llm.components import connected_components
-from areastats.llm.words import hash_strings, mix, slices, split_words
+from areastats.llm.words import hash_strings, mix, send_small_batches, slices, split_words
 from areastats.session import new_work_folder
 
 SHINGLE = 5
@@ -231,6 +231,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     nothing.  Rows that share an id are one document; a null id stands
     alone.  An empty table gives an empty result."""
     spark = docs.sparkSession
+    send_small_batches(spark)
     folder = new_work_folder(spark, "near")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     bucket = Window.partitionBy("block")

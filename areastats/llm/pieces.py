@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.llm.words import mix, slices, string_bytes
+from areastats.llm.words import mix, send_small_batches, slices, string_bytes
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -287,7 +287,9 @@ def default_model() -> str:
 def encode_column(text: Column, machine: Machine) -> Column:
     """``ids`` of a text column, and ``exact``: whether they decode to it.
     (The word mark itself reads as a space, so texts with it are not exact.)"""
-    shared = SparkSession.active().sparkContext.broadcast(machine)
+    spark = SparkSession.active()
+    send_small_batches(spark)
+    shared = spark.sparkContext.broadcast(machine)
 
     @F.arrow_udf("struct<ids:array<int>, exact:boolean>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -312,7 +314,9 @@ def numbered(parts: Iterator[pa.Array]) -> Iterator[tuple[int, pa.Array]]:
 
 def decode_column(ids: Column, machine: Machine) -> Column:
     """The text of a column of token ids; null for null."""
-    shared = SparkSession.active().sparkContext.broadcast(machine)
+    spark = SparkSession.active()
+    send_small_batches(spark)
+    shared = spark.sparkContext.broadcast(machine)
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

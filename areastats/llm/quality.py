@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm.labels import fold, training_documents
-from areastats.llm.words import hash_strings, slices, split_words, string_bytes
+from areastats.llm.words import hash_strings, send_small_batches, slices, split_words, string_bytes
 
 # Bins for hashed words; structure and metadata features follow them.
 WORD_BINS = 1 << 16
@@ -180,7 +180,9 @@ def quality_model(docs: DataFrame, labels: DataFrame,
 
 def quality_score(text: Column, model: Model) -> Column:
     """Score of a text column under ``model``; nulls are scored as empty."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    spark = SparkSession.active()
+    send_small_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

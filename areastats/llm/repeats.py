@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areastats.llm.words import mix, slices, string_bytes
+from areastats.llm.words import mix, send_small_batches, slices, string_bytes
 from areastats.session import new_work_folder
 
 LENGTH = 200
@@ -157,6 +157,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     """``doc_id, version, found``: runs of starts, ``first`` to ``last``, whose
     LENGTH bytes also start elsewhere."""
     spark = docs.sparkSession
+    send_small_batches(spark)
     folder = new_work_folder(spark, "repeats")
     by_stretch = Window.partitionBy("anchor", "stretch")
     by_anchor = Window.partitionBy("anchor")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm.labels import fold, training_documents
-from areastats.llm.words import letters_only, slices, split_words, trigrams
+from areastats.llm.words import letters_only, send_small_batches, slices, split_words, trigrams
 
 WINDOW, STRIDE = 24, 16
 WORD_SIZE, CHAR_SIZE, CHAR_BINS, HIDDEN = 8, 8, 2048, 8
@@ -314,7 +314,9 @@ def toxicity_network(docs: DataFrame, labels: DataFrame,
 
 def toxicity_score(text: Column, network: Network) -> Column:
     """Score of a text column under ``network``; nulls are scored as empty."""
-    shared = SparkSession.active().sparkContext.broadcast(network)
+    spark = SparkSession.active()
+    send_small_batches(spark)
+    shared = spark.sparkContext.broadcast(network)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -8,10 +8,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Texts are worked on in slices of about this many bytes, so a batch of very
 # long documents needs no more memory than a batch of short ones.
 SLICE_BYTES = 4_000_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Send at most 1,000 texts to a Python worker at once, which bounds its
+    memory, unless the session has a number of its own."""
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
 
 
 @dataclass
