@@ -41,9 +41,12 @@ from areastats.session import new_work_folder
 SHINGLE = 5
 # Texts of one slice; leaves 52 bits of a sorted key for the shingle.
 SLICE_TEXTS = 4096
-# A document's blocks, and one row for the document itself: there ``block``
-# and ``twin`` are two digests of its whole set.
-BLOCKS = "doc_id long, size long, block long, twin long"
+# One row for each document, where ``block`` and ``twin`` are two digests of
+# its whole set; other rows hold many blocks of many documents in ``packed``.
+PACKED = "part int, packed binary, doc_id long, size long, block long, twin long"
+BLOCKS = "doc_id long, size long, block long, twin long, head long, head_size long, frequent boolean"
+# Blocks that a task collects before it packs them.
+PACK = 1 << 20
 # Blocks of more documents are frequent.
 FREQUENT = 8
 SIMILAR_SIZES = "4 * least(size, other_size) >= 3 * greatest(size, other_size)"
@@ -112,10 +115,33 @@ def chosen_blocks(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, ba
     return np.concatenate(documents), np.concatenate(hashes)
 
 
-def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of BLOCKS.  Of equal sets in one task only the first has blocks;
-    the digests link the others to it.  Null ids have no blocks."""
+def pack(blocks: np.ndarray) -> bytes:
+    """Ids, sizes and names of blocks, ordered by the place of their bytes:
+    the upper ones are mostly zero and compress well."""
+    return np.ascontiguousarray(blocks).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).reshape(3, -1)
+
+
+def packed_rows(blocks: np.ndarray, parts: int) -> pa.RecordBatch:
+    part = (blocks[2].view(np.uint64) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    part, blocks = part[order], blocks[:, order]
+    first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    packed = pa.array([pack(blocks[:, a:b]) for a, b in zip(first, np.append(first[1:], len(part)))], pa.binary())
+    none = pa.nulls(len(first), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(part[first]), packed, none, none, none, none],
+                                      ["part", "packed", "doc_id", "size", "block", "twin"])
+
+
+def block_rows(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Rows of PACKED, with the blocks dealt into ``parts``.  Of equal sets in
+    one task only the first has blocks; the digests link the others to it.
+    Null ids have no blocks."""
     seen: set[int] = set()
+    held: list[np.ndarray] = []
     for batch in batches:
         at = 0
         for part in short_slices(batch.column("text")):
@@ -135,15 +161,76 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if digest not in seen:
                     seen.add(digest)
                     fresh[i] = True
-            found = [in_band(shingles, owner, sizes, fresh, up) for up in (False, True)]
-            document = np.concatenate([np.arange(len(sizes)), *(d for d, _ in found)])
-            block = np.concatenate([digests[0], *(n for _, n in found)]).view(np.int64)
-            twin = np.zeros(len(document), np.int64)
-            twin[:len(sizes)] = digests[1].view(np.int64)
+            plain = pa.array(np.arange(at, at + len(sizes)) % parts, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(document)), pa.array(sizes[document]), pa.array(block),
-                 pa.array(twin, mask=np.arange(len(document)) >= len(sizes))],
-                ["doc_id", "size", "block", "twin"])
+                [plain, pa.nulls(len(sizes), pa.binary()), ids, pa.array(sizes),
+                 *(pa.array(x.view(np.int64)) for x in digests)],
+                ["part", "packed", "doc_id", "size", "block", "twin"])
+            known = np.asarray(ids.fill_null(0))
+            for up in (False, True):
+                document, name = in_band(shingles, owner, sizes, fresh, up)
+                held.append(np.stack([known[document], sizes[document], name.view(np.int64)]))
+            if sum(x.shape[1] for x in held) >= PACK:
+                yield packed_rows(np.concatenate(held, axis=1), parts)
+                held = []
+    if sum(x.shape[1] for x in held):
+        yield packed_rows(np.concatenate(held, axis=1), parts)
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal values begin, and how long they are."""
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, int)
+    return first, np.diff(np.append(first, len(values)))
+
+
+def shared(blocks: np.ndarray, at_least: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Rows of BLOCKS for blocks that ``at_least`` so many documents have,
+    each beside the first of them, and what must be held for later ones: all
+    other blocks, and of these enough to know them as frequent."""
+    blocks = blocks[:, np.argsort(blocks[2], kind="stable")]
+    _, count = runs(blocks[2])
+    many = np.repeat(count >= at_least, count)
+    found = blocks[:, many]
+    found = found[:, np.lexsort((found[0], found[2]))]
+    first, count = runs(found[2])
+    head, place = np.repeat(first, count), np.arange(found.shape[1]) - np.repeat(first, count)
+    several = found[0][head] != found[0][np.repeat(first + count - 1, count)]
+    ids, sizes, names = found[:, several]
+    rows = pa.RecordBatch.from_arrays(
+        [*map(pa.array, (ids, sizes, names)), pa.nulls(len(ids), pa.int64()), pa.array(found[0][head][several]),
+         pa.array(found[1][head][several]), pa.array((np.repeat(count, count) > FREQUENT)[several])],
+        ["doc_id", "size", "block", "twin", "head", "head_size", "frequent"])
+    return rows, np.concatenate([blocks[:, ~many], found[:, place <= FREQUENT]], axis=1)
+
+
+def shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of BLOCKS from PACKED ones in order of ``part``: the documents, and
+    the blocks that several of them have.
+
+    Frequent blocks are passed on whenever many rows are held, so a block of
+    very many documents takes no more memory than one of a few."""
+    part, held, limit = None, [], 4 * PACK
+    for batch in batches:
+        plain = batch.filter(pc.is_null(batch.column("packed")))
+        none = pa.nulls(len(plain), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [*(plain.column(c) for c in ("doc_id", "size", "block", "twin")), none, none,
+             pa.nulls(len(plain), pa.bool_())],
+            ["doc_id", "size", "block", "twin", "head", "head_size", "frequent"])
+        for number, packed in zip(batch.column("part").to_pylist(), batch.column("packed")):
+            if not packed.is_valid:
+                continue
+            if number != part and held:
+                yield shared(np.concatenate(held, axis=1), 2)[0]
+                held, limit = [], 4 * PACK
+            part = number
+            held.append(unpack(packed.as_buffer()))
+            if sum(x.shape[1] for x in held) > limit:
+                rows, rest = shared(np.concatenate(held, axis=1), FREQUENT + 1)
+                held, limit = [rest], max(limit, 2 * rest.shape[1])
+                yield rows
+    if held:
+        yield shared(np.concatenate(held, axis=1), 2)[0]
 
 
 def in_band(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, fresh: np.ndarray,
@@ -234,27 +321,27 @@ def near_groups(docs: DataFrame) -> DataFrame:
     send_small_batches(spark)
     folder = new_work_folder(spark, "near")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    bucket = Window.partitionBy("block")
-    (docs.mapInArrow(block_rows, BLOCKS)
-     .withColumn("head", F.min(F.struct("doc_id", "size")).over(bucket))
-     .withColumn("last", F.max("doc_id").over(bucket)).withColumn("n", F.count("*").over(bucket))
-     .where("last != head.doc_id OR twin IS NOT NULL").write.parquet(f"{folder}/blocks"))
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (docs.mapInArrow(lambda batches: block_rows(batches, parts), PACKED)
+     .repartition("part").sortWithinPartitions("part")
+     .mapInArrow(shared_blocks, BLOCKS).write.parquet(f"{folder}/blocks"))
     blocks = spark.read.parquet(f"{folder}/blocks")
-    (blocks.where("twin IS NULL").drop("twin", "last")
-     .withColumn("frequent", F.count_if(F.col("n") > FREQUENT).over(Window.partitionBy("doc_id")))
-     .where((F.col("n") <= FREQUENT) | F.expr("16 * frequent > size")).drop("n", "frequent")
+    (blocks.where("twin IS NULL").drop("twin")
+     .withColumn("number", F.count_if("frequent").over(Window.partitionBy("doc_id")))
+     .where("NOT frequent OR 16 * number > size").drop("number", "frequent")
      .write.parquet(f"{folder}/buckets"))
     buckets = spark.read.parquet(f"{folder}/buckets")
     (docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
      .mapInArrow(bit_rows, "doc_id long, text string, bits binary").write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
 
-    whole = blocks.where("twin IS NOT NULL AND size > 0 AND last != head.doc_id")
-    first = whole.groupBy("block", "twin").agg(F.min("doc_id").alias("b"))
+    whole = blocks.where("twin IS NOT NULL AND size > 0 AND doc_id IS NOT NULL")
+    first = (whole.groupBy("block", "twin").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+             .where("b != last").drop("last"))
     equal = whole.select("block", "twin", F.col("doc_id").alias("a")).join(first, ["block", "twin"])
-    stars = (buckets.where("doc_id != head.doc_id")
-             .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"), "size",
-                     F.col("head.size").alias("other_size")).where(SIMILAR_SIZES).distinct())
+    stars = (buckets.where("doc_id != head")
+             .select(F.col("doc_id").alias("a"), F.col("head").alias("b"), "size",
+                     F.col("head_size").alias("other_size")).where(SIMILAR_SIZES).distinct())
     verified(stars, texts, f"{folder}/close").unionByName(equal.select("a", "b")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     grouped = connected_components(links)

@@ -55,6 +55,26 @@ def test_filter_holds_all_its_keys_and_few_others(n):
     assert exact.may_contain(keys[1::2], seed, width, cells).mean() <= 0.02 + 2 / n
 
 
+@pytest.mark.parametrize("pack", [3, 1 << 20])
+def test_blocks_of_several_documents_are_found_however_few_fit_in_memory(monkeypatch, pack):
+    monkeypatch.setattr(near, "PACK", pack)
+    random_ids = np.random.default_rng(5)
+    blocks = np.stack([random_ids.integers(0, 900, 4000), np.full(4000, 7), random_ids.integers(0, 3000, 4000)])
+    blocks[2, ::3] = 11
+    rows = [near.packed_rows(blocks[:, i:i + 100], 2) for i in range(0, 4000, 100)]
+    rows = pa.Table.from_batches(rows).sort_by("part").to_batches()
+    holders, got, linked = {}, {}, {}
+    for doc, _, name in blocks.T.tolist():
+        holders.setdefault(name, set()).add(doc)
+    for batch in near.shared_blocks(iter(rows)):
+        for row in batch.to_pylist():
+            got.setdefault(row["block"], set()).update((row["doc_id"], row["head"]))
+            linked.setdefault(row["block"], set()).add(row["head"])
+            assert row["frequent"] or len(holders[row["block"]]) <= near.FREQUENT + 4
+    assert got == {name: docs for name, docs in holders.items() if len(docs) > 1}
+    assert all(len(heads) == 1 for name, heads in linked.items() if name != 11)
+
+
 def test_near_copies_match_all_pairs(spark):
     base, pick = prose(3, 120).split(), random.Random(4)
     texts = list(ODD)
