@@ -21,7 +21,9 @@ and still shares a rare one with every similar document.
 
 Candidates are verified on the whole texts.  In each bucket of equal blocks
 all documents are first compared with one of them; only where that leaves
-several groups are members of different groups compared.
+several groups are members of different groups compared.  Of those, similar
+documents share one block more than a twelfth of the smaller size, but for
+frequent blocks left out; pairs that share fewer are dropped by counting.
 """
 
 from __future__ import annotations
@@ -294,7 +296,7 @@ def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
-    """The ``pairs`` (``a, b`` and their sizes) that are similar.  Sketches
+    """The ``pairs`` (``a, b`` and their ``total`` size) that are similar.  Sketches
     rule out most of the others before whole texts are moved."""
     def with_both(rows: DataFrame, column: str) -> DataFrame:
         part = texts.select("doc_id", column)
@@ -304,11 +306,11 @@ def verified(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     distance = F.arrow_udf(distances, "long")(F.col("left"), F.col("right"))
     common = F.arrow_udf(shared_shingles, "long")(F.col("left"), F.col("right"))
     (with_both(pairs, "bits").withColumn("distance", distance)
-     .where("7 * distance <= size + other_size").select("a", "b", "size", "other_size")
+     .where("7 * distance <= total").select("a", "b", "total")
      .write.parquet(folder))
     close = pairs.sparkSession.read.parquet(folder)
     return (with_both(close, "text").withColumn("common", common)
-            .where("100 * common >= 75 * (size + other_size - common)").select("a", "b"))
+            .where("100 * common >= 75 * (total - common)").select("a", "b"))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -328,7 +330,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
     blocks = spark.read.parquet(f"{folder}/blocks")
     (blocks.where("twin IS NULL").drop("twin")
      .withColumn("number", F.count_if("frequent").over(Window.partitionBy("doc_id")))
-     .where("NOT frequent OR 16 * number > size").drop("number", "frequent")
+     .withColumn("left_out", F.expr("IF(16 * number > size, 0, number)"))
+     .where("NOT frequent OR left_out = 0").drop("number", "frequent")
      .write.parquet(f"{folder}/buckets"))
     buckets = spark.read.parquet(f"{folder}/buckets")
     (docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -340,24 +343,25 @@ def near_groups(docs: DataFrame) -> DataFrame:
              .where("b != last").drop("last"))
     equal = whole.select("block", "twin", F.col("doc_id").alias("a")).join(first, ["block", "twin"])
     stars = (buckets.where("doc_id != head")
-             .select(F.col("doc_id").alias("a"), F.col("head").alias("b"), "size",
-                     F.col("head_size").alias("other_size")).where(SIMILAR_SIZES).distinct())
+             .withColumnRenamed("head_size", "other_size").where(SIMILAR_SIZES)
+             .select(F.col("doc_id").alias("a"), F.col("head").alias("b"),
+                     (F.col("size") + F.col("other_size")).alias("total")).distinct())
     verified(stars, texts, f"{folder}/close").unionByName(equal.select("a", "b")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     grouped = connected_components(links)
 
     labelled = (buckets.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .select("block", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
+                .select("block", "doc_id", "size", "left_out", F.coalesce("component", "doc_id").alias("component")))
     divided = (labelled.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low != high").select("block"))
     left = labelled.join(divided, "block")
     right = left.select("block", F.col("doc_id").alias("b"), F.col("size").alias("other_size"),
-                        F.col("component").alias("other"))
+                        F.col("left_out").alias("other_left_out"), F.col("component").alias("other"))
+    fewest = F.expr("1 + floor(least(size, other_size) / 12) - greatest(left_out, other_left_out)")
     rest = (left.withColumnRenamed("doc_id", "a").join(right, "block")
             .where("component < other").where(SIMILAR_SIZES)
-            .select("a", "b", "size", "other_size").distinct()
-            .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
-            .join(stars.select("a", "b"), ["a", "b"], "left_anti"))
+            .groupBy("a", "b", (F.col("size") + F.col("other_size")).alias("total"), fewest.alias("fewest"))
+            .count().where("count >= fewest").select("a", "b", "total"))
     verified(rest, texts, f"{folder}/more-close").write.parquet(f"{folder}/more")
     more = spark.read.parquet(f"{folder}/more")
     final = connected_components(links.unionByName(more)) if more.limit(1).count() else grouped
