@@ -43,10 +43,11 @@ from areastats.session import new_work_folder
 SHINGLE = 5
 # Texts of one slice; leaves 52 bits of a sorted key for the shingle.
 SLICE_TEXTS = 4096
-# One row for each document, where ``block`` and ``twin`` are two digests of
-# its whole set; other rows hold many blocks of many documents in ``packed``.
-PACKED = "part int, packed binary, doc_id long, size long, block long, twin long"
-BLOCKS = "doc_id long, size long, block long, twin long, head long, head_size long, frequent boolean"
+# One row for each document, with its whole parity sketch (``bits``), where
+# ``block`` and ``twin`` are two digests of its whole set; other rows hold many blocks of many documents in ``packed``.
+PACKED = "part int, packed binary, doc_id long, size long, block long, twin long, bits binary"
+BLOCKS = ("doc_id long, size long, block long, twin long, head long, head_size long, frequent boolean, "
+          "bits binary")
 # Blocks that a task collects before it packs them.
 PACK = 1 << 20
 # Blocks of more documents are frequent.
@@ -134,8 +135,9 @@ def packed_rows(blocks: np.ndarray, parts: int) -> pa.RecordBatch:
     first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
     packed = pa.array([pack(blocks[:, a:b]) for a, b in zip(first, np.append(first[1:], len(part)))], pa.binary())
     none = pa.nulls(len(first), pa.int64())
-    return pa.RecordBatch.from_arrays([pa.array(part[first]), packed, none, none, none, none],
-                                      ["part", "packed", "doc_id", "size", "block", "twin"])
+    return pa.RecordBatch.from_arrays([pa.array(part[first]), packed, none, none, none, none,
+                                       pa.nulls(len(first), pa.binary())],
+                                      ["part", "packed", "doc_id", "size", "block", "twin", "bits"])
 
 
 def block_rows(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -166,8 +168,8 @@ def block_rows(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Rec
             plain = pa.array(np.arange(at, at + len(sizes)) % parts, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [plain, pa.nulls(len(sizes), pa.binary()), ids, pa.array(sizes),
-                 *(pa.array(x.view(np.int64)) for x in digests)],
-                ["part", "packed", "doc_id", "size", "block", "twin"])
+                 *(pa.array(x.view(np.int64)) for x in digests), parity_bits(shingles, bounds)],
+                ["part", "packed", "doc_id", "size", "block", "twin", "bits"])
             known = np.asarray(ids.fill_null(0))
             for up in (False, True):
                 document, name = in_band(shingles, owner, sizes, fresh, up)
@@ -200,8 +202,9 @@ def shared(blocks: np.ndarray, at_least: int) -> tuple[pa.RecordBatch, np.ndarra
     ids, sizes, names = found[:, several]
     rows = pa.RecordBatch.from_arrays(
         [*map(pa.array, (ids, sizes, names)), pa.nulls(len(ids), pa.int64()), pa.array(found[0][head][several]),
-         pa.array(found[1][head][several]), pa.array((np.repeat(count, count) > FREQUENT)[several])],
-        ["doc_id", "size", "block", "twin", "head", "head_size", "frequent"])
+         pa.array(found[1][head][several]), pa.array((np.repeat(count, count) > FREQUENT)[several]),
+         pa.nulls(len(ids), pa.binary())],
+        ["doc_id", "size", "block", "twin", "head", "head_size", "frequent", "bits"])
     return rows, np.concatenate([blocks[:, ~many], found[:, place <= FREQUENT]], axis=1)
 
 
@@ -217,8 +220,8 @@ def shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         none = pa.nulls(len(plain), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [*(plain.column(c) for c in ("doc_id", "size", "block", "twin")), none, none,
-             pa.nulls(len(plain), pa.bool_())],
-            ["doc_id", "size", "block", "twin", "head", "head_size", "frequent"])
+             pa.nulls(len(plain), pa.bool_()), plain.column("bits")],
+            ["doc_id", "size", "block", "twin", "head", "head_size", "frequent", "bits"])
         for number, packed in zip(batch.column("part").to_pylist(), batch.column("packed")):
             if not packed.is_valid:
                 continue
@@ -250,17 +253,6 @@ def in_band(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, fresh: n
     return np.flatnonzero(wanted)[document], name
 
 
-def bit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts with their whole parity sketches."""
-    for batch in batches:
-        at = 0
-        for part in short_slices(batch.column("text")):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(at, len(part)), part, parity_bits(*shingle_sets(part))],
-                ["doc_id", "text", "bits"])
-            at += len(part)
-
-
 def parity_bits(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Whole parity sketches, of two to four bits a shingle."""
     sizes = np.diff(bounds)
@@ -295,21 +287,20 @@ def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out), pa.int64())
 
 
-def verified(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The ``pairs`` (``a, b`` and their ``total`` size) that are similar.  Sketches
     rule out most of the others before whole texts are moved."""
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
-        part = texts.select("doc_id", column)
+    def with_both(rows: DataFrame, part: DataFrame, column: str) -> DataFrame:
         return (rows.join(part.withColumnsRenamed({"doc_id": "a", column: "left"}), "a")
                 .join(part.withColumnsRenamed({"doc_id": "b", column: "right"}), "b"))
 
     distance = F.arrow_udf(distances, "long")(F.col("left"), F.col("right"))
     common = F.arrow_udf(shared_shingles, "long")(F.col("left"), F.col("right"))
-    (with_both(pairs, "bits").withColumn("distance", distance)
+    (with_both(pairs, sketches, "bits").withColumn("distance", distance)
      .where("7 * distance <= total").select("a", "b", "total")
      .write.parquet(folder))
     close = pairs.sparkSession.read.parquet(folder)
-    return (with_both(close, "text").withColumn("common", common)
+    return (with_both(close, docs, "text").withColumn("common", common)
             .where("100 * common >= 75 * (total - common)").select("a", "b"))
 
 
@@ -328,15 +319,13 @@ def near_groups(docs: DataFrame) -> DataFrame:
      .repartition("part").sortWithinPartitions("part")
      .mapInArrow(shared_blocks, BLOCKS).write.parquet(f"{folder}/blocks"))
     blocks = spark.read.parquet(f"{folder}/blocks")
-    (blocks.where("twin IS NULL").drop("twin")
+    (blocks.where("twin IS NULL").drop("twin", "bits")
      .withColumn("number", F.count_if("frequent").over(Window.partitionBy("doc_id")))
      .withColumn("left_out", F.expr("IF(16 * number > size, 0, number)"))
      .where("NOT frequent OR left_out = 0").drop("number", "frequent")
      .write.parquet(f"{folder}/buckets"))
     buckets = spark.read.parquet(f"{folder}/buckets")
-    (docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
-     .mapInArrow(bit_rows, "doc_id long, text string, bits binary").write.parquet(f"{folder}/texts"))
-    texts = spark.read.parquet(f"{folder}/texts")
+    sketches = blocks.where("twin IS NOT NULL").select("doc_id", "bits")
 
     whole = blocks.where("twin IS NOT NULL AND size > 0 AND doc_id IS NOT NULL")
     first = (whole.groupBy("block", "twin").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
@@ -346,7 +335,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
              .withColumnRenamed("head_size", "other_size").where(SIMILAR_SIZES)
              .select(F.col("doc_id").alias("a"), F.col("head").alias("b"),
                      (F.col("size") + F.col("other_size")).alias("total")).distinct())
-    verified(stars, texts, f"{folder}/close").unionByName(equal.select("a", "b")).write.parquet(f"{folder}/links")
+    verified(stars, sketches, docs, f"{folder}/close").unionByName(equal.select("a", "b")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     grouped = connected_components(links)
 
@@ -362,7 +351,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
             .where("component < other").where(SIMILAR_SIZES)
             .groupBy("a", "b", (F.col("size") + F.col("other_size")).alias("total"), fewest.alias("fewest"))
             .count().where("count >= fewest").select("a", "b", "total"))
-    verified(rest, texts, f"{folder}/more-close").write.parquet(f"{folder}/more")
+    verified(rest, sketches, docs, f"{folder}/more-close").write.parquet(f"{folder}/more")
     more = spark.read.parquet(f"{folder}/more")
     final = connected_components(links.unionByName(more)) if more.limit(1).count() else grouped
     return (blocks.where("twin IS NOT NULL").select("doc_id", F.col("size").alias("n_shingles"))
