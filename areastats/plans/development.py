@@ -108,14 +108,14 @@ def county_index_rank(spark: SparkSession, root: str) -> DataFrame:
     are not ranked."""
     index = index_for_levels(spark, root, ["county", "state"]).select(
         "fips", "geo_level", "county", "ahdi")
-    state_code = F.substring("fips", 1, 2)
-    states = index.where(F.col("geo_level") == "state").select(
-        state_code.alias("state_code"), F.col("ahdi").alias("state_ahdi"))
-    counties = index.where((F.col("geo_level") == "county") & F.col("ahdi").isNotNull())
-    order = Window.partitionBy("state_code").orderBy(F.desc("ahdi"), F.asc("fips"))
-    ranked = (counties.withColumn("state_code", state_code)
-              .withColumn("rank", F.row_number().over(order)))
-    return (ranked.join(states, "state_code", "left")
+    state = Window.partitionBy("state_code")
+    is_state = F.col("geo_level") == "state"
+    ranked = F.col("ahdi").isNotNull() & ~is_state
+    # counties with an index come first, so their row numbers are their ranks
+    order = state.orderBy(F.desc(ranked), F.desc("ahdi"), F.asc("fips"))
+    return (index.withColumn("state_code", F.substring("fips", 1, 2))
+            .withColumn("state_ahdi", F.max(F.when(is_state, F.col("ahdi"))).over(state))
+            .withColumn("rank", F.row_number().over(order)).where(ranked)
             .select("state_code", "fips", "county", "ahdi", "rank", "state_ahdi",
                     (F.col("ahdi") > F.col("state_ahdi")).alias("above_state")))
 
@@ -123,13 +123,13 @@ def county_index_rank(spark: SparkSession, root: str) -> DataFrame:
 def tract_index_vs_county(spark: SparkSession, root: str) -> DataFrame:
     """Each tract's development index beside its county's index and the gap.
 
-    County rows are one per county, so the join is broadcast when their size
-    allows and the tract side is never shuffled for it.
+    Both levels are computed in one scan; a county's index reaches its tracts
+    through a window, whose groups hold one row per tract of a county.
     """
-    tracts = index_for_levels(spark, root, ["tract"]).select(
-        F.col("fips").alias("geoid"), F.substring("fips", 1, 5).alias("county_geoid"), "ahdi")
-    counties = index_for_levels(spark, root, ["county"]).select(
-        F.col("fips").alias("county_geoid"), F.col("ahdi").alias("county_ahdi"))
-    return (tracts.join(counties, "county_geoid", "left")
+    index = index_for_levels(spark, root, ["tract", "county"]).select(
+        F.col("fips").alias("geoid"), "geo_level", F.substring("fips", 1, 5).alias("county_geoid"), "ahdi")
+    of_county = F.max(F.when(F.col("geo_level") == "county", F.col("ahdi")))
+    return (index.withColumn("county_ahdi", of_county.over(Window.partitionBy("county_geoid")))
+            .where(F.col("geo_level") == "tract")
             .select("geoid", "county_geoid", "ahdi", "county_ahdi",
                     (F.col("ahdi") - F.col("county_ahdi")).alias("gap")))
