@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, so a question asked again
 with other values has the same template.  Windows of template words are hash
 joined with those of the benchmark; each pair found is then compared as a
-whole.  The values in its placeholders must correspond one to one: a document
+whole, one occurrence at a time.  The values in its placeholders must
+correspond one to one: a document
 that only has the sentence pattern in common, with values that do not follow
 the item's, is left alone.
 """
@@ -64,17 +65,54 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
             .select("item_id", "forms", "own", windows("forms", 1).alias("grams")))
 
 
-def slot_pairs() -> Column:
-    """Values that the document and the item have in the same placeholder of
-    the same window; a window that occurs again counts where it begins first."""
-    def part(array: str, places: str) -> str:
-        return f"slice({array}, cast(array_position({places}, g) AS int), {WINDOW})"
-
-    return F.expr(f"""flatten(transform(shared, g -> filter(
-        zip_with(zip_with({part('own', 'grams')}, {part('item_own', 'item_grams')},
-                          (d, i) -> named_struct('d', lower(d), 'i', lower(i))),
-                 {part('item_forms', 'item_grams')}, (p, t) -> named_struct('t', t, 'd', p.d, 'i', p.i)),
-        p -> p.t LIKE '#%')))""")
+def pieces_of(hits: str, begins: str) -> str:
+    """The array ``hits`` cut before each element ``p.h`` for which ``begins``
+    holds; ``p.b`` is the element before it."""
+    cuts = f"""filter(sequence(1, size({hits})), k -> k = 1 OR exists(array(struct(
+        element_at({hits}, k) AS h, element_at({hits}, greatest(k - 1, 1)) AS b)), p -> {begins}))"""
+    return f"""transform(array(struct({cuts} AS cuts)), c -> zip_with(c.cuts,
+        concat(slice(c.cuts, 2, size({hits})), array(size({hits}) + 1)),
+        (x, y) -> slice({hits}, x, y - x)))[0]"""
+
+
+def with_readings(compared: DataFrame) -> DataFrame:
+    """Add ``readings``: ways to lay the item over the document, each an array
+    of places ``i`` in the document and ``j`` in the item with equal windows.
+
+    A reading is a stretch without insertions (equal ``i - j``), one that goes
+    forward in the item, as copies with inserted words do, or the first place
+    of every window.  So a like sentence elsewhere in the document does not
+    mix its values with those of a copy."""
+    return (compared
+            .withColumn("hits", F.expr("""filter(
+                transform(grams, (g, i) -> struct(i + 1 AS i, cast(array_position(item_grams, g) AS int) AS j)),
+                h -> h.j > 0)"""))
+            .withColumn("aligned", F.expr("""transform(
+                array_sort(transform(hits, h -> struct(h.i - h.j AS shift, h.i AS i, h.j AS j))),
+                h -> struct(h.i AS i, h.j AS j))"""))
+            .withColumn("firsts", F.expr("""transform(shared, g -> struct(
+                cast(array_position(grams, g) AS int) AS i, cast(array_position(item_grams, g) AS int) AS j))"""))
+            .withColumn("readings", F.expr(f"""concat(array(firsts),
+                {pieces_of('aligned', 'p.h.i - p.h.j != p.b.i - p.b.j')},
+                {pieces_of('hits', 'p.h.j <= p.b.j')})""")))
+
+
+def matches() -> Column:
+    """``overlap`` and ``consistent`` of each reading that holds enough of the
+    item."""
+    slots = f"""array_distinct(flatten(transform(r, h -> filter(
+        transform(sequence(0, least({WINDOW}, size(item_forms)) - 1), k -> struct(
+            item_forms[h.j - 1 + k] AS t, lower(own[h.i - 1 + k]) AS d, lower(item_own[h.j - 1 + k]) AS i)),
+        p -> p.t LIKE '#%'))))"""
+    one_to_one = """IF(size(s) = 0, 1D,
+        least(size(array_distinct(transform(s, p -> struct(p.t, p.d)))),
+              size(array_distinct(transform(s, p -> struct(p.t, p.i))))) / size(s))"""
+    return F.expr(f"""transform(
+        filter(transform(readings, r -> struct(
+                   size(array_distinct(transform(r, h -> h.j))) / size(array_distinct(item_grams)) AS overlap, r AS r)),
+               m -> m.overlap >= {LEAK_FROM}),
+        m -> struct(m.overlap AS overlap,
+                    transform(transform(array(m.r), r -> {slots}), s -> {one_to_one})[0] AS consistent))""")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -103,13 +141,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .join(pairs, "doc_id").join(known, "item_id")
                 .withColumn("shared", F.array_intersect("item_grams", "grams"))
                 .withColumn("overlap", F.size("shared") / F.size(F.array_distinct("item_grams")))
-                .where(F.col("overlap") >= LEAK_FROM)
-                .withColumn("slots", F.array_distinct(slot_pairs())))
-    one_to_one = F.expr("""IF(size(slots) = 0, 1D,
-        least(size(array_distinct(transform(slots, s -> struct(s.t, s.d)))),
-              size(array_distinct(transform(slots, s -> struct(s.t, s.i)))))
-        / size(array_distinct(transform(slots, s -> struct(s.t, s.d, s.i)))))""")
-    return (compared.select("doc_id", "item_id", "overlap", one_to_one.alias("consistent"))
+                .where(F.col("overlap") >= LEAK_FROM).drop("overlap"))
+    return (with_readings(compared).select("doc_id", "item_id", F.explode(matches()).alias("match"))
+            .select("doc_id", "item_id", "match.*")
             .where(F.col("consistent") >= CONSISTENT_FROM)
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"),
                                               F.max("consistent").alias("consistent")))

@@ -147,6 +147,20 @@ def test_leaks_follow_templates_and_consistent_values(spark):
     assert leakage.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def leaking(spark, texts, *items):
+    """Pairs of document and item numbers."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in leakage.find_leaks(documents(spark, texts), benchmark).collect()}
+
+
+def test_leaks_beside_like_sentences(spark):
+    item = "In June the farmer Olaf sold 12 geese to the baker for 40 coins."
+    like = "In June the farmer Ivan sold 15 geese last week."
+    texts = [item, f"{like} {item}", f"{item} {like}", like,
+             f"{like} {item.replace('to the', 'quickly to the')}"]
+    assert leaking(spark, texts, item) == {(0, 0), (1, 0), (2, 0), (4, 0)}
+
+
 def test_languages_of_mixed_text():
     english, german = "the house and the water with this that", "das haus und der schnee nicht schön für"
     russian = "это дом и вода"
