@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from areastats.session import new_work_folder
 
-# Words of a window, and how far apart the windows of a document begin: any
-# run of WINDOW + STEP - 1 shared words holds a window that is looked up.
-WINDOW, STEP = 5, 4
+# Words of a window.
+WINDOW = 5
 # Share of an item's windows that a document must hold.
 LEAK_FROM = 0.5
 # Share of matching placeholders whose values must correspond.
@@ -51,18 +50,26 @@ def with_template(rows: DataFrame) -> DataFrame:
             .drop("tokens", "before"))
 
 
-def windows(forms: str, step: int) -> Column:
-    """Hashes of the windows that begin at every ``step``-th word; fewer words
-    than a window make one."""
-    return F.expr(f"""transform(sequence(1, greatest(size({forms}) - {WINDOW - 1}, 1), {step}),
+def windows(forms: str) -> Column:
+    """Hashes of the windows that begin at every word; fewer words than a
+    window make one."""
+    return F.expr(f"""transform(sequence(1, greatest(size({forms}) - {WINDOW - 1}, 1)),
                                 i -> xxhash64(slice({forms}, i, {WINDOW})))""")
 
 
+def short_runs(lengths: list[int]) -> Column:
+    """Hashes of all runs of so many literal words, for items that are shorter
+    than a window: their template alone would fit too much."""
+    runs = [f"""IF(size(own) < {n}, array(), transform(sequence(1, size(own) - {n - 1}),
+                   i -> xxhash64('literal', transform(slice(own, i, {n}), v -> lower(v)))))""" for n in lengths]
+    return F.expr(f"concat({', '.join(['cast(array() AS array<bigint>)', *runs])})")
+
+
 def item_windows(benchmark: DataFrame) -> DataFrame:
     """``item_id``, ``forms``, ``own`` words and ``grams`` (hashes of all
     windows) of the items that have any word."""
     return (with_template(benchmark.select("item_id", "text")).where(F.size("forms") > 0)
-            .select("item_id", "forms", "own", windows("forms", 1).alias("grams")))
+            .select("item_id", "forms", "own", windows("forms").alias("grams")))
 
 
 def pieces_of(hits: str, begins: str) -> str:
@@ -126,18 +133,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     folder = new_work_folder(spark, "leaks")
     item_windows(benchmark).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
-    grams = items.select("item_id", F.explode("grams").alias("gram")).distinct()
+    short = items.where(F.size("own") < WINDOW)
+    lengths = sorted(r.n for r in short.select(F.size("own").alias("n")).distinct().collect())
+    grams = (items.select("item_id", F.explode("grams").alias("gram"),
+                          F.size(F.array_distinct("grams")).alias("n"), F.lit(False).alias("literal")).distinct()
+             .union(short.select("item_id", F.expr("xxhash64('literal', transform(own, v -> lower(v)))"),
+                                 F.lit(1), F.lit(True))))
     few = grams.count() <= BROADCAST_WINDOWS
     texts = docs.select("doc_id", "text").where(F.length("text") > 0)
     asked = (with_template(texts)
-             .select("doc_id", F.explode(windows("forms", STEP)).alias("gram")))
-    (asked.join(F.broadcast(grams) if few else grams, "gram").select("doc_id", "item_id").distinct()
+             .select("doc_id", F.explode(F.concat(windows("forms"), short_runs(lengths))).alias("gram")))
+    (asked.join(F.broadcast(grams) if few else grams, "gram").distinct()
+     .groupBy("doc_id", "item_id", "literal").agg(F.count("*").alias("shared"), F.min("n").alias("n"))
+     .where(F.col("shared") / F.col("n") >= LEAK_FROM).select("doc_id", "item_id", "literal")
      .write.parquet(f"{folder}/pairs"))
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    found = spark.read.parquet(f"{folder}/pairs")
+    pairs = found.where(~F.col("literal")).drop("literal")
     known = items.select("item_id", F.col("forms").alias("item_forms"),
                          F.col("own").alias("item_own"), F.col("grams").alias("item_grams"))
     compared = (with_template(texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"))
-                .select("doc_id", "own", windows("forms", 1).alias("grams"))
+                .select("doc_id", "own", windows("forms").alias("grams"))
                 .join(pairs, "doc_id").join(known, "item_id")
                 .withColumn("shared", F.array_intersect("item_grams", "grams"))
                 .withColumn("overlap", F.size("shared") / F.size(F.array_distinct("item_grams")))
@@ -145,6 +160,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (with_readings(compared).select("doc_id", "item_id", F.explode(matches()).alias("match"))
             .select("doc_id", "item_id", "match.*")
             .where(F.col("consistent") >= CONSISTENT_FROM)
+            .union(found.where("literal").select("doc_id", "item_id", F.lit(1.0), F.lit(1.0)))
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"),
                                               F.max("consistent").alias("consistent")))
 

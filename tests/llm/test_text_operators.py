@@ -161,6 +161,16 @@ def test_leaks_beside_like_sentences(spark):
     assert leaking(spark, texts, item) == {(0, 0), (1, 0), (2, 0), (4, 0)}
 
 
+def test_leaks_at_every_place_and_of_every_length(spark):
+    words = "where do seven grey cats sleep when rain falls over these old roofs at night".split()
+    items = [" ".join(words[:n]) for n in (1, 2, 3, 4, 5, 6, 7)]
+    changed = " ".join([*words[:7], "snow", *words[8:]])
+    texts = [f"{'so ' * i}{text} then" for text in (items[-1], changed) for i in range(5)] + ["Where, DO they"]
+    found = leaking(spark, texts, *items, " ".join(words))
+    assert found == {(d, i) for d in range(10) for i in range(7)} | {(d, 7) for d in range(5, 10)} | {(10, 0), (10, 1)}
+    assert leaking(spark, ["We bought 3 plums", "Then we bought 3 plums"], "We bought 8 plums") == {(0, 0)}
+
+
 def test_languages_of_mixed_text():
     english, german = "the house and the water with this that", "das haus und der schnee nicht schön für"
     russian = "это дом и вода"
