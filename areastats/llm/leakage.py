@@ -30,12 +30,25 @@ UNITS = ("km", "m", "cm", "mm", "miles", "feet", "inches", "kg", "g", "mg", "pou
          "weeks", "months", "years", "dollars", "cents", "euros", "percent", "degrees")
 
 
-def with_template(rows: DataFrame) -> DataFrame:
+def benchmark_words(benchmark: DataFrame) -> tuple[str, str]:
+    """SQL lists of the words that the benchmark writes in lower case
+    somewhere, and of those it only writes with a capital: its names."""
+    words = (benchmark.select(F.explode(F.expr(r"regexp_extract_all(coalesce(text, ''), '\\p{L}+', 0)")).alias("word"))
+             .groupBy(F.lower("word").alias("low")).agg(F.max(F.col("word") == F.lower("word")).alias("ordinary"))
+             .collect())
+    return tuple(", ".join(["''", *(f"'{w.low}'" for w in words if w.ordinary == ordinary)])
+                 for ordinary in (True, False))
+
+
+def with_template(rows: DataFrame, words: tuple[str, str]) -> DataFrame:
     """Add to rows with ``text`` the template form of each word, ``forms``,
     and the words themselves, ``own``.
 
-    A number is ``#n``; a unit after a number ``#u``; a capitalised word that
-    does not begin a sentence ``#a``; any other word is lower-cased."""
+    A number is ``#n``; a unit after a number ``#u``; a name ``#a``; any other
+    word is lower-cased.  Names are the benchmark's own in any case, capitalised
+    words that it never writes in lower case, and capitalised words directly
+    after a lower-case one.  ``words`` is from :func:`benchmark_words`."""
+    ordinary, names = words
     units = ", ".join(f"'{u}'" for u in UNITS)
     return (rows.withColumn("tokens", F.expr(f"regexp_extract_all(coalesce(text, ''), '{TOKEN}', 0)"))
             .withColumn("before", F.expr("slice(concat(array('.'), tokens), 1, size(tokens))"))
@@ -44,7 +57,9 @@ def with_template(rows: DataFrame) -> DataFrame:
                     WHEN v < ':' THEN IF(v IN ('.', '!'), '', '#n')
                     WHEN v = '?' THEN ''
                     WHEN b < ':' AND b NOT IN ('.', '!') AND lower(v) IN ({units}) THEN '#u'
-                    WHEN v < 'a' AND b >= 'a' AND substr(v, 2) = lower(substr(v, 2)) THEN '#a'
+                    WHEN v != lower(v) AND b >= 'a' AND substr(v, 2) = lower(substr(v, 2)) THEN '#a'
+                    WHEN lower(v) IN ({ordinary}) THEN lower(v)
+                    WHEN v != lower(v) OR lower(v) IN ({names}) THEN '#a'
                     ELSE lower(v) END), t -> t != '')"""))
             .withColumn("own", F.expr("filter(tokens, v -> v NOT IN ('.', '!', '?'))"))
             .drop("tokens", "before"))
@@ -65,10 +80,10 @@ def short_runs(lengths: list[int]) -> Column:
     return F.expr(f"concat({', '.join(['cast(array() AS array<bigint>)', *runs])})")
 
 
-def item_windows(benchmark: DataFrame) -> DataFrame:
+def item_windows(benchmark: DataFrame, words: tuple[str, str]) -> DataFrame:
     """``item_id``, ``forms``, ``own`` words and ``grams`` (hashes of all
     windows) of the items that have any word."""
-    return (with_template(benchmark.select("item_id", "text")).where(F.size("forms") > 0)
+    return (with_template(benchmark.select("item_id", "text"), words).where(F.size("forms") > 0)
             .select("item_id", "forms", "own", windows("forms").alias("grams")))
 
 
@@ -131,7 +146,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document; without a benchmark or documents the result is empty."""
     spark = docs.sparkSession
     folder = new_work_folder(spark, "leaks")
-    item_windows(benchmark).write.parquet(f"{folder}/items")
+    words = benchmark_words(benchmark)
+    item_windows(benchmark, words).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
     short = items.where(F.size("own") < WINDOW)
     lengths = sorted(r.n for r in short.select(F.size("own").alias("n")).distinct().collect())
@@ -141,7 +157,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                  F.lit(1), F.lit(True))))
     few = grams.count() <= BROADCAST_WINDOWS
     texts = docs.select("doc_id", "text").where(F.length("text") > 0)
-    asked = (with_template(texts)
+    asked = (with_template(texts, words)
              .select("doc_id", F.explode(F.concat(windows("forms"), short_runs(lengths))).alias("gram")))
     (asked.join(F.broadcast(grams) if few else grams, "gram").distinct()
      .groupBy("doc_id", "item_id", "literal").agg(F.count("*").alias("shared"), F.min("n").alias("n"))
@@ -151,7 +167,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = found.where(~F.col("literal")).drop("literal")
     known = items.select("item_id", F.col("forms").alias("item_forms"),
                          F.col("own").alias("item_own"), F.col("grams").alias("item_grams"))
-    compared = (with_template(texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    compared = (with_template(texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"), words)
                 .select("doc_id", "own", windows("forms").alias("grams"))
                 .join(pairs, "doc_id").join(known, "item_id")
                 .withColumn("shared", F.array_intersect("item_grams", "grams"))

@@ -171,6 +171,16 @@ def test_leaks_at_every_place_and_of_every_length(spark):
     assert leaking(spark, ["We bought 3 plums", "Then we bought 3 plums"], "We bought 8 plums") == {(0, 0)}
 
 
+def test_leaks_with_other_names_anywhere(spark):
+    item = ("Tom has 5 red marbles in a bag. Tom gives 2 marbles to his friend. Tom then buys 7 marbles. "
+            "How many marbles are left?")
+    numbers = item.replace("5", "6").replace("2", "3").replace("7", "9")
+    texts = [numbers.replace("Tom", name) for name in ("Tom", "Ben", "Émile")] + [item.lower(), item.upper()]
+    assert leaking(spark, texts, item) == {(i, 0) for i in range(5)}
+    assert leaking(spark, ["Rosa bought 3 plums", "Then Rosa bought 3 plums"], "Olga bought 8 plums") == {(0, 0)}
+    assert leaking(spark, ["we saw Ivo Ödman and Åsa Lund there"], "we saw Ida Berg and Élan Moor there") == {(0, 0)}
+
+
 def test_languages_of_mixed_text():
     english, german = "the house and the water with this that", "das haus und der schnee nicht schön für"
     russian = "это дом и вода"
