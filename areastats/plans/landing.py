@@ -35,8 +35,8 @@ def land_estimates(spark: SparkSession, root: str, output: str | None = None) ->
 
 def merge_estimate_fetches(spark: SparkSession, root: str, output: str | None = None,
                            since: dt.datetime | None = None) -> DataFrame:
-    """Merge the fetches into a landed table, each of them read once, and
-    return the final table.
+    """Merge the fetches into a landed table, the earlier half of their time
+    first and then the later one, and return the final table.
 
     The merge changes nothing when it is repeated, so no fetch is ever skipped
     for having been seen.  ``since`` limits the scan to fetches from that time
@@ -47,7 +47,13 @@ def merge_estimate_fetches(spark: SparkSession, root: str, output: str | None =
     if since is not None:
         raw = raw.where(F.col("fetched_at") >= F.lit(since))
     target = output or new_work_folder(spark, "landed-estimates")
-    merge_batch(spark, raw, target)
+    first, last = raw.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
+    if first == last:
+        merge_batch(spark, raw, target)
+    else:
+        later = F.col("fetched_at") >= F.timestamp_micros(F.lit(first + (last - first + 1) // 2))
+        merge_batch(spark, raw.where(~later | F.col("fetched_at").isNull()), target)
+        merge_batch(spark, raw.where(later), target)
     return spark.read.schema(ESTIMATES).parquet(target).select(*CELL_COLUMNS)
 
 

@@ -89,6 +89,20 @@ def test_merge_any_split_equals_land(spark):
         assert rows_of(spark.read.schema(schemas.ESTIMATES).parquet(target)) == expected
 
 
+def test_merge_job_meets_landed_rows(spark, root_tiny, monkeypatch):
+    landed_before = []
+
+    def merge_and_note(session, fetches, target):
+        landed_before.append(merge.read_if_exists(session, target) is not None)
+        merge_batch(session, fetches, target)
+
+    monkeypatch.setattr(landing, "merge_batch", merge_and_note)
+    merged = landing.merge_estimate_fetches(spark, root_tiny)
+    landed = landing.land_estimates(spark, root_tiny)
+    assert landed_before == [False, True]
+    assert merged.count() == landed.count() and merged.exceptAll(landed).count() == 0
+
+
 def test_second_merge_takes_new_fetches_of_an_old_time(spark):
     raw = made_up_fetches(spark)
     target = tempfile.mkdtemp(prefix="merge-again-") + "/t"
