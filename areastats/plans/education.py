@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.functions.aggregates import pick, skip_null_sum, strict_sum
+from areastats.functions.aggregates import has_rows, pick, skip_null_sum, strict_sum
 from areastats.functions.labels import group_in_concept, path_segment
 from areastats.functions.uncertainty import moe_of_proportion, moe_of_sum
 from areastats.functions.values import percent, round_half_even
 from areastats.operators.cells import current_cells, labelled_current_cells
 from areastats.operators.geography import REGIONAL_LEVELS, five_digit_fips
+from areastats.operators.reshape import unpivot_long
 from areastats.sources import tables
 
 ENROLL_TABLE = "S1401"
@@ -154,6 +155,8 @@ def bachelors_share_with_moe(spark: SparkSession, root: str) -> DataFrame:
 
 RACE_EDUCATION_TABLES = tuple(f"C15002{s}" for s in "ABCDEFGHI")
 ALL = "All"
+DEGREES = ("Less than high school diploma", "High school graduate",
+           "Some college or associate's degree", "Bachelor's degree or higher")
 
 
 def education_labels() -> dict[str, Column]:
@@ -169,38 +172,34 @@ def education_shares(cells: DataFrame) -> DataFrame:
     """Attainment percents by race and sex with 'All' margins.
 
     Cells are labelled C15002A-I cells carrying the columns of
-    :func:`education_labels`.  One grouping-sets aggregation over leaves and
-    totals yields, for each of the four groupings, numerator rows (a degree)
-    and a denominator row (no degree: the sex subtotal(s), or the root(s) for
-    the sex margin).  A window over (geography, race, sex, grouping) - at
-    most five rows - puts the denominator beside its numerators, so the
-    fetches are scanned once and every aggregate is partial before its
-    shuffle.
+    :func:`education_labels`.  One grouping-sets aggregation gives each race
+    and sex, and their margins, the sums of the four degrees beside the
+    denominator (the sex subtotals, or the roots for both sexes), so every
+    group has four rows however many of its cells are there.
+
+    A missing value counts as 0 but for one race over both sexes, where it
+    leaves the percent unknown; so does a missing denominator or a degree
+    without any cell.
     """
     depth = F.col("depth")
-    leaf, root, sub = depth == 4, depth == 2, depth == 3
-    agg = (cells.groupingSets(
-        [["geoid", "race", "sex", "degree"], ["geoid", "race", "degree"],
-         ["geoid", "sex", "degree"], ["geoid", "degree"]],
-        "geoid", "race", "sex", "degree")
-        .agg(F.grouping("race").alias("race_margin"), F.grouping("sex").alias("sex_margin"),
-             strict_sum("estimate", leaf).alias("leaf_strict"),
-             skip_null_sum("estimate", leaf).alias("leaf_skip"),
-             strict_sum("estimate", root).alias("root_total"),
-             strict_sum("estimate", sub).alias("sub_total")))
-    race_out = F.when(F.col("race_margin") == 1, F.lit(ALL)).otherwise(F.col("race"))
-    sex_out = F.when(F.col("sex_margin") == 1, F.lit(ALL)).otherwise(F.col("sex"))
-    numerator = F.when(F.col("race_margin") == 1, F.col("leaf_skip")).otherwise(F.col("leaf_strict"))
-    denominator = F.when(F.col("sex_margin") == 1, F.col("root_total")).otherwise(F.col("sub_total"))
-    group = Window.partitionBy("geoid", "race_out", "sex_out", "race_margin", "sex_margin")
-    labelled = agg.select("geoid", "degree", "race_margin", "sex_margin",
-                          race_out.alias("race_out"), sex_out.alias("sex_out"),
-                          numerator.alias("numerator"), denominator.alias("own_denominator"))
-    spread = F.max(F.when(F.col("degree").isNull(), F.col("own_denominator"))).over(group)
-    return (labelled.withColumn("denominator", spread)
-            .where(F.col("degree").isNotNull())
-            .select("geoid", F.col("race_out").alias("race"), F.col("sex_out").alias("sex"),
-                    "degree", percent("numerator", "denominator").alias("percent")))
+    leaf, race_known = depth == 4, F.grouping("race") == 0
+    sex_margin = F.grouping("sex") == 1
+    sums = {}
+    for degree in DEGREES:
+        cell = leaf & (F.col("degree") == degree)
+        skipping = F.when(has_rows(cell), skip_null_sum("estimate", cell))
+        sums[degree] = F.when(race_known & sex_margin, strict_sum("estimate", cell)).otherwise(skipping)
+    total = F.when(sex_margin, strict_sum("estimate", depth == 2)).otherwise(strict_sum("estimate", depth == 3))
+    groups = (cells.groupingSets([["geoid", "race", "sex"], ["geoid", "race"], ["geoid", "sex"], ["geoid"]],
+                                 "geoid", "race", "sex")
+              .agg(F.when(race_known, F.col("race")).otherwise(ALL).alias("race_name"),
+                   F.when(sex_margin, ALL).otherwise(F.col("sex")).alias("sex_name"),
+                   has_rows(leaf).alias("has_leaves"), total.alias("total"),
+                   *[value.alias(degree) for degree, value in sums.items()])
+              .where("has_leaves")
+              .select("geoid", F.col("race_name").alias("race"), F.col("sex_name").alias("sex"), "total", *DEGREES))
+    return (unpivot_long(groups, ["geoid", "race", "sex", "total"], {d: d for d in DEGREES}, "degree", "n")
+            .select("geoid", "race", "sex", "degree", percent("n", "total").alias("percent")))
 
 
 def education_by_race_sex(spark: SparkSession, root: str) -> DataFrame:

@@ -26,13 +26,18 @@ t AS (
            l.depth, c.estimate
     FROM cells c JOIN labels l ON c.variable = l.variable
 ), num AS (
-    SELECT geoid, race, sex, degree, CASE WHEN count(*) FILTER (WHERE TRUE) = count(estimate) FILTER (WHERE TRUE) AND count(*) FILTER (WHERE TRUE) > 0 THEN sum(estimate) FILTER (WHERE TRUE) END AS n FROM t WHERE depth = 4 GROUP BY geoid, race, sex, degree
+    SELECT geoid, race, sex, degree, coalesce(sum(estimate), 0) AS n FROM t WHERE depth = 4 GROUP BY geoid, race, sex, degree
     UNION ALL
-    SELECT geoid, race, 'All', degree, CASE WHEN count(*) FILTER (WHERE TRUE) = count(estimate) FILTER (WHERE TRUE) AND count(*) FILTER (WHERE TRUE) > 0 THEN sum(estimate) FILTER (WHERE TRUE) END FROM t WHERE depth = 4 GROUP BY geoid, race, degree
+    SELECT geoid, race, 'All', degree, CASE WHEN count(*) = count(estimate) THEN sum(estimate) END FROM t WHERE depth = 4 GROUP BY geoid, race, degree
     UNION ALL
     SELECT geoid, 'All', sex, degree, coalesce(sum(estimate), 0) FROM t WHERE depth = 4 GROUP BY geoid, sex, degree
     UNION ALL
     SELECT geoid, 'All', 'All', degree, coalesce(sum(estimate), 0) FROM t WHERE depth = 4 GROUP BY geoid, degree
+), degrees AS (
+    SELECT unnest(['Less than high school diploma', 'High school graduate',
+                   'Some college or associate''s degree', 'Bachelor''s degree or higher']) AS degree
+), groups AS (
+    SELECT g.*, d.degree FROM (SELECT DISTINCT geoid, race, sex FROM num) g CROSS JOIN degrees d
 ), den AS (
     SELECT geoid, race, sex, CASE WHEN count(*) FILTER (WHERE TRUE) = count(estimate) FILTER (WHERE TRUE) AND count(*) FILTER (WHERE TRUE) > 0 THEN sum(estimate) FILTER (WHERE TRUE) END AS d FROM t WHERE depth = 3 GROUP BY geoid, race, sex
     UNION ALL
@@ -42,5 +47,6 @@ t AS (
     UNION ALL
     SELECT geoid, 'All', 'All', CASE WHEN count(*) FILTER (WHERE TRUE) = count(estimate) FILTER (WHERE TRUE) AND count(*) FILTER (WHERE TRUE) > 0 THEN sum(estimate) FILTER (WHERE TRUE) END FROM t WHERE depth = 2 GROUP BY geoid
 )
-SELECT num.geoid, num.race, num.sex, num.degree, CASE WHEN den.d <> 0 THEN num.n / den.d * 100 END AS percent
-FROM num LEFT JOIN den ON num.geoid = den.geoid AND num.race = den.race AND num.sex = den.sex
+SELECT g.geoid, g.race, g.sex, g.degree, CASE WHEN den.d <> 0 THEN num.n / den.d * 100 END AS percent
+FROM groups g LEFT JOIN num USING (geoid, race, sex, degree)
+LEFT JOIN den ON g.geoid = den.geoid AND g.race = den.race AND g.sex = den.sex
