@@ -34,6 +34,30 @@ def moe_of_sum(estimate: str | Column, moe: str | Column,
     return F.when((n_sel == n_moe) & (n_sel > 0), F.sqrt(total))
 
 
+def sum_parts(estimate: str | Column, moe: str | Column, cond: Column, name: str) -> list[Column]:
+    """Aggregates of the cells selected by ``cond``, from which sums over any
+    larger group follow without the cells: ``<name>`` (their sum), the squares
+    of the MOEs and the largest MOE of a zero estimate.  Null values are skipped."""
+    est, moe = col(estimate), col(moe)
+    return [F.sum(F.when(cond, est)).alias(name),
+            F.coalesce(F.sum(F.when(cond & (est != 0), moe * moe)), F.lit(0.0)).alias(f"{name}_squares"),
+            F.max(F.when(cond & (est == 0), moe)).alias(f"{name}_zero")]
+
+
+def merge_sum_parts(name: str, cond: Column | None = None) -> list[Column]:
+    """Aggregate: the same three columns for a group of groups."""
+    pick = (lambda c: F.col(c)) if cond is None else (lambda c: F.when(cond, F.col(c)))
+    return [F.sum(pick(name)).alias(name), F.sum(pick(f"{name}_squares")).alias(f"{name}_squares"),
+            F.max(pick(f"{name}_zero")).alias(f"{name}_zero")]
+
+
+def moe_of_parts(name: str) -> Column:
+    """MOE of a sum from its parts: cells with estimate 0 add only the largest
+    of their MOEs, once.  Null without cells."""
+    zero = F.coalesce(F.col(f"{name}_zero"), F.lit(0.0))
+    return F.when(F.col(name).isNotNull(), F.sqrt(F.col(f"{name}_squares") + zero * zero))
+
+
 def moe_of_proportion(numerator: str | Column, denominator: str | Column,
                       moe_numerator: str | Column, moe_denominator: str | Column) -> Column:
     """MOE of p = numerator / denominator when the numerator is a subset.

@@ -3,6 +3,8 @@ citizenship, place of birth and population change."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from areastats.functions.values import not_in, percent
 from areastats.operators.cells import (current_cells, labelled_current_cells,
                                        latest_fetch, select_fetches)
 from areastats.operators.reshape import pivot_strict
+from areastats.session import new_work_folder
 from areastats.sources import tables
+from areastats.sources.sinks import read_bundle, write_bundle
 
 TREND_YEARS = tuple(range(2010, 2020))
 
@@ -265,6 +269,22 @@ def foreign_born_origin(spark: SparkSession, root: str) -> DataFrame:
     return cells.select("geoid", path_segment("path", 2).alias("continent"), "estimate")
 
 
+def origins_bundle(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Save nativity, citizenship and continent of birth of all geographies as
+    one bundle of three tables under ``output`` (default: a new folder under the
+    shared folder), and return them as read back, in long form."""
+    output = output or new_work_folder(spark, "origins")
+    bundle = {"nativity": (nativity_share, "pct"), "citizenship": (citizenship_share, "pct"),
+              "origin": (foreign_born_origin, "estimate")}
+    write_bundle({name: job(spark, root) for name, (job, _) in bundle.items()}, output)
+    parts = []
+    for name, (_, value) in bundle.items():
+        df = read_bundle(spark, output, name)
+        category = next(c for c in df.columns if c not in ("geoid", value))
+        parts.append(df.select(F.lit(name).alias("table"), "geoid", F.col(category).alias("category"), F.col(value).alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def foreign_born_top_origins(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     """The most common countries of birth of the foreign born per county.
 

@@ -3,16 +3,20 @@ counties, states and the nation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.aggregates import pick
 from areastats.functions.scoring import Goalposts, development_scores
-from areastats.operators.cells import current_cells
+from areastats.functions.values import clean_value
+from areastats.operators.cells import current_cells, select_fetches
 from areastats.operators.geography import REGIONAL_LEVELS, five_digit_fips
 from areastats.plans.education import (ENROLL_TABLE, ENROLL_VARIABLES,
                                        enrollment_aggregates, enrollment_rate_columns)
 from areastats.plans.health import area_life_long, clean_tract_life
+from areastats.plans.landing import DEFAULT_CUTOFF
 from areastats.sources import tables
 
 # Index inputs: output column -> published variable.
@@ -28,13 +32,15 @@ INDEX_COLUMNS = ("bac_deg", "grad_deg", "hs_grad", "pers_earn", "life_exp", "sch
                  "ahdi_income", "ahdi")
 
 
+def index_aggregates() -> list[Column]:
+    return [*[pick("estimate", F.col("variable") == v).alias(c) for c, v in INDEX_INPUTS.items()],
+            *enrollment_aggregates()]
+
+
 def index_inputs(cells: DataFrame, keys: list[str]) -> DataFrame:
     """One aggregation per geography: the four published inputs and the
     rounded enrollment rate."""
-    var = F.col("variable")
-    agg = cells.groupBy(*keys).agg(
-        *[pick("estimate", var == v).alias(c) for c, v in INDEX_INPUTS.items()],
-        *enrollment_aggregates())
+    agg = cells.groupBy(*keys).agg(*index_aggregates())
     return agg.select(*keys, *INDEX_INPUTS, enrollment_rate_columns()[0])
 
 
@@ -102,6 +108,35 @@ def development_index_all_levels(spark: SparkSession, root: str) -> DataFrame:
         "fips", "geo_level", *INDEX_COLUMNS)
 
 
+def cells_before_and_after(fetches: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Current cells twice, from one aggregation: as they stood at ``cutoff``
+    (``version`` 'before', only cells fetched by then) and as they are now."""
+    early = F.when(F.col("fetched_at") <= F.lit(cutoff), F.col("fetched_at"))
+    value = clean_value("estimate")
+    both = fetches.groupBy("geoid", "variable").agg(
+        F.count(early).alias("early"), F.max_by(value, early).alias("before"), F.max_by(value, "fetched_at").alias("after"))
+    versions = F.array(F.when(F.col("early") > 0, F.struct(F.lit("before").alias("version"), F.col("before").alias("estimate"))),
+                       F.struct(F.lit("after").alias("version"), F.col("after").alias("estimate")))
+    return both.select("geoid", "variable", F.explode(F.array_compact(versions)).alias("cell")).select(
+        "geoid", "variable", "cell.*", F.lit(None).cast("double").alias("moe"))
+
+
+def index_revision_impact(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Tracts whose development index changed through estimates fetched after
+    ``cutoff``, with the index before and after: revised, added or withdrawn."""
+    fetches = select_fetches(tables.estimates(spark, root), survey="acs5", years=[2019], geo_levels=["tract"],
+                             table_ids=list(INDEX_TABLES), variables=[*INDEX_INPUTS.values(), *ENROLL_VARIABLES])
+    inputs = index_inputs(cells_before_and_after(fetches, cutoff), ["geoid", "version"])
+    life = life_by_fips(spark, root, ["tract"]).select(F.col("fips").alias("geoid"), "life_exp")
+    index = score(inputs.join(life, "geoid", "left"), ["geoid", "version"])
+    both = index.groupBy("geoid").agg(*[pick("ahdi", F.col("version") == v).alias(f"ahdi_{v}") for v in ("before", "after")])
+    before, after = F.col("ahdi_before"), F.col("ahdi_after")
+    kind = (F.when(before.isNull() & after.isNotNull(), "added").when(before.isNotNull() & after.isNull(), "withdrawn")
+            .when(F.abs(after - before) > 1e-9, "revised"))
+    return (both.select("geoid", kind.alias("kind"), "ahdi_before", "ahdi_after", (after - before).alias("change"))
+            .where("kind IS NOT NULL"))
+
+
 def county_index_rank(spark: SparkSession, root: str) -> DataFrame:
     """Counties ranked by development index within their state (1 = highest;
     ties by fips), beside the state's own index.  Counties without an index

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.aggregates import has_rows, pick, skip_null_sum, strict_sum
 from areastats.functions.labels import group_in_concept, path_segment
-from areastats.functions.uncertainty import moe_of_proportion, moe_of_sum
+from areastats.functions.uncertainty import (moe_of_difference, moe_of_parts, moe_of_proportion, moe_of_sum,
+                                             sum_parts)
 from areastats.functions.values import percent, round_half_even
 from areastats.operators.cells import current_cells, labelled_current_cells
 from areastats.operators.geography import REGIONAL_LEVELS, five_digit_fips
@@ -202,6 +203,15 @@ def education_shares(cells: DataFrame) -> DataFrame:
             .select("geoid", "race", "sex", "degree", percent("n", "total").alias("percent")))
 
 
+def _race_education_cells(spark: SparkSession, root: str) -> DataFrame:
+    return labelled_current_cells(
+        tables.estimates(spark, root), tables.dictionary(spark, root),
+        survey="acs5", year=2019, geo_levels=["county"],
+        table_ids=list(RACE_EDUCATION_TABLES), derive=education_labels(),
+        cell_filter=F.col("depth").between(2, 4)
+        & F.col("table_id").isin(list(RACE_EDUCATION_TABLES)))
+
+
 def education_by_race_sex(spark: SparkSession, root: str) -> DataFrame:
     """Percent of adults at four attainment levels by race and sex, per county.
 
@@ -209,15 +219,61 @@ def education_by_race_sex(spark: SparkSession, root: str) -> DataFrame:
     groups overlap (Hispanic and non-Hispanic White are both iterations), so
     that margin counts some people twice.
     """
-    cells = labelled_current_cells(
-        tables.estimates(spark, root), tables.dictionary(spark, root),
-        survey="acs5", year=2019, geo_levels=["county"],
-        table_ids=list(RACE_EDUCATION_TABLES), derive=education_labels(),
-        cell_filter=F.col("depth").between(2, 4)
-        & F.col("table_id").isin(list(RACE_EDUCATION_TABLES)))
-    return education_shares(cells)
+    return education_shares(_race_education_cells(spark, root))
+
+
+GAP_ITERATIONS = "ABCDEFG"
+
+
+def attainment_gaps(cells: DataFrame) -> DataFrame:
+    """Bachelor's-or-higher percent of each race group beside that of all
+    adults, from labelled C15002A-I cells of :func:`education_labels`.
+
+    All adults are the sum of tables A to G, which do not overlap.  Each table
+    is summed up once; a geography's few tables are then added in a window, so
+    its total is the same beside every group."""
+    leaf = (F.col("depth") == 4) & (F.col("degree") == DEGREES[-1])
+    root = F.col("depth") == 2
+
+    def all_have(value: str) -> Column:
+        known = F.col(value).isNotNull()
+        return (F.count_if(leaf & known) == 2) & (F.count_if(root & known) == 1)
+
+    groups = cells.groupBy("geoid", "table_id", "race").agg(
+        *sum_parts("estimate", "moe", leaf, "graduates"), *sum_parts("estimate", "moe", root, "adults"),
+        all_have("estimate").alias("complete"), all_have("moe").alias("moe_complete"))
+    apart = F.substring("table_id", -1, 1).isin(*GAP_ITERATIONS)
+    place = Window.partitionBy("geoid")
+    everyone = {}
+    for name in ("graduates", "adults"):
+        part = lambda suffix, how: how(F.when(apart, F.col(name + suffix))).over(place)
+        everyone |= {f"all_{name}": part("", F.sum), f"all_{name}_squares": part("_squares", F.sum),
+                     f"all_{name}_zero": part("_zero", F.max)}
+    everyone |= {f"all_{flag}": F.count_if(apart & F.col(flag)).over(place) == len(GAP_ITERATIONS)
+                 for flag in ("complete", "moe_complete")}
+    rows = groups.withColumns(everyone)
+
+    def share_of(prefix: str) -> list[Column]:
+        sums = [f"{prefix}graduates", f"{prefix}adults"]
+        complete = F.col(f"{prefix}complete")
+        return [F.when(complete, percent(*sums)),
+                F.when(complete & F.col(f"{prefix}moe_complete"),
+                       moe_of_proportion(*sums, *map(moe_of_parts, sums)) * 100)]
+
+    (share, share_moe), (everyones, everyones_moe) = share_of(""), share_of("all_")
+    gap = F.col("share") - F.col("all_share")
+    return (rows.select("geoid", "race", share.alias("share"), share_moe.alias("share_moe"),
+                        everyones.alias("all_share"), everyones_moe.alias("all_moe"))
+            .withColumn("gap", gap).withColumn("gap_moe", moe_of_difference("share_moe", "all_moe"))
+            .withColumn("significant", F.abs("gap") > F.col("gap_moe")))
+
+
+def attainment_gap_by_race(spark: SparkSession, root: str) -> DataFrame:
+    """How far each race group's bachelor's-or-higher percent lies from that of
+    all adults per county, with margins of error and significance."""
+    return attainment_gaps(_race_education_cells(spark, root))
 
 
 __all__ = ["tract_enrollment", "regional_enrollment", "enrollment_trend",
            "enrollment_by_age_group", "tract_bachelors_share", "bachelors_share_with_moe",
-           "education_by_race_sex", "enrollment_rates"]
+           "education_by_race_sex", "attainment_gap_by_race", "enrollment_rates"]

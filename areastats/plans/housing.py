@@ -34,15 +34,13 @@ def rent_bins() -> dict[str, Column]:
     return {"bin_label": last, "bin_floor": rent_bin_floor(last)}
 
 
-def rent_burden(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Burden classes per geography from labelled B25070 cells (with
-    ``bin_label`` and ``bin_floor`` from :func:`rent_bins`) and the
-    B19051_001 household count; all shares are fractions from 0 to 1."""
+def rent_aggregates() -> list[Column]:
+    """Aggregates of one geography's cells, as :func:`rent_burden` needs them."""
     in_rent = F.col("table_id") == RENT_TABLE
     last = F.col("bin_label")
     floor = F.col("bin_floor")
     is_root = in_rent & (F.col("depth") == 2)
-    agg = cells.groupBy(*keys).agg(
+    return [
         pick("estimate", is_root).alias("total_renting"),
         pick("estimate", in_rent & (last == "Not computed")).alias("not_computed"),
         strict_sum("estimate", in_rent & (floor < BURDEN_FROM)).alias("not_burdened_n"),
@@ -50,7 +48,14 @@ def rent_burden(cells: DataFrame, keys: list[str]) -> DataFrame:
                    ).alias("burdened_n"),
         strict_sum("estimate", in_rent & (floor >= SEVERE_FROM)).alias("severe_n"),
         pick("estimate", F.col("variable") == HOUSEHOLDS).alias("total_households"),
-        has_rows(in_rent).alias("has_rent"))
+        has_rows(in_rent).alias("has_rent")]
+
+
+def rent_burden(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Burden classes per geography from labelled B25070 cells (with
+    ``bin_label`` and ``bin_floor`` from :func:`rent_bins`) and the
+    B19051_001 household count; all shares are fractions from 0 to 1."""
+    agg = cells.groupBy(*keys).agg(*rent_aggregates())
     denom = F.col("total_renting") - F.col("not_computed")
     return (agg.where("has_rent").withColumn("denom", denom)
             .select(*keys, "denom",

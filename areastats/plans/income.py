@@ -14,7 +14,7 @@ from areastats.functions.aggregates import count_where, has_rows, pick
 from areastats.functions.labels import householder_race, path_segment
 from areastats.functions.uncertainty import (is_significant, moe_of_difference,
                                              z_of_difference)
-from areastats.functions.values import percent
+from areastats.functions.values import percent, ratio
 from areastats.operators.cells import current_cells, labelled_current_cells
 from areastats.operators.geography import REGIONAL_LEVELS, state_of
 from areastats.operators.reshape import pivot_strict
@@ -99,6 +99,32 @@ def income_vs_threshold(spark: SparkSession, root: str,
                     F.col("estimate").alias("median_household_income"), "alice_threshold"))
 
 
+def in_dollars_of(year: int, prices: DataFrame) -> DataFrame:
+    """``year, to_base``: what turns dollars of each year into those of ``year``."""
+    base = prices.where(F.col("year") == year).select(F.col("year").alias("base_year"), F.col("index_value").alias("base_value"))
+    return prices.withColumn("base_year", F.lit(year)).join(base, "base_year", "left").select(
+        F.col("year").cast("int").alias("year"), ratio("base_value", "index_value").alias("to_base"))
+
+
+def cost_of_living_gap(spark: SparkSession, root: str, base_year: int = 2019) -> DataFrame:
+    """How far median household income by race lies from the cost-of-living
+    threshold in each year with one, in dollars of ``base_year``, and how the
+    gap changed since the year before in the series.  Codes for open-ended
+    medians are no amounts."""
+    threshold = clean_hardship(tables.alice_households(spark, root)).select(
+        "geoid", "year", F.col("threshold_under_65").alias("threshold"))
+    years = [r.year for r in threshold.select("year").distinct().collect()] or [base_year]
+    income = income_by_race(tables.estimates(spark, root), tables.dictionary(spark, root), years)
+    amount = F.when(~F.col("estimate").isin(BOTTOM_CODE, TOP_CODE), F.col("estimate"))
+    before = F.lag("gap").over(Window.partitionBy("geoid", "race").orderBy("year"))
+    return (income.join(threshold, ["geoid", "year"])
+            .join(in_dollars_of(base_year, tables.price_index(spark, root)), "year", "left")
+            .select("geoid", "year", "race", (amount * F.col("to_base")).alias("income"),
+                    (F.col("threshold") * F.col("to_base")).alias("threshold"))
+            .withColumn("gap", F.col("income") - F.col("threshold"))
+            .withColumn("gap_change", F.col("gap") - before))
+
+
 def income_by_race_trend(spark: SparkSession, root: str) -> DataFrame:
     """County median household income by householder race, 2010-2019."""
     return income_by_race(tables.estimates(spark, root), tables.dictionary(spark, root),

@@ -60,6 +60,8 @@ ALICE_HOUSEHOLDS = _struct(
     ("above_alice_household", L), ("alice_threshold_hh_under_65", L),
     ("alice_threshold_hh_65_and_over", L))
 
+PRICE_INDEX = _struct(("year", L), ("index_value", D))
+
 TABLES = {
     "acs_estimates": ESTIMATES,
     "acs_dictionary": DICTIONARY,
@@ -68,6 +70,7 @@ TABLES = {
     "county_health_raw": COUNTY_HEALTH_RAW,
     "national_health_raw": NATIONAL_HEALTH_RAW,
     "alice_households": ALICE_HOUSEHOLDS,
+    "price_index": PRICE_INDEX,
 }
 
 # Key of one published cell.

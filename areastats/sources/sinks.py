@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastats.operators.merge import read_if_exists
+
 MANIFEST = "_manifest"
 
 
@@ -59,10 +61,26 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None,
     writer.csv(path)
 
 
-def write_bundle(tables: dict[str, DataFrame], folder: str) -> None:
-    """Several named tables saved together as Parquet under one folder."""
+def write_bundle(tables: dict[str, DataFrame], folder: str) -> str:
+    """Save several named tables together; they replace those saved before.
+
+    The tables go to a new version folder, and a manifest written last makes
+    all of them current at once.  A save that stops half way changes nothing
+    for readers, and those who still read the version before are not disturbed;
+    expire old versions with the storage's own rules.  Returns the version."""
+    version = new_run_id("bundle")
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+        df.write.parquet(f"{run_folder(folder, version)}/{name}")
+    spark = next(iter(tables.values())).sparkSession
+    (spark.createDataFrame([(name, version) for name in tables], "table string, run_id string")
+     .withColumn("committed_at", F.current_timestamp())
+     .coalesce(1).write.parquet(f"{run_folder(folder, version)}/{MANIFEST}"))
+    return version
+
+
+def read_bundle(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the bundle saved last under ``folder``, by its name."""
+    return read_published(spark, folder, name)
 
 
 def publish(spark: SparkSession, indicators: dict[str, DataFrame], root: str,
@@ -98,12 +116,10 @@ def publish(spark: SparkSession, indicators: dict[str, DataFrame], root: str,
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Run id of the newest committed run under a publication root."""
-    try:
-        manifests = spark.read.parquet(f"{root.rstrip('/')}/runs/*/{MANIFEST}")
-    except Exception:
+    manifests = read_if_exists(spark, f"{root.rstrip('/')}/runs/*/{MANIFEST}", "run_id string, committed_at timestamp")
+    if manifests is None:
         return None
-    row = manifests.agg(F.max_by("run_id", "committed_at")).first()
-    return None if row is None else row[0]
+    return manifests.agg(F.max(F.struct("committed_at", "run_id"))["run_id"]).first()[0]
 
 
 def read_published(spark: SparkSession, root: str, indicator: str) -> DataFrame:

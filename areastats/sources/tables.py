@@ -47,3 +47,7 @@ def national_health_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def alice_households(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "alice_households")
+
+
+def price_index(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "price_index")

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from areastats.session import build_session
 
 TABLE_NAMES = ("acs_estimates", "acs_dictionary", "geo_areas", "tract_life_raw",
-               "county_health_raw", "national_health_raw", "alice_households")
+               "county_health_raw", "national_health_raw", "alice_households", "price_index")
 
 
 def data_root(scale: str) -> str:

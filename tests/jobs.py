@@ -5,11 +5,13 @@ from __future__ import annotations
 from importlib import resources
 
 from areastats.plans import (demographics, development, dictionary, education, geography,
-                             hardship, health, housing, income, landing, quality)
+                             hardship, health, housing, income, landing, quality, regions,
+                             screening, segregation, typology)
 from areastats.streaming import landing as stream_landing
 
 MODULES = (demographics, development, dictionary, education, geography, hardship, health,
-           housing, income, landing, quality, stream_landing)
+           housing, income, landing, quality, regions, screening, segregation, typology,
+           stream_landing)
 SQL_PACKAGES = ("areastats.plans", "areastats.streaming")
 
 
@@ -33,4 +35,4 @@ def job(name: str):
 KEY_COLUMNS = ("geoid", "fips", "survey", "year", "variable", "category", "final_level",
                "sex", "age_group", "race", "degree", "nativity", "citizenship", "continent",
                "level", "demographic", "state_code", "county_geoid", "table_id", "rank",
-               "table", "position", "geo_level")
+               "table", "position", "geo_level", "reason", "iteration")
