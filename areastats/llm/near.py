@@ -10,20 +10,17 @@ width each; a document near the upper end of a band joins the next one too.
 Two sets of sizes a <= b with similarity 3/4 or more differ in at most
 (a + b) / 7 <= a / 3 shingles.  Of m blocks, m - a / 3 agree, so a third of a
 document's shingles, plus one, of blocks are enough to share one, if all
-documents choose them in the same order.  Blocks with more bits set go first,
-because they say more.
-
-Common lines and passages make some blocks frequent.  A document enters with
-a twelfth of its size in blocks more than it needs; similar documents then
-share that many more, less a quarter for their difference in size.  So one
-with no more frequent blocks than a sixteenth of its size leaves them all out,
-and still shares a rare one with every similar document.
-
-Candidates are verified on the whole texts.  In each bucket of equal blocks
-all documents are first compared with one of them; only where that leaves
-several groups are members of different groups compared.  Of those, similar
-documents share one block more than a twelfth of the smaller size, but for
-frequent blocks left out; pairs that share fewer are dropped by counting.
+documents choose them in the same order.  Blocks with rare shingles go first.
+Common lines and passages then bring only those documents together that hold
+little else.  How common a shingle is need not be known exactly: any order
+that all documents share finds every pair.
+
+Candidates are verified on the whole texts.  In each bucket of equal blocks all
+documents are first compared with the one that has the fewest rare shingles,
+which is the likeliest original.  Where that leaves several groups, members of
+different groups are compared.  In large buckets most of these comparisons are
+ruled out beforehand: shingles that no other document there has can't be shared,
+which bounds the sizes of the sets that a document may still be similar to.
 """
 
 from __future__ import annotations
@@ -33,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm.components import connected_components
@@ -46,12 +43,14 @@ SLICE_TEXTS = 4096
 # One row for each document, with its whole parity sketch (``bits``), where
 # ``block`` and ``twin`` are two digests of its whole set; other rows hold many blocks of many documents in ``packed``.
 PACKED = "part int, packed binary, doc_id long, size long, block long, twin long, bits binary"
-BLOCKS = ("doc_id long, size long, block long, twin long, head long, head_size long, frequent boolean, "
-          "bits binary")
+BLOCKS = "doc_id long, size long, block long, twin long, head long, head_size long, bits binary"
 # Blocks that a task collects before it packs them.
 PACK = 1 << 20
 # Blocks of more documents are frequent.
 FREQUENT = 8
+# Shingles that are counted together in a task, those of them that count, and
+# how many common ones order the blocks (12 bytes each, sent to every task).
+COUNTED, REPEATED, COMMON = 1 << 22, 3, 500_000
 SIMILAR_SIZES = "4 * least(size, other_size) >= 3 * greatest(size, other_size)"
 
 
@@ -75,20 +74,65 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << 52) - 1), bounds
 
 
+def repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``shingle, n`` of shingles that several documents near each other have."""
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        often = n >= REPEATED
+        return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+
+    held = [np.zeros(0, np.uint64)]
+    for batch in batches:
+        for part in short_slices(batch.column("text")):
+            held.append(shingle_sets(part)[0])
+            if sum(map(len, held)) > COUNTED:
+                yield counted(held)
+                held = [np.zeros(0, np.uint64)]
+    yield counted(held)
+
+
+def common_shingles(docs: DataFrame, folder: str) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles, at most COMMON, sorted, and the bits of their counts."""
+    spark = docs.sparkSession
+    (docs.select("text").mapInArrow(repeated_shingles, "shingle long, n long").groupBy("shingle")
+     .agg(F.sum("n").alias("n")).where(F.col("n") > FREQUENT)
+     .withColumn("bits", F.length(F.bin("n"))).write.parquet(f"{folder}/common"))
+    rows = spark.read.parquet(f"{folder}/common")
+    total, least = 0, 64
+    for row in rows.groupBy("bits").count().orderBy(F.desc("bits")).collect():
+        total += row["count"]
+        if total > COMMON:
+            break
+        least = row.bits
+    found = rows.where(F.col("bits") >= least).select("shingle", "bits").toArrow()
+    shingles = found.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found.column("bits").to_numpy()[order].astype(np.int8)
+
+
+def commonness(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The bits of each shingle's count, 0 for rare ones."""
+    if not len(common[0]):
+        return np.zeros(len(shingles), np.int8)
+    at = np.minimum(np.searchsorted(common[0], shingles), len(common[0]) - 1)
+    return np.where(common[0][at] == shingles, common[1][at], 0)
+
+
 def short_slices(texts: pa.Array) -> Iterator[pa.Array]:
     for part in slices(texts):
         for at in range(0, len(part), SLICE_TEXTS - 1):
             yield part.slice(at, SLICE_TEXTS - 1)
 
 
-def chosen_blocks(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, band: np.ndarray,
-                  enough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def chosen_blocks(shingles: np.ndarray, often: np.ndarray, owner: np.ndarray, sizes: np.ndarray,
+                  band: np.ndarray, enough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Blocks that documents put into ``band`` are found by: the document's
     number and a hash of band, block number and block content.
 
     A block's content is the exclusive or of a code per bit, which is equal
-    for equal bits.  Empty blocks come last in the order; the few documents
-    with too few others use them as well."""
+    for equal bits.  A block is as common as the rarest of its shingles (``often``).
+    Empty blocks come last in the order; the few documents with too few others
+    use them as well."""
     blocks = np.int64(1) << (2 * band)
     place = mix(shingles + np.uint64(77))
     number = (place % blocks[owner].astype(np.uint64)).astype(np.int64)
@@ -98,11 +142,11 @@ def chosen_blocks(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, ba
     slot, code = slot[order], mix(place[order] + np.uint64(5))
     first = np.flatnonzero(np.append(True, slot[1:] != slot[:-1])) if len(slot) else np.zeros(0, int)
     content = np.bitwise_xor.reduceat(code, first) if len(first) else code
-    bits = np.diff(np.append(first, len(slot)))
+    rarest = np.minimum.reduceat(often[order], first) if len(first) else often
     used, document = slot[first], owner[order][first]
     name = mix(content + mix((used - starts[document] + (band[document] << 40)).astype(np.uint64)))
     rank = np.argsort((document.astype(np.uint64) << np.uint64(52))
-                      | ((63 - np.minimum(bits, 63)).astype(np.uint64) << np.uint64(46))
+                      | (rarest.astype(np.uint64) << np.uint64(46))
                       | (name >> np.uint64(18)))
     document, name = document[rank], name[rank]
     position = np.arange(len(document)) - np.searchsorted(document, document)
@@ -119,13 +163,13 @@ def chosen_blocks(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, ba
 
 
 def pack(blocks: np.ndarray) -> bytes:
-    """Ids, sizes and names of blocks, ordered by the place of their bytes:
+    """Ids, sizes, names and ranks of blocks, ordered by the place of their bytes:
     the upper ones are mostly zero and compress well."""
     return np.ascontiguousarray(blocks).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).reshape(3, -1)
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).reshape(4, -1)
 
 
 def packed_rows(blocks: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -140,7 +184,8 @@ def packed_rows(blocks: np.ndarray, parts: int) -> pa.RecordBatch:
                                       ["part", "packed", "doc_id", "size", "block", "twin", "bits"])
 
 
-def block_rows(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def block_rows(batches: Iterator[pa.RecordBatch], parts: int,
+               common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Rows of PACKED, with the blocks dealt into ``parts``.  Of equal sets in
     one task only the first has blocks; the digests link the others to it.
     Null ids have no blocks."""
@@ -170,10 +215,11 @@ def block_rows(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Rec
                 [plain, pa.nulls(len(sizes), pa.binary()), ids, pa.array(sizes),
                  *(pa.array(x.view(np.int64)) for x in digests), parity_bits(shingles, bounds)],
                 ["part", "packed", "doc_id", "size", "block", "twin", "bits"])
-            known = np.asarray(ids.fill_null(0))
+            known, often = np.asarray(ids.fill_null(0)), commonness(shingles, common)
+            rare = np.bincount(owner[often == 0], minlength=len(sizes))
             for up in (False, True):
-                document, name = in_band(shingles, owner, sizes, fresh, up)
-                held.append(np.stack([known[document], sizes[document], name.view(np.int64)]))
+                document, name = in_band(shingles, often, owner, sizes, fresh, up)
+                held.append(np.stack([known[document], sizes[document], name.view(np.int64), rare[document]]))
             if sum(x.shape[1] for x in held) >= PACK:
                 yield packed_rows(np.concatenate(held, axis=1), parts)
                 held = []
@@ -189,22 +235,23 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def shared(blocks: np.ndarray, at_least: int) -> tuple[pa.RecordBatch, np.ndarray]:
     """Rows of BLOCKS for blocks that ``at_least`` so many documents have,
-    each beside the first of them, and what must be held for later ones: all
+    each beside the one with the fewest rare shingles, and what must be held for later ones: all
     other blocks, and of these enough to know them as frequent."""
     blocks = blocks[:, np.argsort(blocks[2], kind="stable")]
     _, count = runs(blocks[2])
     many = np.repeat(count >= at_least, count)
     found = blocks[:, many]
-    found = found[:, np.lexsort((found[0], found[2]))]
+    found = found[:, np.lexsort((found[0], found[3], found[2]))]
     first, count = runs(found[2])
     head, place = np.repeat(first, count), np.arange(found.shape[1]) - np.repeat(first, count)
-    several = found[0][head] != found[0][np.repeat(first + count - 1, count)]
-    ids, sizes, names = found[:, several]
+    several = np.zeros(len(head), bool)
+    if len(first):
+        several = np.repeat(np.minimum.reduceat(found[0], first) != np.maximum.reduceat(found[0], first), count)
+    ids, sizes, names, _ = found[:, several]
     rows = pa.RecordBatch.from_arrays(
         [*map(pa.array, (ids, sizes, names)), pa.nulls(len(ids), pa.int64()), pa.array(found[0][head][several]),
-         pa.array(found[1][head][several]), pa.array((np.repeat(count, count) > FREQUENT)[several]),
-         pa.nulls(len(ids), pa.binary())],
-        ["doc_id", "size", "block", "twin", "head", "head_size", "frequent", "bits"])
+         pa.array(found[1][head][several]), pa.nulls(len(ids), pa.binary())],
+        ["doc_id", "size", "block", "twin", "head", "head_size", "bits"])
     return rows, np.concatenate([blocks[:, ~many], found[:, place <= FREQUENT]], axis=1)
 
 
@@ -219,9 +266,8 @@ def shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         plain = batch.filter(pc.is_null(batch.column("packed")))
         none = pa.nulls(len(plain), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [*(plain.column(c) for c in ("doc_id", "size", "block", "twin")), none, none,
-             pa.nulls(len(plain), pa.bool_()), plain.column("bits")],
-            ["doc_id", "size", "block", "twin", "head", "head_size", "frequent", "bits"])
+            [*(plain.column(c) for c in ("doc_id", "size", "block", "twin")), none, none, plain.column("bits")],
+            ["doc_id", "size", "block", "twin", "head", "head_size", "bits"])
         for number, packed in zip(batch.column("part").to_pylist(), batch.column("packed")):
             if not packed.is_valid:
                 continue
@@ -238,8 +284,8 @@ def shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield shared(np.concatenate(held, axis=1), 2)[0]
 
 
-def in_band(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, fresh: np.ndarray,
-            up: bool) -> tuple[np.ndarray, np.ndarray]:
+def in_band(shingles: np.ndarray, often: np.ndarray, owner: np.ndarray, sizes: np.ndarray,
+            fresh: np.ndarray, up: bool) -> tuple[np.ndarray, np.ndarray]:
     """Blocks in a document's own band, or (``up``) in the next one for those
     that a document of the next band can be similar to.  Band b holds sizes
     from 4^(b-1) to below 4^b."""
@@ -248,8 +294,8 @@ def in_band(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, fresh: n
     wanted = fresh & (4 * sizes >= 3 * top) if up else fresh
     apart = sizes // 3 if up else np.minimum(sizes // 3, (sizes + top - 1) // 7)
     take, number = wanted[owner], np.cumsum(wanted) - 1
-    document, name = chosen_blocks(shingles[take], number[owner[take]], sizes[wanted],
-                                   band[wanted] + up, (apart + 1 + sizes // 12)[wanted])
+    document, name = chosen_blocks(shingles[take], often[take], number[owner[take]], sizes[wanted],
+                                   band[wanted] + up, (apart + 1)[wanted])
     return np.flatnonzero(wanted)[document], name
 
 
@@ -304,6 +350,50 @@ def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, folder: str
             .where("100 * common >= 75 * (total - common)").select("a", "b"))
 
 
+def shingles_of(texts: pa.Array) -> pa.Array:
+    """The distinct shingles of each text."""
+    parts = [pa.array([], pa.list_(pa.int64()))]
+    for part in short_slices(texts):
+        shingles, bounds = shingle_sets(part)
+        parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64))))
+    return pa.concat_arrays(parts)
+
+
+def divided(members: DataFrame, *more: Column) -> DataFrame:
+    """The blocks whose members (``block, component``) are in several groups."""
+    return (members.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), *more)
+            .where("low != high").drop("low", "high"))
+
+
+def open_pairs(members: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """Pairs ``a, b, total`` of ``members`` (``block, doc_id, size, component``)
+    that share a block, are in different groups, and may be similar.
+
+    ``most`` bounds what a document has in common with any other: in frequent
+    blocks, its shingles less those that no other member of such blocks has.  A
+    member leaves a block when even the smallest set there is too large for it."""
+    left = members.join(divided(members, F.count("*").alias("n"), F.min("size").alias("smallest")), "block")
+    left.write.parquet(f"{folder}/open")
+    left = members.sparkSession.read.parquet(f"{folder}/open")
+    often = left.where(F.col("n") > FREQUENT)
+    alone = (docs.join(often.select("doc_id").distinct(), "doc_id")
+             .select("doc_id", F.explode(F.arrow_udf(shingles_of, "array<long>")("text")).alias("shingle")).groupBy("shingle")
+             .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
+             .groupBy("doc_id").agg(F.count("*").alias("alone")))
+    # rows that share an id may have different texts, so nothing is ruled out for them
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    often = (often.join(alone.join(repeated, "doc_id", "left_anti"), "doc_id", "left").withColumn("most", F.expr("size - coalesce(alone, 0)")).drop("alone")
+             .where("7 * most >= 3 * (size + smallest)"))
+    rest = (left.where(F.col("n") <= FREQUENT).withColumn("most", F.col("size")).unionByName(often)
+            .select("block", "doc_id", "size", "component", "most"))
+    rest = rest.join(divided(rest), "block")
+    other = rest.select("block", F.col("doc_id").alias("b"), F.col("size").alias("other_size"),
+                        F.col("component").alias("other"), F.col("most").alias("other_most"))
+    return (rest.withColumnRenamed("doc_id", "a").join(other, "block").where("component < other")
+            .where(SIMILAR_SIZES).where("7 * least(most, other_most) >= 3 * (size + other_size)")
+            .select("a", "b", (F.col("size") + F.col("other_size")).alias("total")).distinct())
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document of ``docs``.
 
@@ -315,16 +405,12 @@ def near_groups(docs: DataFrame) -> DataFrame:
     folder = new_work_folder(spark, "near")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (docs.mapInArrow(lambda batches: block_rows(batches, parts), PACKED)
+    common = spark.sparkContext.broadcast(common_shingles(docs, folder))
+    (docs.mapInArrow(lambda batches: block_rows(batches, parts, common.value), PACKED)
      .repartition("part").sortWithinPartitions("part")
      .mapInArrow(shared_blocks, BLOCKS).write.parquet(f"{folder}/blocks"))
     blocks = spark.read.parquet(f"{folder}/blocks")
-    (blocks.where("twin IS NULL").drop("twin", "bits")
-     .withColumn("number", F.count_if("frequent").over(Window.partitionBy("doc_id")))
-     .withColumn("left_out", F.expr("IF(16 * number > size, 0, number)"))
-     .where("NOT frequent OR left_out = 0").drop("number", "frequent")
-     .write.parquet(f"{folder}/buckets"))
-    buckets = spark.read.parquet(f"{folder}/buckets")
+    buckets = blocks.where("twin IS NULL")
     sketches = blocks.where("twin IS NOT NULL").select("doc_id", "bits")
 
     whole = blocks.where("twin IS NOT NULL AND size > 0 AND doc_id IS NOT NULL")
@@ -339,19 +425,10 @@ def near_groups(docs: DataFrame) -> DataFrame:
     links = spark.read.parquet(f"{folder}/links")
     grouped = connected_components(links)
 
-    labelled = (buckets.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .select("block", "doc_id", "size", "left_out", F.coalesce("component", "doc_id").alias("component")))
-    divided = (labelled.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low != high").select("block"))
-    left = labelled.join(divided, "block")
-    right = left.select("block", F.col("doc_id").alias("b"), F.col("size").alias("other_size"),
-                        F.col("left_out").alias("other_left_out"), F.col("component").alias("other"))
-    fewest = F.expr("1 + floor(least(size, other_size) / 12) - greatest(left_out, other_left_out)")
-    rest = (left.withColumnRenamed("doc_id", "a").join(right, "block")
-            .where("component < other").where(SIMILAR_SIZES)
-            .groupBy("a", "b", (F.col("size") + F.col("other_size")).alias("total"), fewest.alias("fewest"))
-            .count().where("count >= fewest").select("a", "b", "total"))
-    verified(rest, sketches, docs, f"{folder}/more-close").write.parquet(f"{folder}/more")
+    members = (buckets.select("block", "doc_id", "size").distinct()
+               .join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("block", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
+    verified(open_pairs(members, docs, folder), sketches, docs, f"{folder}/more-close").write.parquet(f"{folder}/more")
     more = spark.read.parquet(f"{folder}/more")
     final = connected_components(links.unionByName(more)) if more.limit(1).count() else grouped
     return (blocks.where("twin IS NOT NULL").select("doc_id", F.col("size").alias("n_shingles"))

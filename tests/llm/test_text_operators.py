@@ -59,18 +59,18 @@ def test_filter_holds_all_its_keys_and_few_others(n):
 def test_blocks_of_several_documents_are_found_however_few_fit_in_memory(monkeypatch, pack):
     monkeypatch.setattr(near, "PACK", pack)
     random_ids = np.random.default_rng(5)
-    blocks = np.stack([random_ids.integers(0, 900, 4000), np.full(4000, 7), random_ids.integers(0, 3000, 4000)])
+    blocks = np.stack([random_ids.integers(0, 900, 4000), np.full(4000, 7), random_ids.integers(0, 3000, 4000),
+                       np.zeros(4000, int)])
     blocks[2, ::3] = 11
     rows = [near.packed_rows(blocks[:, i:i + 100], 2) for i in range(0, 4000, 100)]
     rows = pa.Table.from_batches(rows).sort_by("part").to_batches()
     holders, got, linked = {}, {}, {}
-    for doc, _, name in blocks.T.tolist():
+    for doc, _, name, _ in blocks.T.tolist():
         holders.setdefault(name, set()).add(doc)
     for batch in near.shared_blocks(iter(rows)):
         for row in batch.to_pylist():
             got.setdefault(row["block"], set()).update((row["doc_id"], row["head"]))
             linked.setdefault(row["block"], set()).add(row["head"])
-            assert row["frequent"] or len(holders[row["block"]]) <= near.FREQUENT + 4
     assert got == {name: docs for name, docs in holders.items() if len(docs) > 1}
     assert all(len(heads) == 1 for name, heads in linked.items() if name != 11)
 
@@ -97,6 +97,27 @@ def test_near_copies_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_near_copies_made_of_shared_passages_match_all_pairs(spark):
+    passages, pick = [prose(50 + i, 14) for i in range(12)], random.Random(8)
+    texts = [" ".join(pick.sample(passages, 6)) + " " + prose(900 + i, pick.choice([0, 2, 9])) for i in range(200)]
+    original = prose(77, 60).split()
+    for _ in range(150):
+        copy = list(original)
+        for _ in range(pick.randrange(6)):
+            copy[pick.randrange(60)] = f"new{pick.randrange(10 ** 6)}"
+        texts.append(" ".join(copy))
+    texts = [*texts, *texts[:20]]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.component_id for r in near.near_groups(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(group)) and 50 < len(set(group)) < len(texts) - 50
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
