@@ -18,9 +18,10 @@ that all documents share finds every pair.
 Candidates are verified on the whole texts.  In each bucket of equal blocks all
 documents are first compared with the one that has the fewest rare shingles,
 which is the likeliest original.  Where that leaves several groups, members of
-different groups are compared.  In large buckets most of these comparisons are
-ruled out beforehand: shingles that no other document there has can't be shared,
-which bounds the sizes of the sets that a document may still be similar to.
+different groups are compared.  In large buckets they must also share one of
+their rarest shingles: similar sets differ in so few that each has a shared one
+among its first quarter.  A document that its bucket's original doesn't resemble
+has more rare shingles than that, so it isn't held against all the others.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -350,13 +352,21 @@ def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, folder: str
             .where("100 * common >= 75 * (total - common)").select("a", "b"))
 
 
-def shingles_of(texts: pa.Array) -> pa.Array:
-    """The distinct shingles of each text."""
-    parts = [pa.array([], pa.list_(pa.int64()))]
+def rarest_first(texts: pa.Array, common: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+    """``size`` of each text's set, and its ``first`` quarter of shingles and one
+    more, from the rarest on."""
+    sizes, parts = [np.zeros(0, int)], [pa.array([], pa.list_(pa.int64()))]
     for part in short_slices(texts):
         shingles, bounds = shingle_sets(part)
-        parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64))))
-    return pa.concat_arrays(parts)
+        size = np.diff(bounds)
+        owner = np.repeat(np.arange(len(size)), size)
+        order = np.lexsort((shingles, commonness(shingles, common), owner))
+        first = np.arange(len(order)) - np.repeat(bounds[:-1], size) <= np.repeat(size // 4, size)
+        sizes.append(size)
+        parts.append(pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(np.where(size, size // 4 + 1, 0))), pa.int32()),
+            pa.array(shingles[order][first].view(np.int64))))
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.concat_arrays(parts)], ["size", "first"])
 
 
 def divided(members: DataFrame, *more: Column) -> DataFrame:
@@ -365,32 +375,30 @@ def divided(members: DataFrame, *more: Column) -> DataFrame:
             .where("low != high").drop("low", "high"))
 
 
-def open_pairs(members: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+def open_pairs(members: DataFrame, docs: DataFrame, common: Broadcast, folder: str) -> DataFrame:
     """Pairs ``a, b, total`` of ``members`` (``block, doc_id, size, component``)
     that share a block, are in different groups, and may be similar.
 
-    ``most`` bounds what a document has in common with any other: in frequent
-    blocks, its shingles less those that no other member of such blocks has.  A
-    member leaves a block when even the smallest set there is too large for it."""
-    left = members.join(divided(members, F.count("*").alias("n"), F.min("size").alias("smallest")), "block")
+    Members of frequent blocks are joined by their rarest shingles instead.  At
+    the first shingle that two sets share, those before it (``place``) are not
+    shared, which bounds what they have in common.  A document leaves a shingle
+    when even the smallest set there is too large for it."""
+    left = members.join(divided(members, F.count("*").alias("n")), "block")
     left.write.parquet(f"{folder}/open")
     left = members.sparkSession.read.parquet(f"{folder}/open")
-    often = left.where(F.col("n") > FREQUENT)
-    alone = (docs.join(often.select("doc_id").distinct(), "doc_id")
-             .select("doc_id", F.explode(F.arrow_udf(shingles_of, "array<long>")("text")).alias("shingle")).groupBy("shingle")
-             .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
-             .groupBy("doc_id").agg(F.count("*").alias("alone")))
-    # rows that share an id may have different texts, so nothing is ruled out for them
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    often = (often.join(alone.join(repeated, "doc_id", "left_anti"), "doc_id", "left").withColumn("most", F.expr("size - coalesce(alone, 0)")).drop("alone")
-             .where("7 * most >= 3 * (size + smallest)"))
-    rest = (left.where(F.col("n") <= FREQUENT).withColumn("most", F.col("size")).unionByName(often)
-            .select("block", "doc_id", "size", "component", "most"))
-    rest = rest.join(divided(rest), "block")
+    often = left.where(F.col("n") > FREQUENT).select("doc_id", "component").distinct()
+    shingles = F.arrow_udf(lambda texts: rarest_first(texts, common.value), "struct<size:long, first:array<long>>")
+    ranked = (docs.join(often, "doc_id").select("doc_id", "component", shingles("text").alias("set"))
+              .select("doc_id", "component", "set.size", F.posexplode("set.first").alias("place", "block")))
+    ranked = (ranked.join(divided(ranked, F.min("size").alias("smallest")), "block")
+              .where("7 * (size - place) >= 3 * (size + smallest)"))
+    columns = ("block", "doc_id", "size", "component", "place")
+    rest = (left.where(F.col("n") <= FREQUENT).withColumn("place", F.lit(0)).select(*columns)
+            .unionByName(ranked.join(divided(ranked), "block").select(*columns)))
     other = rest.select("block", F.col("doc_id").alias("b"), F.col("size").alias("other_size"),
-                        F.col("component").alias("other"), F.col("most").alias("other_most"))
-    return (rest.withColumnRenamed("doc_id", "a").join(other, "block").where("component < other")
-            .where(SIMILAR_SIZES).where("7 * least(most, other_most) >= 3 * (size + other_size)")
+                        F.col("component").alias("other"), F.col("place").alias("other_place"))
+    return (rest.withColumnRenamed("doc_id", "a").join(other, "block").where("component < other").where(SIMILAR_SIZES)
+            .where("7 * least(size - place, other_size - other_place) >= 3 * (size + other_size)")
             .select("a", "b", (F.col("size") + F.col("other_size")).alias("total")).distinct())
 
 
@@ -410,13 +418,17 @@ def near_groups(docs: DataFrame) -> DataFrame:
      .repartition("part").sortWithinPartitions("part")
      .mapInArrow(shared_blocks, BLOCKS).write.parquet(f"{folder}/blocks"))
     blocks = spark.read.parquet(f"{folder}/blocks")
-    buckets = blocks.where("twin IS NULL")
     sketches = blocks.where("twin IS NOT NULL").select("doc_id", "bits")
 
     whole = blocks.where("twin IS NOT NULL AND size > 0 AND doc_id IS NOT NULL")
     first = (whole.groupBy("block", "twin").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
              .where("b != last").drop("last"))
     equal = whole.select("block", "twin", F.col("doc_id").alias("a")).join(first, ["block", "twin"])
+    # of equal sets that have blocks, one is enough to find what is similar to all
+    buckets = blocks.where("twin IS NULL")
+    (whole.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("block", "twin")
+     .agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct().write.parquet(f"{folder}/distinct"))
+    buckets = buckets.join(spark.read.parquet(f"{folder}/distinct"), "doc_id", "left_semi")
     stars = (buckets.where("doc_id != head")
              .withColumnRenamed("head_size", "other_size").where(SIMILAR_SIZES)
              .select(F.col("doc_id").alias("a"), F.col("head").alias("b"),
@@ -428,7 +440,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     members = (buckets.select("block", "doc_id", "size").distinct()
                .join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .select("block", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
-    verified(open_pairs(members, docs, folder), sketches, docs, f"{folder}/more-close").write.parquet(f"{folder}/more")
+    verified(open_pairs(members, docs, common, folder), sketches, docs, f"{folder}/more-close").write.parquet(f"{folder}/more")
     more = spark.read.parquet(f"{folder}/more")
     final = connected_components(links.unionByName(more)) if more.limit(1).count() else grouped
     return (blocks.where("twin IS NOT NULL").select("doc_id", F.col("size").alias("n_shingles"))
