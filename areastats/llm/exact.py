@@ -15,10 +15,11 @@ one with the smallest id.
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.llm.words import mix
@@ -204,12 +205,20 @@ def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns, without the copies that do not stay.  Rows that
-    repeat id and text are copies too; of these one stays."""
+    """``docs``, all columns, with one row of each group of equal texts.
+
+    Rows are told apart by id and text, so a row stays whose id another text
+    has too.  Of rows that share both, missing ids included, the longest
+    original stays."""
     found = exact_groups(docs.select("doc_id", "text"))
     folder = new_work_folder(docs.sparkSession, "exact-kept")
-    found.write.parquet(folder)
+    found.select(F.col("doc_id").alias("id"), "kept", F.col("text_sha256").alias("digest")).write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
-    kept = docs.join(found.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = found.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
+    bare = F.translate(F.coalesce(F.col("text"), F.lit("")), WHITE_SPACE, "")
+    copies = found.where(~F.col("kept")).select("id", "digest").distinct()
+    kept = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]) & (F.sha2(bare, 256) == copies["digest"]), "left_anti")
+    if not found.where("kept").groupBy("id", "digest").count().where("count > 1").limit(1).count():
+        return kept
+    same = Window.partitionBy("doc_id", F.sha2(bare, 256)).orderBy(F.desc(F.length("text")))
+    place = f"place-{uuid.uuid4().hex}"
+    return kept.withColumn(place, F.row_number().over(same)).where(F.col(f"`{place}`") == 1).drop(place)

@@ -14,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastats.llm.words import row_key
 from areastats.session import new_work_folder
 
 # Words of a window.
 WINDOW = 5
 # Share of an item's windows that a document must hold.
 LEAK_FROM = 0.5
+# Words of the shortest item for which a document is dropped.
+DROP_FROM = 5
 # Share of matching placeholders whose values must correspond.
 CONSISTENT_FROM = 0.8
 # Benchmark windows up to this number are sent to every executor (16 MB).
@@ -188,7 +191,13 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs``, all columns, without those that hold a benchmark item."""
+    """``docs``, all columns, without those that hold a benchmark item of at
+    least DROP_FROM words; shorter ones occur in any text.  Each row is judged by
+    its own text, also where ids are missing or repeated."""
     folder = new_work_folder(docs.sparkSession, "leaking")
-    find_leaks(docs, benchmark).select("doc_id").distinct().write.parquet(folder)
-    return docs.join(docs.sparkSession.read.parquet(folder), "doc_id", "left_anti")
+    key = row_key(docs)
+    long = benchmark.where(F.size(F.regexp_extract_all("text", F.lit(r"\S+"), 0)) >= DROP_FROM)
+    (find_leaks(docs.select(key.alias("doc_id"), "text"), long).select(F.col("doc_id").alias("leaking")).distinct()
+     .write.parquet(folder))
+    found = docs.sparkSession.read.parquet(folder)
+    return docs.join(found, key == found["leaking"], "left_anti")

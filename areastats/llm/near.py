@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm.components import connected_components
-from areastats.llm.words import hash_strings, mix, send_small_batches, slices, split_words
+from areastats.llm.words import hash_strings, mix, row_key, send_small_batches, slices, split_words
 from areastats.session import new_work_folder
 
 SHINGLE = 5
@@ -455,8 +455,12 @@ def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs``, all columns, with one document of each group of near copies:
-    the one with the smallest id."""
+    the one with the smallest id.  Rows with a missing or repeated id are judged
+    by their own text; which of such a group stays is then up to a hash.  Texts
+    without words, and exact repeats of a whole row, stay."""
     folder = new_work_folder(docs.sparkSession, "near-dropped")
-    (near_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
-     .write.parquet(folder))
-    return docs.join(docs.sparkSession.read.parquet(folder), "doc_id", "left_anti")
+    key = row_key(docs)
+    (near_groups(docs.select(key.alias("doc_id"), "text")).where("component_id != doc_id")
+     .select(F.col("doc_id").alias("copy")).distinct().write.parquet(folder))
+    copies = docs.sparkSession.read.parquet(folder)
+    return docs.join(copies, key == copies["copy"], "left_anti")

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Texts are worked on in slices of about this many bytes, so a batch of very
 # long documents needs no more memory than a batch of short ones.
@@ -23,6 +24,13 @@ def send_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_ROWS, "1000")
 
 
+def row_key(docs: DataFrame) -> Column:
+    """What tells the rows of ``docs`` apart: ``doc_id``, or a hash of id and
+    text where ids are missing or repeated."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    return F.xxhash64("doc_id", "text") if repeated.limit(1).count() else F.col("doc_id")
+
+
 @dataclass
 class Words:
     """The words of a slice of texts: distinct words, the distinct word at

@@ -4,6 +4,11 @@ benchmark questions go, and what stays is encoded.
 Every stage takes ``(spark, docs, root)`` and returns the rows it keeps, with
 all columns; the last one returns token ids.  Stages are written to the shared
 folder and read again, so a failure costs one stage at most.
+
+Each row is judged by its own text, also where ids are missing or repeated, so
+no text that occurs once is lost with another row of its id.  A null text counts
+as empty; one empty text stays unless the quality classifier rejects it.  An
+empty table passes through all stages.
 """
 
 from __future__ import annotations
