@@ -50,6 +50,11 @@ BLOCKS = "doc_id long, size long, block long, twin long, head long, head_size lo
 PACK = 1 << 20
 # Blocks of more documents are frequent.
 FREQUENT = 8
+# Blocks in which members of different groups are compared directly.
+SMALL_BLOCK = 16
+# Up to so many ids are sent to every task to pick their documents (16 MB);
+# more are joined.
+SENT_IDS = 2_000_000
 # Shingles that are counted together in a task, those of them that count, and
 # how many common ones order the blocks (12 bytes each, sent to every task).
 COUNTED, REPEATED, COMMON = 1 << 22, 3, 500_000
@@ -335,6 +340,14 @@ def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out), pa.int64())
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose ``doc_id`` is among ``ids``, without moving their texts
+    while the ids are few."""
+    ids = ids.distinct()
+    few = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
 def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The ``pairs`` (``a, b`` and their ``total`` size) that are similar.  Sketches
     rule out most of the others before whole texts are moved."""
@@ -348,7 +361,8 @@ def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, folder: str
      .where("7 * distance <= total").select("a", "b", "total")
      .write.parquet(folder))
     close = pairs.sparkSession.read.parquet(folder)
-    return (with_both(close, docs, "text").withColumn("common", common)
+    ids = close.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    return (with_both(close, with_ids(docs, ids), "text").withColumn("common", common)
             .where("100 * common >= 75 * (total - common)").select("a", "b"))
 
 
@@ -386,14 +400,16 @@ def open_pairs(members: DataFrame, docs: DataFrame, common: Broadcast, folder: s
     left = members.join(divided(members, F.count("*").alias("n")), "block")
     left.write.parquet(f"{folder}/open")
     left = members.sparkSession.read.parquet(f"{folder}/open")
-    often = left.where(F.col("n") > FREQUENT).select("doc_id", "component").distinct()
+    often = left.where(F.col("n") > SMALL_BLOCK).select("doc_id", "component").distinct()
     shingles = F.arrow_udf(lambda texts: rarest_first(texts, common.value), "struct<size:long, first:array<long>>")
-    ranked = (docs.join(often, "doc_id").select("doc_id", "component", shingles("text").alias("set"))
+    ranked = (with_ids(docs, often.select("doc_id")).join(often, "doc_id").select("doc_id", "component", shingles("text").alias("set"))
               .select("doc_id", "component", "set.size", F.posexplode("set.first").alias("place", "block")))
+    ranked.write.parquet(f"{folder}/ranked")
+    ranked = members.sparkSession.read.parquet(f"{folder}/ranked")
     ranked = (ranked.join(divided(ranked, F.min("size").alias("smallest")), "block")
               .where("7 * (size - place) >= 3 * (size + smallest)"))
     columns = ("block", "doc_id", "size", "component", "place")
-    rest = (left.where(F.col("n") <= FREQUENT).withColumn("place", F.lit(0)).select(*columns)
+    rest = (left.where(F.col("n") <= SMALL_BLOCK).withColumn("place", F.lit(0)).select(*columns)
             .unionByName(ranked.join(divided(ranked), "block").select(*columns)))
     other = rest.select("block", F.col("doc_id").alias("b"), F.col("size").alias("other_size"),
                         F.col("component").alias("other"), F.col("place").alias("other_place"))

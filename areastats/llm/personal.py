@@ -45,19 +45,35 @@ SPAN = "array<struct<start:int, stop:int, value:string, context:string>>"
 SUPPORT, ACCEPT_FROM, ROUNDS = 5, 0.6, 3
 
 
+def chunks(array: str) -> str:
+    """``array`` in pieces of about the square root of its length.  Lists that
+    grow while they are gone through are copied at each step; in pieces, that
+    stays cheap for texts with very many matches."""
+    wide = f"cast(ceil(sqrt(size({array}))) AS int)"
+    return (f"transform(sequence(0, greatest(cast(ceil(size({array}) / greatest({wide}, 1)) AS int) - 1, 0)),"
+            f" k -> slice({array}, k * greatest({wide}, 1) + 1, greatest({wide}, 1)))")
+
+
 def spans(pattern: str, kind: str) -> Column:
     """Valid matches of ``pattern`` in ``text`` with code point positions and
     the last characters before each.
 
-    Positions are sums over the parts between matches and the matches."""
-    return F.expr(f"""IF({NEEDS[kind]}, filter(aggregate(
-        zip_with(regexp_extract_all(text, '{pattern}', 0), split(text, '{pattern}', -1),
-                 (m, p) -> named_struct('m', m, 'gap', length(p), 'context', right(p, 40))),
+    Positions are sums over the parts between matches and the matches, first
+    within a piece of the list and then over the pieces before it."""
+    parts = f"""filter(zip_with(regexp_extract_all(text, '{pattern}', 0), split(text, '{pattern}', -1),
+        (m, p) -> named_struct('m', m, 'gap', length(p), 'context', right(p, 40))), x -> x.m IS NOT NULL)"""
+    summed = f"""transform({chunks('parts')}, piece -> aggregate(piece,
         named_struct('at', 0, 'found', cast(array() AS {SPAN})),
-        (s, x) -> IF(x.m IS NULL, s, named_struct('at', s.at + x.gap + length(x.m), 'found',
+        (s, x) -> named_struct('at', s.at + x.gap + length(x.m), 'found',
             concat(s.found, array(named_struct('start', s.at + x.gap, 'stop',
-                s.at + x.gap + length(x.m), 'value', x.m, 'context', x.context))))),
-        s -> s.found), m -> {VALID[kind]}), cast(array() AS {SPAN}))""")
+                s.at + x.gap + length(x.m), 'value', x.m, 'context', x.context))))))"""
+    starts = """aggregate(pieces, named_struct('at', 0, 'starts', cast(array() AS array<int>)),
+        (s, p) -> named_struct('at', s.at + p.at, 'starts', concat(s.starts, array(s.at))), s -> s.starts)"""
+    placed = f"""flatten(zip_with(pieces, {starts}, (p, at) -> transform(p.found, m -> named_struct(
+        'start', m.start + at, 'stop', m.stop + at, 'value', m.value, 'context', m.context))))"""
+    # an array of one element gives a name to what is used several times
+    found = f"transform(array({parts}), parts -> transform(array({summed}), pieces -> {placed})[0])[0]"
+    return F.expr(f"IF({NEEDS[kind]}, filter({found}, m -> {VALID[kind]}), cast(array() AS {SPAN}))")
 
 
 def mentions(docs: DataFrame) -> DataFrame:
@@ -67,9 +83,11 @@ def mentions(docs: DataFrame) -> DataFrame:
     found = texts.select("doc_id", F.xxhash64("text").alias("version"),
                          *[spans(p, k).alias(k) for k, p in
                            zip((*KINDS, "token"), (EMAIL, IP, CARD, PHONE, TOKEN))])
-    base = "concat(email, ip, card, phone)"
-    return found.withColumn("token", F.expr(
-        f"filter(token, t -> NOT exists({base}, b -> b.start < t.stop AND t.start < b.stop))"))
+    # each piece of the tokens is held against the base spans around it
+    around = "filter(base, b -> b.start < element_at(piece, -1).stop AND piece[0].start < b.stop)"
+    free = f"""flatten(transform({chunks('token')}, piece -> IF(size(piece) = 0, piece, transform(array({around}),
+        near -> filter(piece, t -> NOT exists(near, b -> b.start < t.stop AND t.start < b.stop)))[0])))"""
+    return found.withColumn("base", F.expr("concat(email, ip, card, phone)")).withColumn("token", F.expr(free)).drop("base")
 
 
 def bootstrap(found: DataFrame) -> DataFrame:

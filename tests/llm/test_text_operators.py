@@ -7,6 +7,7 @@ import datetime as dt
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -251,3 +252,14 @@ def test_empty_tables_give_empty_results(spark):
     for result in (exact.exact_groups(none), near.near_groups(none), repeats.cut_repeats(none),
                    personal.personal_data(none), pieces.encode_texts(none)):
         assert result.count() == 0
+
+
+def test_personal_data_in_a_text_full_of_numbers_takes_seconds(spark):
+    parts = [f"+49 30 {10 ** 7 + i}, 10.0.{i % 256}.7 x{i}@a.b ab{i}cdef" for i in range(22_000)]
+    text = ", ".join(parts)
+    assert len(text) > 1_000_000
+    start = time.monotonic()
+    row = personal.personal_data(documents(spark, [text])).first()
+    assert (row.n_email, row.n_ip, row.n_phone) == (22_000, 22_000, 22_000)
+    last = text.rindex("x21999@")
+    assert f"email:{last}:{last + 10}" in row.spans and time.monotonic() - start < 120
