@@ -47,7 +47,7 @@ SLICE_TEXTS = 4096
 PACKED = "part int, packed binary, doc_id long, size long, block long, twin long, bits binary"
 BLOCKS = "doc_id long, size long, block long, twin long, head long, head_size long, bits binary"
 # Blocks that a task collects before it packs them.
-PACK = 1 << 20
+PACK = 1 << 19
 # Blocks of more documents are frequent.
 FREQUENT = 8
 # Blocks in which members of different groups are compared directly.
@@ -57,7 +57,7 @@ SMALL_BLOCK = 16
 SENT_IDS = 2_000_000
 # Shingles that are counted together in a task, those of them that count, and
 # how many common ones order the blocks (12 bytes each, sent to every task).
-COUNTED, REPEATED, COMMON = 1 << 22, 3, 500_000
+COUNTED, REPEATED, COMMON = 1 << 21, 3, 500_000
 SIMILAR_SIZES = "4 * least(size, other_size) >= 3 * greatest(size, other_size)"
 
 
@@ -84,9 +84,12 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``shingle, n`` of shingles that several documents near each other have."""
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
+        shingles = np.concatenate(held)
+        held.clear()
+        shingles.sort()
+        first, n = runs(shingles)
         often = n >= REPEATED
-        return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(shingles[first[often]].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
     held = [np.zeros(0, np.uint64)]
     for batch in batches:
