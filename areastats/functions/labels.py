@@ -29,11 +29,6 @@ def path_segment(path: str | Column, index: int) -> Column:
     return F.get(col(path), index)
 
 
-def table_of(variable: str | Column) -> Column:
-    """Table code of a variable code: the text before the first '_'."""
-    return F.substring_index(col(variable), "_", 1)
-
-
 def group_in_concept(concept: str | Column) -> Column:
     """Text of the last parenthesis of a concept that does not name dollars.
 

@@ -7,7 +7,7 @@ compared or ranked, but never summed or averaged across geographies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.aggregates import count_where, has_rows, pick
@@ -29,6 +29,11 @@ BOTTOM_CODE, TOP_CODE = 2499.0, 250001.0
 CODED_MEDIANS = ("S2001_C01_002", "S2001_C01_012", TRACT_MEDIAN_INCOME)
 
 
+def uncoded(amount: Column) -> Column:
+    """The amount, or null where it is a code for an open-ended median."""
+    return F.when(~amount.isin(BOTTOM_CODE, TOP_CODE), amount)
+
+
 def income_distribution(spark: SparkSession, root: str, geo_levels=("county",),
                         survey: str = "acs5",
                         years: tuple[int, int] | None = None) -> DataFrame:
@@ -115,7 +120,7 @@ def cost_of_living_gap(spark: SparkSession, root: str, base_year: int = 2019) ->
         "geoid", "year", F.col("threshold_under_65").alias("threshold"))
     years = [r.year for r in threshold.select("year").distinct().collect()] or [base_year]
     income = income_by_race(tables.estimates(spark, root), tables.dictionary(spark, root), years)
-    amount = F.when(~F.col("estimate").isin(BOTTOM_CODE, TOP_CODE), F.col("estimate"))
+    amount = uncoded(F.col("estimate"))
     before = F.lag("gap").over(Window.partitionBy("geoid", "race").orderBy("year"))
     return (income.join(threshold, ["geoid", "year"])
             .join(in_dollars_of(base_year, tables.price_index(spark, root)), "year", "left")
@@ -188,7 +193,8 @@ def median_income_change(spark: SparkSession, root: str, year_a: int = 2010,
     index of ``year_b`` over ``year_a``); the earlier median and its margin are
     both scaled by it, and the default 1.0 compares nominal dollars.  The two
     five-year periods should not overlap (``year_b - year_a >= 5``): the test
-    treats the estimates as independent.
+    treats the estimates as independent.  Codes for open-ended medians are not
+    amounts: they leave the change unknown.
     """
     cells = current_cells(tables.estimates(spark, root), survey="acs5",
                           years=[year_a, year_b], geo_levels=["county"],
@@ -196,8 +202,8 @@ def median_income_change(spark: SparkSession, root: str, year_a: int = 2010,
     is_a, is_b = F.col("year") == year_a, F.col("year") == year_b
     ratio = F.lit(float(price_ratio))
     pair = (cells.groupBy("geoid")
-            .agg((pick("estimate", is_a) * ratio).alias("income_a"),
-                 pick("estimate", is_b).alias("income_b"),
+            .agg((pick(uncoded(F.col("estimate")), is_a) * ratio).alias("income_a"),
+                 pick(uncoded(F.col("estimate")), is_b).alias("income_b"),
                  (pick("moe", is_a) * ratio).alias("moe_a"), pick("moe", is_b).alias("moe_b"),
                  has_rows(is_a).alias("has_a"), has_rows(is_b).alias("has_b"))
             .where("has_a AND has_b"))

@@ -13,7 +13,7 @@ from areastats.functions.labels import label_path
 from areastats.functions.uncertainty import standard_error
 from areastats.functions.values import clean_value, is_annotated
 from areastats.operators.cells import CELL_COLUMNS, current_cells, latest_fetch
-from areastats.operators.merge import land_fetches, merge_batch, write_landed
+from areastats.operators.merge import land_fetches, merge_batch, read_watermark, save_watermark, write_landed
 from areastats.schemas import ESTIMATES
 from areastats.session import new_work_folder
 from areastats.sources import tables
@@ -106,22 +106,22 @@ def refresh_changed_geographies(spark: SparkSession, root: str,
     """Geographies and tables fetched after ``cutoff``, whose indicators must
     be recomputed.
 
-    With ``state`` (a folder), the cutoff saved by the previous run is used
-    when it is later than ``cutoff``, and the latest fetch seen is saved for
-    the next run, so a restarted refresh resumes where the last one ended.
+    With ``state`` (a folder), the cutoff of the last confirmed refresh is used
+    when it is later than ``cutoff``.  Call :func:`confirm_refresh` once the
+    indicators are recomputed; a run that stops before that is repeated.
     """
-    from areastats.operators.merge import read_watermark, save_watermark
-
-    raw = tables.estimates(spark, root)
     if state is not None:
         saved = read_watermark(spark, state)
         if saved is not None and saved > cutoff:
             cutoff = saved
-    changed = changed_since(raw, cutoff)
-    if state is not None:
-        changed = changed.checkpoint()
-        save_watermark(spark, state, changed)
-    return changed
+        return changed_since(tables.estimates(spark, root), cutoff).checkpoint()
+    return changed_since(tables.estimates(spark, root), cutoff)
+
+
+def confirm_refresh(spark: SparkSession, changed: DataFrame, state: str) -> None:
+    """Note that everything in ``changed`` is recomputed, so the next refresh
+    resumes after its latest fetch."""
+    save_watermark(spark, state, changed)
 
 
 def estimate_reliability(spark: SparkSession, root: str) -> DataFrame:

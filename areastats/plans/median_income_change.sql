@@ -1,10 +1,11 @@
 -- Change in county median household income between the 2010 and 2019
 -- five-year estimates (nominal dollars), its margin and significance.
+-- 2499 and 250001 are codes for open-ended medians.
 WITH cells AS (
     SELECT year, geoid, estimate, moe
     FROM (
         SELECT year, geoid,
-               CASE WHEN estimate >= -100000000 THEN estimate END AS estimate,
+               CASE WHEN estimate >= -100000000 AND estimate NOT IN (2499, 250001) THEN estimate END AS estimate,
                CASE WHEN moe >= -100000000 THEN moe END AS moe,
                row_number() OVER (PARTITION BY survey, year, geoid, variable
                                   ORDER BY fetched_at DESC) AS rn

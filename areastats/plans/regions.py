@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.aggregates import pick
@@ -42,6 +42,15 @@ def indicator_cells(dictionary: DataFrame) -> DataFrame:
     return roles.join(roles.groupBy("indicator").agg(F.count("*").alias("expected")), "indicator")
 
 
+def region_members(spark: SparkSession, root: str, regions: Iterable[tuple[str, str]] | None) -> DataFrame:
+    """``region, geoid`` of each county in each region; by default each state
+    is the region of its counties.  A pair given twice counts once."""
+    if regions is not None:
+        return spark.createDataFrame(sorted(set(regions)), "region string, geoid string")
+    return (tables.geo_areas(spark, root).where(F.col("geo_level") == "county")
+            .select(state_of("geoid").alias("region"), "geoid"))
+
+
 def region_profile(spark: SparkSession, root: str, regions: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """Percents with margins of error for each region and indicator, over the
     counties that have all of its cells, and how many were used and left out.
@@ -59,11 +68,7 @@ def region_profile(spark: SparkSession, root: str, regions: Iterable[tuple[str,
                 .agg((F.count_if(known) == F.max("expected")).alias("complete"),
                      *[c for part in parts for c in sum_parts("estimate", "moe", F.col("part") == part, part)])
                 .where("complete"))
-    if regions is None:
-        members = (tables.geo_areas(spark, root).where(F.col("geo_level") == "county")
-                   .select(state_of("geoid").alias("region"), "geoid"))
-    else:
-        members = spark.createDataFrame(sorted(set(regions)), "region string, geoid string")
+    members = region_members(spark, root, regions)
     every = members.withColumn("indicator", F.explode(F.array(*map(F.lit, INDICATORS))))
     sums = (every.join(counties, ["geoid", "indicator"], "left").groupBy("region", "indicator")
             .agg(F.count("complete").alias("n_counties"), F.count_if(F.col("complete").isNull()).alias("n_left_out"),
@@ -74,6 +79,50 @@ def region_profile(spark: SparkSession, root: str, regions: Iterable[tuple[str,
                        "denominator_moe", percent(*parts).alias("pct"), share_moe.alias("pct_moe"))
 
 
+BRACKETS = tuple(f"S1901_C01_{i:03}" for i in range(2, 12))
+SHARES = {"p20": 0.2, "p50": 0.5, "p80": 0.8}
+
+
+def region_income_spread(spark: SparkSession, root: str, regions: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """Household income below which 20, 50 and 80 percent of each region's
+    households lie, with incomes taken as evenly spread within a bracket.
+
+    ``regions`` as in :func:`region_profile`.  Counties that lack the total or a
+    bracket are left out and counted.  Values in the open top bracket are null."""
+    cells = current_cells(tables.estimates(spark, root), survey="acs5", years=[2019], geo_levels=["county"],
+                          table_ids=["S1901"], variables=["S1901_C01_001", *BRACKETS])
+    total = pick("estimate", F.col("variable") == "S1901_C01_001")
+    counties = (cells.where("estimate >= 0").groupBy("geoid")
+                .agg(F.count("*").alias("n"), *[(total * pick("estimate", F.col("variable") == v) / 100).alias(v) for v in BRACKETS])
+                .where(F.col("n") == len(BRACKETS) + 1))
+    sums = (region_members(spark, root, regions).join(counties, "geoid", "left").groupBy("region")
+            .agg(F.count("n").alias("n_counties"), F.count_if(F.col("n").isNull()).alias("n_left_out"),
+                 *[F.coalesce(F.sum(v), F.lit(0.0)).alias(v) for v in BRACKETS]))
+    # "Less than $10,000" starts at 0, "$10,000 to $14,999" at 10000
+    label = F.element_at("path", -1)
+    amount = F.regexp_replace(F.regexp_extract(label, r"\$([0-9,]+)", 1), ",", "").try_cast("double")
+    bounds = (parse_dictionary(tables.dictionary(spark, root)).where("survey = 'acs5' AND year = 2019")
+              .where(F.col("variable").isin(*BRACKETS))
+              .select("variable", F.when(label.startswith("Less than"), 0.0).otherwise(amount).alias("start")))
+    rows = F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("n")) for v in BRACKETS]))
+    region = Window.partitionBy("region")
+    upwards = region.orderBy("start")
+    brackets = (sums.select("region", "n_counties", "n_left_out", rows.alias("row"))
+                .select("region", "n_counties", "n_left_out", "row.*").join(bounds, "variable")
+                .withColumns({"end": F.lead("start").over(upwards), "households": F.sum("n").over(region),
+                              "upto": F.sum("n").over(upwards.rowsBetween(Window.unboundedPreceding, 0))}))
+
+    def income_at(share: float) -> Column:
+        missing = F.col("upto") - share * F.col("households")
+        here = (F.col("n") > 0) & (missing >= 0) & (missing < F.col("n"))
+        return F.max(F.when(here, F.col("end") - (F.col("end") - F.col("start")) * missing / F.col("n")))
+
+    return (brackets.groupBy("region")
+            .agg(F.max("n_counties").alias("n_counties"), F.max("n_left_out").alias("n_left_out"),
+                 F.max("households").alias("households"), *[income_at(share).alias(name) for name, share in SHARES.items()])
+            .withColumn("ratio", ratio("p80", "p20")))
+
+
 SCORES = ("life_exp", "pers_earn", "bac_deg", "school_enroll", "gini", "severely_burdened", "ahdi")
 
 

@@ -175,6 +175,9 @@ def test_refresh_resumes_after_saved_cutoff(spark, root_tiny):
     state = tempfile.mkdtemp(prefix="refresh-") + "/w"
     first = landing.refresh_changed_geographies(spark, root_tiny, state=state)
     assert first.count() > 0
+    repeated = landing.refresh_changed_geographies(spark, root_tiny, state=state)
+    assert repeated.count() == first.count()
+    landing.confirm_refresh(spark, first, state)
     again = landing.refresh_changed_geographies(spark, root_tiny, state=state)
     assert again.count() == 0
 
