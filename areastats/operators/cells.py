@@ -24,6 +24,11 @@ from areastats.functions.values import clean_value
 
 CELL_COLUMNS = ("survey", "year", "geo_level", "geoid", "name", "table_id",
                 "variable", "estimate", "moe", "fetched_at")
+# Order of rows inside landed files: a scan for one table's variables reads
+# few row groups.
+LANDED_ORDER = ("survey", "year", "geo_level", "table_id", "variable", "geoid")
+# Estimates that a task sorts or aggregates at once (some 100 MB).
+TASK_ROWS = 250_000
 
 
 def select_fetches(raw: DataFrame, *, survey: str | Sequence[str] | None = None,
@@ -53,6 +58,15 @@ def select_fetches(raw: DataFrame, *, survey: str | Sequence[str] | None = None,
     return df
 
 
+def dealt_by_range(rows: DataFrame, *columns: str, at_least: int = 1) -> DataFrame:
+    """``rows`` range-partitioned on ``columns``, about TASK_ROWS in each of
+    ``at_least`` so many parts.
+
+    The number of parts follows the number of rows, so what a task sorts or
+    aggregates fits its memory however large the table is."""
+    return rows.repartitionByRange(max(at_least, rows.count() // TASK_ROWS + 1), *columns)
+
+
 def latest_fetch(fetches: DataFrame) -> DataFrame:
     """One row per cell key holding its latest fetch, codes read as NULL.
 
@@ -73,6 +87,14 @@ def latest_fetch(fetches: DataFrame) -> DataFrame:
             .select(*CELL_COLUMNS))
 
 
+def all_current_cells(raw: DataFrame) -> DataFrame:
+    """Latest fetch of every cell of the whole table.
+
+    Few cells are fetched twice, so aggregating a scan's rows before the shuffle
+    would hold nearly all of them in memory and save nothing."""
+    return latest_fetch(dealt_by_range(raw, *LANDED_ORDER))
+
+
 def current_cells(raw: DataFrame, **filters) -> DataFrame:
     """Latest fetch of every cell selected by ``filters`` (see select_fetches)."""
     return latest_fetch(select_fetches(raw, **filters))

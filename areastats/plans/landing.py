@@ -12,7 +12,7 @@ from areastats.functions.aggregates import count_where
 from areastats.functions.labels import label_path
 from areastats.functions.uncertainty import standard_error
 from areastats.functions.values import clean_value, is_annotated
-from areastats.operators.cells import CELL_COLUMNS, current_cells, latest_fetch
+from areastats.operators.cells import CELL_COLUMNS, all_current_cells, current_cells, latest_fetch
 from areastats.operators.merge import land_fetches, merge_batch, read_watermark, save_watermark, write_landed
 from areastats.schemas import ESTIMATES
 from areastats.session import new_work_folder
@@ -29,7 +29,7 @@ def land_estimates(spark: SparkSession, root: str, output: str | None = None) ->
     """
     landed = land_fetches(tables.estimates(spark, root))
     output = output or new_work_folder(spark, "landed-estimates")
-    write_landed(landed, output, laid_out=True)
+    write_landed(landed, output)
     return spark.read.schema(ESTIMATES).parquet(output).select(*CELL_COLUMNS)
 
 
@@ -126,7 +126,7 @@ def confirm_refresh(spark: SparkSession, changed: DataFrame, state: str) -> None
 
 def estimate_reliability(spark: SparkSession, root: str) -> DataFrame:
     """Standard error and coefficient of variation of every current cell."""
-    cells = latest_fetch(tables.estimates(spark, root))
+    cells = all_current_cells(tables.estimates(spark, root))
     se = standard_error("moe")
     cv = F.try_divide(se, F.abs(F.col("estimate"))) * F.lit(100.0)
     return cells.select("survey", "year", "geoid", "variable", "estimate", "moe",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from areastats import schemas
 from areastats.operators.cells import CELL_COLUMNS, latest_fetch
-from areastats.operators import merge
+from areastats.operators import cells, merge
 from areastats.operators.merge import merge_batch
 from areastats.plans import landing
 from areastats.streaming.landing import start_landing, stream_estimate_landing
@@ -186,3 +186,14 @@ def test_quality_report_laws(spark):
     df = data_root("odd")
     report = landing.estimate_quality_report(spark, df)
     assert report.where("keys > raw_rows - repeated_rows OR coded_estimates > null_estimates").count() == 0
+
+
+def test_tasks_hold_a_bounded_number_of_fetches(spark, monkeypatch):
+    """More fetches make more tasks, not larger ones, and none aggregates a whole scan."""
+    raw = made_up_fetches(spark).crossJoin(spark.range(30)).withColumn("geoid", F.concat("geoid", "id")).drop("id")
+    monkeypatch.setattr(cells, "TASK_ROWS", raw.count() // 12)
+    parts = cells.all_current_cells(raw)
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and plan.rindex("Aggregate") < plan.index("rangepartitioning")
+    assert parts.rdd.getNumPartitions() > 8
+    assert rows_of(parts) == rows_of(latest_fetch(raw))
