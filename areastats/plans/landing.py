@@ -12,7 +12,7 @@ from areastats.functions.aggregates import count_where
 from areastats.functions.labels import label_path
 from areastats.functions.uncertainty import standard_error
 from areastats.functions.values import clean_value, is_annotated
-from areastats.operators.cells import CELL_COLUMNS, all_current_cells, current_cells, latest_fetch
+from areastats.operators.cells import CELL_COLUMNS, all_current_cells, current_cells
 from areastats.operators.merge import land_fetches, merge_batch, read_watermark, save_watermark, write_landed
 from areastats.schemas import ESTIMATES
 from areastats.session import new_work_folder
@@ -155,7 +155,7 @@ def table_cells(spark: SparkSession, root: str, table_id: str = "B19083",
 
 def labelled_estimates(spark: SparkSession, root: str) -> DataFrame:
     """Every current cell with its own year's label, path and depth."""
-    cells = latest_fetch(tables.estimates(spark, root))
+    cells = all_current_cells(tables.estimates(spark, root))
     labels = tables.dictionary(spark, root).select(
         "survey", "year", F.col("name").alias("variable"), "label")
     path = label_path("label")
