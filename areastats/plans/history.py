@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from areastats.operators.cells import dealt_by_range
 from areastats.plans.landing import DEFAULT_CUTOFF
 from areastats.session import new_work_folder
 from areastats.sources import tables
@@ -36,7 +37,7 @@ def versions_of(fetches: DataFrame) -> DataFrame:
     in_time = cell.orderBy("fetched_at")
     value = F.struct("estimate", "moe")
     changed = ~value.eqNullSafe(F.lag(value).over(in_time))
-    runs = (fetches.select(*KEY, "estimate", "moe", "fetched_at").repartitionByRange(*KEY)
+    runs = (dealt_by_range(fetches.select(*KEY, "estimate", "moe", "fetched_at"), *KEY)
             .withColumn("changed", changed.cast("int"))
             .withColumn("version", F.sum("changed").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
             .groupBy(*KEY, "version")

@@ -10,7 +10,7 @@ from areastats import schemas
 from areastats.operators.cells import CELL_COLUMNS, latest_fetch
 from areastats.operators import cells, merge
 from areastats.operators.merge import merge_batch
-from areastats.plans import landing
+from areastats.plans import history, landing
 from areastats.streaming.landing import start_landing, stream_estimate_landing
 from tests.conftest import data_root
 
@@ -197,3 +197,4 @@ def test_tasks_hold_a_bounded_number_of_fetches(spark, monkeypatch):
     assert "hashpartitioning" not in plan and plan.rindex("Aggregate") < plan.index("rangepartitioning")
     assert parts.rdd.getNumPartitions() > 8
     assert rows_of(parts) == rows_of(latest_fetch(raw))
+    assert history.versions_of(raw).rdd.getNumPartitions() > 8
