@@ -18,13 +18,10 @@ from pyspark.sql import functions as F
 
 from areastats import schemas
 
-from areastats.operators.cells import CELL_COLUMNS, latest_fetch
+from areastats.operators.cells import CELL_COLUMNS, LANDED_ORDER, all_current_cells
 from areastats.session import new_work_folder, remove_work_folder
 
 LANDED_PARTITIONS = ("survey", "year", "geo_level")
-# Order of rows inside landed files: a scan for one table's variables reads
-# few row groups.
-LANDED_ORDER = (*LANDED_PARTITIONS, "table_id", "variable", "geoid")
 JOURNAL = "staged string"
 
 
@@ -38,20 +35,10 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
-def landed_layout(cells: DataFrame) -> DataFrame:
-    """Rows range-partitioned and sorted in landed order, so each task writes
-    one or two partition folders of sorted rows even when a table or a
-    level holds a large share of the cells."""
-    return cells.repartitionByRange(*LANDED_ORDER).sortWithinPartitions(*LANDED_ORDER)
-
-
-def write_landed(cells: DataFrame, path: str, laid_out: bool = False) -> None:
-    """Write current cells, replacing only the partitions present in ``cells``.
-
-    ``laid_out`` means ``cells`` already come range-partitioned and sorted in
-    landed order (see :func:`land_fetches`)."""
-    df = cells if laid_out else landed_layout(cells)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_landed(cells: DataFrame, path: str) -> None:
+    """Write current cells in landed order (see :func:`land_fetches`), replacing
+    only the partitions present in ``cells``."""
+    (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*LANDED_PARTITIONS).parquet(path))
 
 
@@ -62,8 +49,7 @@ def land_fetches(fetches: DataFrame) -> DataFrame:
     also clusters every cell key, so the latest-fetch aggregation runs
     without a second exchange and only a local sort follows.
     """
-    return (latest_fetch(fetches.repartitionByRange(*LANDED_ORDER))
-            .sortWithinPartitions(*LANDED_ORDER))
+    return all_current_cells(fetches).sortWithinPartitions(*LANDED_ORDER)
 
 
 def _journal(target: str) -> str:
@@ -76,6 +62,13 @@ def _note(spark: SparkSession, target: str, staged: str | None) -> None:
      .write.mode("overwrite").parquet(_journal(target)))
 
 
+def _write_staged(spark: SparkSession, staged: str, target: str) -> None:
+    """Write a staged copy to ``target``.  Each of its files holds a range of the
+    landed order, so sorting within tasks is enough and no row moves again."""
+    cells = spark.read.schema(schemas.ESTIMATES).parquet(staged).select(*CELL_COLUMNS)
+    write_landed(cells.sortWithinPartitions(*LANDED_ORDER), target)
+
+
 def finish_open_merge(spark: SparkSession, target: str) -> None:
     """Write the staged copy of a merge that stopped half way once more.
 
@@ -83,8 +76,7 @@ def finish_open_merge(spark: SparkSession, target: str) -> None:
     is lost whether these were still there, gone or written already."""
     journal = read_if_exists(spark, _journal(target), JOURNAL)
     for row in [] if journal is None else journal.where("staged IS NOT NULL").collect():
-        write_landed(spark.read.schema(schemas.ESTIMATES).parquet(row.staged).select(*CELL_COLUMNS),
-                     target)
+        _write_staged(spark, row.staged, target)
         _note(spark, target, None)
 
 
@@ -102,7 +94,7 @@ def merge_batch(spark: SparkSession, fetches: DataFrame, target: str) -> None:
     staging = new_work_folder(spark, "merge-staging")
     existing = read_if_exists(spark, target, schemas.ESTIMATES)
     if existing is None:
-        latest_fetch(fetches).write.parquet(staging)
+        land_fetches(fetches).write.parquet(staging)
     else:
         touched = [tuple(r) for r in fetches.select(*LANDED_PARTITIONS).distinct().collect()]
         if not touched:
@@ -112,10 +104,9 @@ def merge_batch(spark: SparkSession, fetches: DataFrame, target: str) -> None:
             in_touched = in_touched | ((F.col("survey") == survey) & (F.col("year") == year)
                                        & (F.col("geo_level") == level))
         current = existing.where(in_touched).select(*CELL_COLUMNS)
-        latest_fetch(current.unionByName(fetches.select(*CELL_COLUMNS))).write.parquet(staging)
+        land_fetches(current.unionByName(fetches.select(*CELL_COLUMNS))).write.parquet(staging)
     _note(spark, target, staging)
-    write_landed(spark.read.schema(schemas.ESTIMATES).parquet(staging).select(*CELL_COLUMNS),
-                 target)
+    _write_staged(spark, staging, target)
     _note(spark, target, None)
     remove_work_folder(spark, staging)
 

@@ -59,7 +59,7 @@ def stage_inputs(spark: SparkSession, root: str, folder: str, table_ids) -> str:
     """Snapshot of the inputs in ``folder``: current cells of ``table_ids``
     plus copies of the side tables.  Returns ``folder``, a valid input root."""
     fetches = tables.estimates(spark, root).where(F.col("table_id").isin(list(table_ids)))
-    write_landed(land_fetches(fetches), tables.table_path(folder, "acs_estimates"), laid_out=True)
+    write_landed(land_fetches(fetches), tables.table_path(folder, "acs_estimates"))
     for name in SIDE_TABLES:
         tables.read_table(spark, root, name).write.mode("overwrite").parquet(
             tables.table_path(folder, name))

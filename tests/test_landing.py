@@ -198,3 +198,21 @@ def test_tasks_hold_a_bounded_number_of_fetches(spark, monkeypatch):
     assert parts.rdd.getNumPartitions() > 8
     assert rows_of(parts) == rows_of(latest_fetch(raw))
     assert history.versions_of(raw).rdd.getNumPartitions() > 8
+
+
+def plans_of_writes(monkeypatch):
+    """The plans by which landed tables are written from now on."""
+    plans, write_landed = [], merge.write_landed
+
+    def write_and_note(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_landed(df, path)
+
+    monkeypatch.setattr(merge, "write_landed", write_and_note)
+    return plans
+
+
+def test_staged_cells_are_landed_without_a_shuffle(spark, monkeypatch):
+    plans = plans_of_writes(monkeypatch)
+    merge_batch(spark, made_up_fetches(spark), tempfile.mkdtemp(prefix="merge-once-") + "/t")
+    assert plans and not any("Exchange" in plan for plan in plans)
