@@ -216,3 +216,11 @@ def test_staged_cells_are_landed_without_a_shuffle(spark, monkeypatch):
     plans = plans_of_writes(monkeypatch)
     merge_batch(spark, made_up_fetches(spark), tempfile.mkdtemp(prefix="merge-once-") + "/t")
     assert plans and not any("Exchange" in plan for plan in plans)
+
+
+def test_streamed_cells_are_landed_without_a_shuffle(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="stream-once-")
+    made_up_fetches(spark).write.parquet(f"{base}/in")
+    plans = plans_of_writes(monkeypatch)
+    start_landing(spark, f"{base}/in", f"{base}/t", f"{base}/checkpoint").awaitTermination()
+    assert plans and not any("Exchange" in plan for plan in plans)
