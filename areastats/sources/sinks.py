@@ -16,9 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastats.operators.cells import dealt_by_range
 from areastats.operators.merge import read_if_exists
+from areastats.session import new_work_folder, remove_work_folder
 
 MANIFEST = "_manifest"
+# Tasks move their files into place themselves, instead of one process moving
+# all of them at the end.  Readers wait for a run's manifest, so they never see half.
+MOVED_BY_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def new_run_id(label: str) -> str:
@@ -34,16 +39,18 @@ def _clustered(df: DataFrame, partition_by: str | None, spread_by: Sequence[str]
     """Rows range-partitioned on the partition column and then on
     ``spread_by``: each task writes one or two partition folders, and a
     partition value holding a large share of the rows is split over several
-    tasks at a ``spread_by`` boundary instead of landing in one task."""
+    tasks at a ``spread_by`` boundary instead of landing in one task.  Opening
+    files takes longer than filling them, so few rows in many folders are
+    written by every core, too."""
     if not partition_by:
         return df
-    return df.repartitionByRange(partition_by, *spread_by)
+    return dealt_by_range(df, partition_by, *spread_by, at_least=df.sparkSession.sparkContext.defaultParallelism)
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: str | None = None,
                   spread_by: Sequence[str] = ()) -> None:
     """Parquet, one folder per value of ``partition_by`` (see ``_clustered``)."""
-    writer = _clustered(df, partition_by, spread_by).write.mode("overwrite")
+    writer = _clustered(df, partition_by, spread_by).write.mode("overwrite").options(**MOVED_BY_TASKS)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -53,7 +60,7 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None,
               spread_by: Sequence[str] = ()) -> None:
     """Headered CSV with NULL written as ``NA``; codes are text so leading
     zeros survive; fields with commas or quotes are quoted."""
-    writer = (_clustered(df, partition_by, spread_by).write.mode("overwrite")
+    writer = (_clustered(df, partition_by, spread_by).write.mode("overwrite").options(**MOVED_BY_TASKS)
               .option("header", True).option("nullValue", "NA").option("emptyValue", "")
               .option("escape", '"'))
     if partition_by:
@@ -91,19 +98,22 @@ def publish(spark: SparkSession, indicators: dict[str, DataFrame], root: str,
     Each DataFrame must carry ``partition_column``.  Rows are spread within
     a partition value by the geography code (``geoid`` or ``fips``) when the
     indicator has one, so a county or state with many rows is written by
-    several tasks.  The manifest counts rows per indicator and partition
-    value from the written Parquet, so it describes what is on storage; it
-    is returned as read back from storage.
+    several tasks.  Every indicator is computed once, into a few large files
+    from which both formats and the manifest's counts are made: thousands of
+    small files are written, but never listed or read again.  The manifest is
+    returned as read back from storage.
     """
     run_id = new_run_id(label)
     folder = run_folder(root, run_id)
     counts = []
+    computed = new_work_folder(spark, "indicators")
     for name, df in indicators.items():
         spread = [c for c in ("geoid", "fips") if c in df.columns][:1]
-        write_dataset(df, f"{folder}/{name}", partition_column, spread)
-        written = spark.read.schema(df.schema).parquet(f"{folder}/{name}").select(*df.columns)
-        write_csv(written, f"{folder}/csv/{name}", partition_column, spread)
-        counts.append(written.groupBy(partition_column).agg(F.count("*").alias("rows"))
+        df.write.parquet(f"{computed}/{name}")
+        rows = spark.read.schema(df.schema).parquet(f"{computed}/{name}")
+        write_dataset(rows, f"{folder}/{name}", partition_column, spread)
+        write_csv(rows, f"{folder}/csv/{name}", partition_column, spread)
+        counts.append(rows.groupBy(partition_column).agg(F.count("*").alias("rows"))
                       .select(F.lit(name).alias("indicator"), partition_column, "rows"))
     manifest = counts[0]
     for c in counts[1:]:
@@ -111,6 +121,7 @@ def publish(spark: SparkSession, indicators: dict[str, DataFrame], root: str,
     (manifest.withColumn("run_id", F.lit(run_id))
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("overwrite").parquet(f"{folder}/{MANIFEST}"))
+    remove_work_folder(spark, computed)
     return spark.read.parquet(f"{folder}/{MANIFEST}").select("indicator", partition_column, "rows")
 
 

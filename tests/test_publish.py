@@ -63,3 +63,12 @@ def test_hot_partition_value_is_written_by_several_tasks(spark):
     back = spark.read.parquet(out)
     assert back.count() == len(hot) + len(cold)
     assert back.select("geoid").distinct().count() == len(hot) + len(cold)
+
+
+def test_few_rows_in_many_folders_are_written_by_several_tasks(spark):
+    df = spark.range(60).selectExpr("lpad(id, 5, '0') AS county_geoid", "lpad(id, 5, '0') AS geoid")
+    out = tempfile.mkdtemp(prefix="pub-") + "/many"
+    write_dataset(df, out, "county_geoid", ["geoid"])
+    tasks = {name.split("-")[1] for _, _, names in os.walk(out) for name in names if name.startswith("part-")}
+    assert len(tasks) > 1
+    assert spark.read.parquet(out).count() == 60
