@@ -58,13 +58,14 @@ def select_fetches(raw: DataFrame, *, survey: str | Sequence[str] | None = None,
     return df
 
 
-def dealt_by_range(rows: DataFrame, *columns: str, at_least: int = 1) -> DataFrame:
-    """``rows`` range-partitioned on ``columns``, about TASK_ROWS in each of
-    ``at_least`` so many parts.
+def dealt_by_range(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` range-partitioned on ``columns``, about TASK_ROWS in each
+    part; few rows are dealt to every core.
 
     The number of parts follows the number of rows, so what a task sorts or
     aggregates fits its memory however large the table is."""
-    return rows.repartitionByRange(max(at_least, rows.count() // TASK_ROWS + 1), *columns)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(cores, rows.count() // TASK_ROWS + 1), *columns)
 
 
 def latest_fetch(fetches: DataFrame) -> DataFrame:

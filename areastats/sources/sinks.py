@@ -44,7 +44,7 @@ def _clustered(df: DataFrame, partition_by: str | None, spread_by: Sequence[str]
     written by every core, too."""
     if not partition_by:
         return df
-    return dealt_by_range(df, partition_by, *spread_by, at_least=df.sparkSession.sparkContext.defaultParallelism)
+    return dealt_by_range(df, partition_by, *spread_by)
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: str | None = None,
