@@ -11,6 +11,9 @@ safely re-apply the batch that was in flight.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,7 @@ from areastats.session import new_work_folder, remove_work_folder
 
 LANDED_PARTITIONS = ("survey", "year", "geo_level")
 JOURNAL = "staged string"
+_setting = threading.Lock()
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -62,11 +66,30 @@ def _note(spark: SparkSession, target: str, staged: str | None) -> None:
      .write.mode("overwrite").parquet(_journal(target)))
 
 
+@contextmanager
+def one_file_a_task(spark: SparkSession) -> Iterator[None]:
+    """Within this block, tasks of the session read one file each.
+
+    Spark packs small files into a task until their compressed size and a cost
+    for each reach a limit; here one file's cost reaches it.  The setting is the
+    session's, so one block runs at a time."""
+    cost, limit = "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
+    with _setting:
+        before = spark.conf.get(cost)
+        spark.conf.set(cost, spark.conf.get(limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(cost, before)
+
+
 def _write_staged(spark: SparkSession, staged: str, target: str) -> None:
     """Write a staged copy to ``target``.  Each of its files holds a range of the
-    landed order, so sorting within tasks is enough and no row moves again."""
-    cells = spark.read.schema(schemas.ESTIMATES).parquet(staged).select(*CELL_COLUMNS)
-    write_landed(cells.sortWithinPartitions(*LANDED_ORDER), target)
+    landed order, so sorting within tasks is enough and no row moves again.  A
+    file has as many rows as a task can sort in memory; several would spill."""
+    with one_file_a_task(spark):
+        cells = spark.read.schema(schemas.ESTIMATES).parquet(staged).select(*CELL_COLUMNS)
+        write_landed(cells.sortWithinPartitions(*LANDED_ORDER), target)
 
 
 def finish_open_merge(spark: SparkSession, target: str) -> None:

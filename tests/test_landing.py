@@ -224,3 +224,24 @@ def test_streamed_cells_are_landed_without_a_shuffle(spark, monkeypatch):
     plans = plans_of_writes(monkeypatch)
     start_landing(spark, f"{base}/in", f"{base}/t", f"{base}/checkpoint").awaitTermination()
     assert plans and not any("Exchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("merges", [1, 2])
+def test_tasks_write_one_staged_file_each(spark, monkeypatch, merges):
+    """However many fetches are staged, no task sorts more than a file of them."""
+    raw = made_up_fetches(spark).crossJoin(spark.range(30)).withColumn("geoid", F.concat("geoid", "id")).drop("id")
+    monkeypatch.setattr(cells, "TASK_ROWS", raw.count() // 40)
+    cost, written, write_landed = spark.conf.get("spark.sql.files.openCostInBytes"), [], merge.write_landed
+
+    def write_and_note(df, path):
+        written.append((df.rdd.getNumPartitions(), len(df.inputFiles())))
+        write_landed(df, path)
+
+    monkeypatch.setattr(merge, "write_landed", write_and_note)
+    target = tempfile.mkdtemp(prefix="merge-files-") + "/t"
+    for _ in range(merges):
+        merge_batch(spark, raw, target)
+    assert len(written) == merges
+    assert all(tasks == files > 16 for tasks, files in written)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+    assert rows_of(spark.read.schema(schemas.ESTIMATES).parquet(target)) == rows_of(latest_fetch(raw))
