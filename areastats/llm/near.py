@@ -42,12 +42,15 @@ from areastats.session import new_work_folder
 SHINGLE = 5
 # Texts of one slice; leaves 52 bits of a sorted key for the shingle.
 SLICE_TEXTS = 4096
+# Bytes of one slice.  A worker keeps the memory that its largest slice took, some
+# hundred times this.
+SLICE_BYTES = 500_000
 # One row for each document, with its whole parity sketch (``bits``), where
 # ``block`` and ``twin`` are two digests of its whole set; other rows hold many blocks of many documents in ``packed``.
 PACKED = "part int, packed binary, doc_id long, size long, block long, twin long, bits binary"
 BLOCKS = "doc_id long, size long, block long, twin long, head long, head_size long, bits binary"
 # Blocks that a task collects before it packs them.
-PACK = 1 << 19
+PACK = 1 << 18
 # Blocks of more documents are frequent.
 FREQUENT = 8
 # Blocks in which members of different groups are compared directly.
@@ -129,7 +132,7 @@ def commonness(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> n
 
 
 def short_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    for part in slices(texts):
+    for part in slices(texts, SLICE_BYTES):
         for at in range(0, len(part), SLICE_TEXTS - 1):
             yield part.slice(at, SLICE_TEXTS - 1)
 

@@ -8,6 +8,7 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -76,6 +77,17 @@ def test_blocks_of_several_documents_are_found_however_few_fit_in_memory(monkeyp
     assert all(len(heads) == 1 for name, heads in linked.items() if name != 11)
 
 
+def test_blocks_of_many_long_texts_take_little_memory():
+    pick = np.random.default_rng(5)
+    texts = [" ".join(map(str, pick.integers(0, 50_000, 400))) for _ in range(2_000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2_000)), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    rows = sum(len(x) for x in near.block_rows(iter([batch] * 2), 8, (np.zeros(0, np.uint64), np.zeros(0, np.int8))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > 4_000 and peak < 50_000_000
+
+
 def test_near_copies_match_all_pairs(spark):
     base, pick = prose(3, 120).split(), random.Random(4)
     texts = list(ODD)
