@@ -18,10 +18,12 @@ that all documents share finds every pair.
 Candidates are verified on the whole texts.  In each bucket of equal blocks all
 documents are first compared with the one that has the fewest rare shingles,
 which is the likeliest original.  Where that leaves several groups, members of
-different groups are compared.  In large buckets they must also share one of
+different groups are compared.  In crowded buckets they must also share one of
 their rarest shingles: similar sets differ in so few that each has a shared one
 among its first quarter.  A document that its bucket's original doesn't resemble
-has more rare shingles than that, so it isn't held against all the others.
+has more rare shingles than that, so it isn't held against all the others.  A
+bucket is crowded when its pairs outnumber the shingles that its members would
+be found by, so neither way takes more rows than the texts have shingles.
 """
 
 from __future__ import annotations
@@ -53,7 +55,7 @@ BLOCKS = "doc_id long, size long, block long, twin long, head long, head_size lo
 PACK = 1 << 18
 # Blocks of more documents are frequent.
 FREQUENT = 8
-# Blocks in which members of different groups are compared directly.
+# Blocks in which members of different groups are always compared directly.
 SMALL_BLOCK = 16
 # Up to so many ids are sent to every task to pick their documents (16 MB);
 # more are joined.
@@ -90,9 +92,10 @@ def repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         shingles = np.concatenate(held)
         held.clear()
         shingles.sort()
-        first, n = runs(shingles)
-        often = n >= REPEATED
-        return pa.RecordBatch.from_arrays([pa.array(shingles[first[often]].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+        more = REPEATED - 1
+        often = shingles[more:][shingles[more:] == shingles[:-more]]
+        first, n = runs(often)
+        return pa.RecordBatch.from_arrays([pa.array(often[first].view(np.int64)), pa.array(n + more)], ["shingle", "n"])
 
     held = [np.zeros(0, np.uint64)]
     for batch in batches:
@@ -395,18 +398,31 @@ def divided(members: DataFrame, *more: Column) -> DataFrame:
             .where("low != high").drop("low", "high"))
 
 
+def crowded_blocks(members: DataFrame) -> DataFrame:
+    """The ``block`` of those with more pairs than rare shingles of their members.
+
+    ``members`` has ``block, doc_id, size`` and the block's number of rows ``n``.  A
+    document's shingles serve all its large blocks, so each bears a share of them."""
+    large = members.where(F.col("n") > SMALL_BLOCK)
+    shares = large.groupBy("doc_id").agg(((F.max("size") / 4 + 1) / F.count("*")).alias("share"))
+    return (large.join(shares, "doc_id").groupBy("block").agg(F.max("n").alias("n"), F.sum("share").alias("shingles"))
+            .where("n * (n - 1) / 2 > shingles").select("block"))
+
+
 def open_pairs(members: DataFrame, docs: DataFrame, common: Broadcast, folder: str) -> DataFrame:
     """Pairs ``a, b, total`` of ``members`` (``block, doc_id, size, component``)
     that share a block, are in different groups, and may be similar.
 
-    Members of frequent blocks are joined by their rarest shingles instead.  At
+    Members of crowded blocks are joined by their rarest shingles instead.  At
     the first shingle that two sets share, those before it (``place``) are not
     shared, which bounds what they have in common.  A document leaves a shingle
     when even the smallest set there is too large for it."""
     left = members.join(divided(members, F.count("*").alias("n")), "block")
     left.write.parquet(f"{folder}/open")
     left = members.sparkSession.read.parquet(f"{folder}/open")
-    often = left.where(F.col("n") > SMALL_BLOCK).select("doc_id", "component").distinct()
+    crowded_blocks(left).write.parquet(f"{folder}/crowded")
+    crowded = members.sparkSession.read.parquet(f"{folder}/crowded")
+    often = left.join(crowded, "block", "left_semi").select("doc_id", "component").distinct()
     shingles = F.arrow_udf(lambda texts: rarest_first(texts, common.value), "struct<size:long, first:array<long>>")
     ranked = (with_ids(docs, often.select("doc_id")).join(often, "doc_id").select("doc_id", "component", shingles("text").alias("set"))
               .select("doc_id", "component", "set.size", F.posexplode("set.first").alias("place", "block")))
@@ -415,7 +431,7 @@ def open_pairs(members: DataFrame, docs: DataFrame, common: Broadcast, folder: s
     ranked = (ranked.join(divided(ranked, F.min("size").alias("smallest")), "block")
               .where("7 * (size - place) >= 3 * (size + smallest)"))
     columns = ("block", "doc_id", "size", "component", "place")
-    rest = (left.where(F.col("n") <= SMALL_BLOCK).withColumn("place", F.lit(0)).select(*columns)
+    rest = (left.join(crowded, "block", "left_anti").withColumn("place", F.lit(0)).select(*columns)
             .unionByName(ranked.join(divided(ranked), "block").select(*columns)))
     other = rest.select("block", F.col("doc_id").alias("b"), F.col("size").alias("other_size"),
                         F.col("component").alias("other"), F.col("place").alias("other_place"))

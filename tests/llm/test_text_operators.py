@@ -19,6 +19,7 @@ import sentencepiece
 from areastats.llm import (exact, languages, leakage, near, personal, pieces, quality, repeats,
                            toxicity, url_lists)
 from areastats.llm.components import connected_components
+from areastats.session import new_work_folder
 
 SCHEMA = "doc_id long, text string, lang string, score string, component string, id string"
 
@@ -131,6 +132,16 @@ def test_near_copies_made_of_shared_passages_match_all_pairs(spark):
     assert got == dict(enumerate(group)) and 50 < len(set(group)) < len(texts) - 50
 
 
+def test_a_few_long_texts_of_one_block_are_compared_without_listing_their_shingles(spark):
+    texts = [prose(700 + i, 800) for i in range(20)]
+    docs, folder = documents(spark, texts).select("doc_id", "text"), new_work_folder(spark, "test")
+    members = docs.selectExpr("1L AS block", "doc_id", "796L AS size", "doc_id AS component").localCheckpoint()
+    common = spark.sparkContext.broadcast((np.zeros(0, np.uint64), np.zeros(0, np.int8)))
+    pairs = near.open_pairs(members, docs, common, folder).select("a", "b").collect()
+    assert sorted(map(tuple, pairs)) == [(a, b) for a in range(20) for b in range(a + 1, 20)]
+    assert spark.read.parquet(f"{folder}/ranked").count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
