@@ -31,6 +31,9 @@ from areastats.llm.words import mix, send_small_batches, slices, string_bytes
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 BASE = np.uint64(0x9E3779B97F4A7C15)
+# Bytes of texts that are decoded together.  Each takes some 30 bytes then, and
+# larger slices are no faster.
+DECODED_BYTES = 500_000
 
 
 class Lookup:
@@ -297,7 +300,7 @@ def encode_column(text: Column, machine: Machine) -> Column:
             texts = pc.fill_null(texts, "")
             ids = encode(texts, shared.value)
             same = [pc.equal(decode(ids.slice(at, len(part)), shared.value), part)
-                    for at, part in numbered(slices(texts))]
+                    for at, part in numbered(slices(texts, DECODED_BYTES))]
             yield pa.StructArray.from_arrays(
                 [ids, pa.concat_arrays(same) if same else pa.array([], pa.bool_())], ["ids", "exact"])
 

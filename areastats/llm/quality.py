@@ -28,6 +28,9 @@ STRUCTURE = ("upper", "digit", "mark", "space", "line", "wide", "word_length", "
 FACTORS = 6
 # Documents of either class that the model is fitted on.
 TRAINING_DOCUMENTS = 2000
+# Bytes of texts that are scored together.  A worker keeps the memory that its
+# largest slice took, some 25 times this.
+SLICE_BYTES = 500_000
 # Documents below this score count as low quality.
 KEEP_FROM = 0.5
 
@@ -162,7 +165,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 0.0
 def predict(texts: pa.Array, model: Model) -> np.ndarray:
     """Scores from 0 to 1; null texts count as empty."""
     out = [np.zeros(0)]
-    for part in slices(texts):
+    for part in slices(texts, SLICE_BYTES):
         features, stats = featurise(part)
         out.append(1 / (1 + np.exp(-logits(with_structure(features, stats, model), model)[0])))
     return np.concatenate(out)

@@ -142,6 +142,17 @@ def test_a_few_long_texts_of_one_block_are_compared_without_listing_their_shingl
     assert spark.read.parquet(f"{folder}/ranked").count() == 0
 
 
+def test_scoring_many_texts_takes_little_memory():
+    texts = pa.array([prose(i, 400) for i in range(1_000)])
+    size, k = quality.WORD_BINS + len(quality.STRUCTURE), len(quality.STRUCTURE)
+    model = quality.Model(0.0, np.zeros(size), np.zeros((size, quality.FACTORS)), np.zeros(k), np.ones(k))
+    tracemalloc.start()
+    scores = quality.predict(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (scores == 0.5).all() and len(scores) == 1_000 and peak < 40_000_000
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
